@@ -85,15 +85,18 @@ def parse_edit_lines(lines: DataFrame) -> DataFrame:
 
     Input columns: ``src_file, byte_offset, value``. Output: the nine edit
     columns, ``rev_ts`` (the true instant, NULL when invalid), ``src_file``,
-    ``byte_offset``, the raw ``value`` and ``reason``: NULL for a valid line,
+    ``byte_offset``, the raw ``value``, ``reason`` and any other input columns
+    (such as a load number). ``reason`` is NULL for a valid line,
     ``field_count`` when the line (trailing whitespace removed) does not have
     exactly seven single-space separated tokens, else ``bad_timestamp`` when the
     edit time is not a real instant. The tag is never checked.
     """
+    extra = [c for c in lines.columns if c not in ("src_file", "byte_offset", "value")]
     tokenized = lines.select(
         "src_file",
         "byte_offset",
         "value",
+        *extra,
         split_tokens(strip_trailing(F.col("value"))).alias(_TOKENS),
     )
     tokens = F.col(_TOKENS)
@@ -109,6 +112,7 @@ def parse_edit_lines(lines: DataFrame) -> DataFrame:
         "byte_offset",
         "value",
         reason.alias("reason"),
+        *extra,
     )
 
 
@@ -178,17 +182,21 @@ def parse_live_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(df: DataFrame, watermark_delay: str = "10 minutes") -> DataFrame:
+def distinct_messages(
+    df: DataFrame, watermark_delay: str = "10 minutes", watermark_column: str = "arrival_ts"
+) -> DataFrame:
     """Keep one row per message ``(partition_id, msg_offset)``.
 
     Redelivered copies are equal in every column, so any copy may be kept. On a
-    stream the state is bounded by a watermark on the log's own arrival time:
-    copies arrive close together in the log, so a message is remembered for
-    ``watermark_delay`` after its arrival. The shuffle is keyed by message id,
-    which is uniformly spread whatever the skew of users or seconds.
+    stream the state is bounded by a watermark, by default on the log's own
+    arrival time: copies arrive close together in the log, so a message is
+    remembered for ``watermark_delay`` after its arrival. A query that already
+    needs a watermark on another time column passes that column instead. The
+    shuffle is keyed by message id, which is uniformly spread whatever the skew
+    of users or seconds.
     """
     if df.isStreaming:
-        return df.withWatermark("arrival_ts", watermark_delay).dropDuplicatesWithinWatermark(
+        return df.withWatermark(watermark_column, watermark_delay).dropDuplicatesWithinWatermark(
             MESSAGE_KEY
         )
     return df.dropDuplicates(MESSAGE_KEY)
@@ -199,20 +207,21 @@ def usable_live_edits(
     columns: list[str],
     topic: str = EDIT_TOPIC,
     watermark_delay: str = "10 minutes",
+    watermark_column: str = "arrival_ts",
 ) -> DataFrame:
     """Usable messages of one topic, each once, projected to ``columns``.
 
     ``columns`` may name any column of ``parse_live_messages``; the message id
-    and arrival time are always kept for de-duplication. Projecting before the
-    de-duplication keeps the shuffle narrow.
+    and the watermark column are always kept for de-duplication. Projecting
+    before the de-duplication keeps the shuffle narrow.
     """
-    keep = list(dict.fromkeys([*columns, *MESSAGE_KEY, "arrival_ts"]))
+    keep = list(dict.fromkeys([*columns, *MESSAGE_KEY, watermark_column]))
     usable = (
         parse_live_messages(messages.filter(F.col("topic") == F.lit(topic)))
         .filter(F.col("reason").isNull())
         .select(*keep)
     )
-    return distinct_messages(usable, watermark_delay).select(*columns)
+    return distinct_messages(usable, watermark_delay, watermark_column).select(*columns)
 
 
 def normalize_live_edits(
