@@ -60,6 +60,20 @@ NULL_VALUE = "null_value"
 BAD_INGEST_TIME = "bad_ingest_time"
 
 _TOKENS = "_tokens"
+_INSTANT = "_instant"
+
+
+def _once(df: DataFrame, expensive: Column) -> DataFrame:
+    """Add ``expensive`` as a column that is computed exactly once per row.
+
+    Callers filter parsed lines on their reject reason. The optimizer pushes
+    such filters below projections by inlining the projected expressions, which
+    would run the regex split and the timestamp parse once in the filter and
+    again in the projection. A one-element generator is a boundary filters on
+    its output cannot cross, so the tokens and the parsed instant are computed
+    a single time.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expensive))))
 
 
 def _edit_fields(tokens: Column) -> list[Column]:
@@ -101,11 +115,12 @@ def parse_edit_lines(lines: DataFrame) -> DataFrame:
     )
     tokens = F.col(_TOKENS)
     n_tokens = F.coalesce(F.size(tokens), F.lit(0))
-    rev_ts = edit_instant(token(tokens, 4))
+    timed = _once(tokenized, edit_instant(token(tokens, 4)).alias(_INSTANT))
+    rev_ts = F.col(_INSTANT)
     reason = F.when(n_tokens != HISTORY_TOKENS, F.lit(FIELD_COUNT)).when(
         rev_ts.isNull(), F.lit(BAD_TIMESTAMP)
     )
-    return tokenized.select(
+    return timed.select(
         *_edit_fields(tokens),
         F.when(n_tokens == HISTORY_TOKENS, rev_ts).alias("rev_ts"),
         "src_file",
@@ -161,14 +176,15 @@ def parse_live_messages(messages: DataFrame) -> DataFrame:
     tokens = F.col(_TOKENS)
     n_tokens = F.coalesce(F.size(tokens), F.lit(0))
     date_token, time_token = token(tokens, 7), token(tokens, 8)
-    proc_ts = ingest_instant(date_token, time_token)
+    timed = _once(tokenized, ingest_instant(date_token, time_token).alias(_INSTANT))
+    proc_ts = F.col(_INSTANT)
     rev_ts = F.when(n_tokens == LIVE_TOKENS, edit_instant(token(tokens, 4)))
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(n_tokens != LIVE_TOKENS, F.lit(FIELD_COUNT))
         .when(proc_ts.isNull(), F.lit(BAD_INGEST_TIME))
     )
-    return tokenized.select(
+    return timed.select(
         *_edit_fields(tokens),
         F.concat(date_token, F.lit(" "), time_token).alias("proc_time"),
         proc_ts.alias("proc_ts"),

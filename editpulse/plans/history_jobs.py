@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from editpulse.operators import history
 from editpulse.operators.parse import EDIT_COLUMNS, parse_edit_lines, validate_edits
 from editpulse.operators.versions import latest_per_key
-from editpulse.sinks.tables import read_table, remove_own_folder, table_exists, upsert
+from editpulse.sinks.tables import read_table, rebalanced, remove_own_folder, table_exists, upsert
 
 EDIT_TABLE_COLUMNS = EDIT_COLUMNS + ["rev_ts", "load_id", "src_file", "byte_offset"]
 EDIT_VERSION = ["load_id", "src_file", "byte_offset"]
@@ -100,7 +100,7 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     staged = parsed.withColumn("status", F.coalesce(F.col("reason"), F.lit(VALID))).withColumn(
         "value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
-    staged.write.partitionBy("status").parquet(folder)
+    rebalanced(staged, ["status"]).write.partitionBy("status").parquet(folder)
     return lines.sparkSession.read.parquet(folder)
 
 
@@ -132,7 +132,7 @@ def merge_edit_versions(
         "bucket", _bucket(buckets)
     )
     if not table_exists(spark, tables.edits):
-        incoming.write.partitionBy("bucket").parquet(tables.edits)
+        rebalanced(incoming, ["bucket"]).write.partitionBy("bucket").parquet(tables.edits)
         _refresh_monthly_revisions(spark, tables, incoming.select(_month().alias("month")).distinct(), run_folder)
         return
     stored = spark.read.parquet(tables.edits).join(
@@ -170,9 +170,9 @@ def merge_edit_versions(
         incoming.select(_month().alias("month"))
     ).distinct().write.parquet(months_path)
 
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(tables.edits)
+    rebalanced(merged, ["bucket"]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(tables.edits)
     _refresh_monthly_revisions(spark, tables, spark.read.parquet(months_path), run_folder)
 
 

@@ -123,8 +123,9 @@ def run_live_monitor(
 ) -> live.LiveTables:
     """Replay the captured message log through the live monitor until it is drained."""
     root = _root(spark, root, "live")
-    files = replay.write_replay_files(batch.messages(spark, data_dir), f"{root}/_replay", slices)
-    stream = read_message_stream(spark, files, max_files_per_trigger=1)
+    folder = f"{root}/_replay"
+    per_slice = replay.write_replay_files(batch.messages(spark, data_dir), folder, slices)
+    stream = read_message_stream(spark, folder, max_files_per_trigger=per_slice)
     query = live.start_live_monitor(stream, root, baseline_path=baseline_path, trigger={"availableNow": True})
     query.awaitTermination()
     return live.LiveTables(root)
@@ -165,8 +166,9 @@ def compact_user_count_batches(spark: SparkSession, data_dir: str, root: str | N
 def append_mode_user_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-user one-second counts emitted as windows close (append-only feed)."""
     root = _root(spark, root, "append-feed")
-    files = replay.write_replay_files(batch.messages(spark, data_dir), f"{root}/_replay")
-    stream = read_message_stream(spark, files, max_files_per_trigger=1)
+    folder = f"{root}/_replay"
+    per_slice = replay.write_replay_files(batch.messages(spark, data_dir), folder)
+    stream = read_message_stream(spark, folder, max_files_per_trigger=per_slice)
     query = replay.start_append_mode_user_counts(
         stream, f"{root}/user_counts", f"{root}/_checkpoints/append", trigger={"availableNow": True}
     )

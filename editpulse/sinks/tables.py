@@ -47,8 +47,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jvm_path, True)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Group rows of each output partition into few tasks before a partitioned write.
+
+    Without this every task writes one file per partition value it holds. The
+    rebalance lets adaptive execution split a large partition into tasks of the
+    advisory size and merge small ones, so file sizes stay even at any scale.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str] | None):
-    writer = df.write.mode("overwrite")
+    writer = rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     return writer

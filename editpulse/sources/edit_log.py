@@ -24,14 +24,28 @@ EDIT_LOG_SCHEMA = "src_file string, byte_offset bigint, value string"
 EDIT_LOG_UPDATES_SCHEMA = "load_id int, src_file string, byte_offset bigint, value string"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Parquet splits at row-group boundaries, so a small file written as a single
+    row group is read by one task and its CPU-heavy parse would run on one
+    core. Such a scan is redistributed round-robin; a large input already has
+    many splits and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_edit_log(spark: SparkSession, path: str) -> DataFrame:
     """Captured history lines (``src_file, byte_offset, value``) with a declared schema."""
-    return spark.read.schema(EDIT_LOG_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(EDIT_LOG_SCHEMA).parquet(path))
 
 
 def read_edit_log_updates(spark: SparkSession, path: str) -> DataFrame:
     """Later history loads (``load_id, src_file, byte_offset, value``) with a declared schema."""
-    return spark.read.schema(EDIT_LOG_UPDATES_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(EDIT_LOG_UPDATES_SCHEMA).parquet(path))
 
 
 def read_edit_log_text(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators.parse import EDIT_TOPIC, distinct_messages
+from editpulse.sources.edit_log import spread_small_scan
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id int, msg_offset bigint, msg_key string, "
@@ -22,7 +23,7 @@ MESSAGE_COLUMNS = ["partition_id", "msg_offset", "msg_key", "value", "arrival_ts
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Captured messages as a batch table, with a declared schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def read_message_stream(
