@@ -203,19 +203,23 @@ def distinct_messages(
 ) -> DataFrame:
     """Keep one row per message ``(partition_id, msg_offset)``.
 
-    Redelivered copies are equal in every column, so any copy may be kept. On a
-    stream the state is bounded by a watermark, by default on the log's own
-    arrival time: copies arrive close together in the log, so a message is
-    remembered for ``watermark_delay`` after its arrival. A query that already
-    needs a watermark on another time column passes that column instead. The
-    shuffle is keyed by message id, which is uniformly spread whatever the skew
-    of users or seconds.
+    Redelivered copies are equal in every column, so in a batch the rows (which
+    must include the message id) are made distinct: a hash aggregate whose
+    shuffle is keyed by the message id and therefore evenly spread whatever
+    the skew of users or seconds. On a stream the state is bounded by a
+    watermark, by default on the log's own arrival time: copies arrive close
+    together in the log, so a message is remembered for ``watermark_delay``
+    after its arrival. A query that already needs a watermark on another time
+    column passes that column instead.
     """
+    missing = [c for c in MESSAGE_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"message id columns missing: {missing}")
     if df.isStreaming:
         return df.withWatermark(watermark_column, watermark_delay).dropDuplicatesWithinWatermark(
             MESSAGE_KEY
         )
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def usable_live_edits(
