@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.text import utc_instant_text
-from editpulse.operators import counts, delivery, detect, history, lines, monitor, parse, words
+from editpulse.operators import counts, delivery, detect, history, lines, monitor, parse, review, words
 from editpulse.sources import edit_log as edit_log_source
 from editpulse.sources.keyed_counts import (
     keyed_count_rejects as _keyed_count_rejects,
@@ -199,6 +199,10 @@ def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.title_word_counts(valid_edits(spark, data_dir))
 
 
+def peer_review_candidates(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return review.peer_review_candidates(valid_edits(spark, data_dir), n)
+
+
 def approx_distinct_articles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.approx_distinct_articles_by_month(valid_edits(spark, data_dir))
 

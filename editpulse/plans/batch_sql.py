@@ -198,6 +198,16 @@ READ_KEYED_COUNTS_SQL = _KEYED + "\nSELECT * FROM good"
 
 SUM_KEYED_COUNTS_SQL = _KEYED + "\nSELECT id, CAST(sum(count) AS BIGINT) AS count FROM good GROUP BY id"
 
+KEYED_COUNT_REJECTS_SQL = _KEYED + """
+SELECT src_file, byte_offset, value,
+       CASE WHEN coalesce(len(f), 0) <> 2 THEN 'field_count'
+            WHEN NOT coalesce(regexp_full_match(id, '[0-9]+'), false) THEN 'bad_id'
+            ELSE 'bad_count' END AS reason
+FROM parsed
+WHERE NOT (coalesce(len(f), 0) = 2 AND coalesce(regexp_full_match(id, '[0-9]+'), false)
+           AND coalesce(regexp_full_match(raw_count, '-?[0-9]+'), false)
+           AND TRY_CAST(raw_count AS BIGINT) IS NOT NULL)"""
+
 # Live ---------------------------------------------------------------------------------
 
 READ_EDIT_STREAM_SQL = """

@@ -10,7 +10,7 @@ from editpulse.plans import batch, batch_sql, jobs
 BATCH_QUERIES = [
     "read_edit_log", "read_edit_stream", "read_keyed_counts", "normalize_edits", "validate_edits",
     "edit_rejects", "normalize_live_edits", "message_rejects", "edit_activity", "edit_log_quality_report",
-    "number_log_lines", "sum_keyed_counts", "article_monthly_counts", "user_daily_counts",
+    "number_log_lines", "sum_keyed_counts", "keyed_count_rejects", "article_monthly_counts", "user_daily_counts",
     "article_daily_counts", "article_id_monthly_counts", "user_baseline", "top_articles_by_month",
     "top_editors_by_month", "history_burst_flags", "article_title_changes", "revid_conflicts",
     "title_words", "title_word_counts", "total_edit_counts", "user_edit_counts", "flag_bursts",
