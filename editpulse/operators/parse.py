@@ -66,12 +66,13 @@ _INSTANT = "_instant"
 def _once(df: DataFrame, expensive: Column) -> DataFrame:
     """Add ``expensive`` as a column that is computed exactly once per row.
 
-    Callers filter parsed lines on their reject reason. The optimizer pushes
-    such filters below projections by inlining the projected expressions, which
-    would run the regex split and the timestamp parse once in the filter and
-    again in the projection. A one-element generator is a boundary filters on
-    its output cannot cross, so the tokens and the parsed instant are computed
-    a single time.
+    Callers filter parsed lines on their reject reason, and joins add inferred
+    filters such as ``username IS NOT NULL``. The optimizer pushes filters
+    below projections by inlining the projected expressions, which would run
+    the regex split and the timestamp parse once in the filter and again in
+    the projection. A one-element generator is a boundary filters on its
+    output cannot cross, so the tokens and the parsed instant are computed a
+    single time.
     """
     return df.select("*", F.inline(F.array(F.struct(expensive))))
 
@@ -106,11 +107,8 @@ def parse_edit_lines(lines: DataFrame) -> DataFrame:
     edit time is not a real instant. The tag is never checked.
     """
     extra = [c for c in lines.columns if c not in ("src_file", "byte_offset", "value")]
-    tokenized = lines.select(
-        "src_file",
-        "byte_offset",
-        "value",
-        *extra,
+    tokenized = _once(
+        lines.select("src_file", "byte_offset", "value", *extra),
         split_tokens(strip_trailing(F.col("value"))).alias(_TOKENS),
     )
     tokens = F.col(_TOKENS)
@@ -169,10 +167,7 @@ def parse_live_messages(messages: DataFrame) -> DataFrame:
     and 9 form a valid ``yyyy-MM-dd HH:mm:ss``. ``reason`` is NULL for usable
     messages, else ``null_value``, ``field_count`` or ``bad_ingest_time``.
     """
-    tokenized = messages.select(
-        "*",
-        split_tokens(strip_trailing(repair_newlines(F.col("value")))).alias(_TOKENS),
-    )
+    tokenized = _once(messages, split_tokens(strip_trailing(repair_newlines(F.col("value")))).alias(_TOKENS))
     tokens = F.col(_TOKENS)
     n_tokens = F.coalesce(F.size(tokens), F.lit(0))
     date_token, time_token = token(tokens, 7), token(tokens, 8)
@@ -232,10 +227,12 @@ def usable_live_edits(
     """Usable messages of one topic, each once, projected to ``columns``.
 
     ``columns`` may name any column of ``parse_live_messages``; the message id
-    and the watermark column are always kept for de-duplication. Projecting
-    before the de-duplication keeps the shuffle narrow.
+    (and on a stream the watermark column) is kept for de-duplication. Ask
+    only for the columns a query needs: the de-duplication shuffle carries
+    exactly these.
     """
-    keep = list(dict.fromkeys([*columns, *MESSAGE_KEY, watermark_column]))
+    stream_only = [watermark_column] if messages.isStreaming else []
+    keep = list(dict.fromkeys([*columns, *MESSAGE_KEY, *stream_only]))
     usable = (
         parse_live_messages(messages.filter(F.col("topic") == F.lit(topic)))
         .filter(F.col("reason").isNull())

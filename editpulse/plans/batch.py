@@ -53,12 +53,17 @@ def live_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.normalize_live_edits(messages(spark, data_dir))
 
 
+def live_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Usable live edits, each message once, with only ``columns``."""
+    return parse.usable_live_edits(messages(spark, data_dir), list(columns))
+
+
 def live_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.user_edit_counts(live_edits(spark, data_dir))
+    return counts.user_edit_counts(live_columns(spark, data_dir, "username", "proc_time"))
 
 
 def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.total_edit_counts(live_edits(spark, data_dir))
+    return counts.total_edit_counts(live_columns(spark, data_dir, "proc_time"))
 
 
 def live_flags(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
@@ -219,11 +224,13 @@ def user_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_window_totals(spark: SparkSession, data_dir: str, window: str = "500 milliseconds") -> DataFrame:
-    return counts.arrival_window_totals(live_edits(spark, data_dir), window)
+    return counts.arrival_window_totals(live_columns(spark, data_dir, "proc_time", "arrival_ts"), window)
 
 
 def arrival_window_user_counts(spark: SparkSession, data_dir: str, window: str = "1 second") -> DataFrame:
-    return counts.arrival_window_user_counts(live_edits(spark, data_dir), window)
+    return counts.arrival_window_user_counts(
+        live_columns(spark, data_dir, "username", "proc_time", "arrival_ts"), window
+    )
 
 
 def stored_user_counts_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +252,9 @@ def flag_bursts(spark: SparkSession, data_dir: str, threshold: int = 100) -> Dat
 def flag_subsecond_bursts(
     spark: SparkSession, data_dir: str, window: str = "500 milliseconds", threshold: int = 50
 ) -> DataFrame:
-    return detect.flag_subsecond_bursts(live_edits(spark, data_dir), window, threshold)
+    return detect.flag_subsecond_bursts(
+        live_columns(spark, data_dir, "username", "proc_time", "arrival_ts"), window, threshold
+    )
 
 
 def flag_against_baseline(
@@ -282,11 +291,11 @@ def event_time_throughput(spark: SparkSession, data_dir: str, window: str = "5 s
 
 def live_edits_with_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable live edits with the edit instant ``rev_ts`` (NULL when the edit time is invalid)."""
-    return parse.usable_live_edits(messages(spark, data_dir), ["rev_ts"])
+    return live_columns(spark, data_dir, "rev_ts")
 
 
 def approx_distinct_editors_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.approx_distinct_editors_per_second(live_edits(spark, data_dir))
+    return counts.approx_distinct_editors_per_second(live_columns(spark, data_dir, "username", "proc_time"))
 
 
 def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,11 +303,11 @@ def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_lag_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.ingest_lag_by_second(live_edits(spark, data_dir))
+    return counts.ingest_lag_by_second(live_columns(spark, data_dir, "proc_time", "proc_ts", "arrival_ts"))
 
 
 def silent_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.silent_seconds(spark, live_edits(spark, data_dir))
+    return counts.silent_seconds(spark, live_columns(spark, data_dir, "proc_ts"))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +364,4 @@ def top_live_editors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     user_counts = live_user_counts(spark, data_dir)
-    return monitor.dashboard_refresh(
-        counts.total_edit_counts(live_edits(spark, data_dir)), detect.flag_bursts(user_counts), user_counts
-    )
+    return monitor.dashboard_refresh(live_totals(spark, data_dir), detect.flag_bursts(user_counts), user_counts)

@@ -8,7 +8,7 @@ import pytest
 
 from editpulse.plans import batch
 
-HELPERS = {"table_path", "edit_log_lines", "edit_log_update_lines", "messages", "live_edits_with_instant"}
+HELPERS = {"table_path", "edit_log_lines", "edit_log_update_lines", "messages", "live_edits_with_instant", "live_columns"}
 
 
 def _plan(df) -> str:
@@ -47,3 +47,11 @@ def test_dedup_shuffle_carries_no_raw_text(spark, data_root):
     dedup = [line for line in plan.splitlines() if "HashAggregate" in line and "msg_offset" in line]
     assert dedup and all("value" not in line for line in dedup)
     assert "SortAggregate" not in plan
+    assert all("arttitle" not in line for line in dedup)
+
+
+def test_tokenizer_runs_once_under_joins(spark, data_root):
+    df = batch.flag_against_baseline(spark, str(data_root / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    tokenizing = [line for line in plan.splitlines() if "regexp_replace" in line]
+    assert tokenizing and all("Generate inline(array(struct(_tokens" in line for line in tokenizing)
