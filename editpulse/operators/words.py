@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 NON_WORD = r"[^A-Za-z0-9_]+"
 
 
+def explode_words(df: DataFrame, column: str) -> DataFrame:
+    """One row per lower-case word occurrence in ``column``: ``count`` (always 1), ``word``."""
+    words = df.select(F.explode(F.split(F.lower(F.col(column)), NON_WORD, -1)).alias("word"))
+    return words.filter(F.col("word") != "").select(F.lit(1).cast("bigint").alias("count"), "word")
+
+
 def title_words(edits: DataFrame) -> DataFrame:
     """One row per word occurrence in the titles of the given edits, with ``count = 1``."""
-    words = edits.select(F.explode(F.split(F.lower(F.col("arttitle")), NON_WORD, -1)).alias("word"))
-    return words.filter(F.col("word") != "").select(F.lit(1).cast("bigint").alias("count"), "word")
+    return explode_words(edits, "arttitle")
 
 
 def title_word_counts(edits: DataFrame) -> DataFrame:

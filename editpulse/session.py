@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "editpulse") -> SparkSession:
-    """A session configured for the jobs: UTC, adaptive execution, no web UI."""
+    """A session configured for the jobs: UTC, adaptive execution, RocksDB streaming state, no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -24,6 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

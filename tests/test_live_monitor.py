@@ -78,6 +78,19 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("w", 202)}
 
 
+def test_automatic_compaction_keeps_results(spark, scratch):
+    tables = live.LiveTables(scratch)
+    for i, user in enumerate(["a", "b", "a", "c", "a"]):
+        rows = burst_rows(user, i % 2, 0, 2, 100 * i)
+        edits = parse.normalize_live_edits(messages_df(spark, rows)).select("username", "proc_time")
+        live.process_live_batch(edits, i, tables, compact_every=2)
+    assert live.compacted_through(spark, tables.user_counts) == 3
+    assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == {
+        ("a", "2018-06-01 00:00:00", 6), ("b", "2018-06-01 00:00:01", 2), ("c", "2018-06-01 00:00:01", 2)}
+    assert _as_set(live.stored_totals(spark, tables), ["proc_time", "count"]) == {
+        ("2018-06-01 00:00:00", 6), ("2018-06-01 00:00:01", 4)}
+
+
 def test_compaction_is_idempotent_and_keeps_keys(spark, scratch):
     tables = live.LiveTables(scratch)
     a = parse.normalize_live_edits(messages_df(spark, burst_rows("a", 1, 0, 3, 0))).select("username", "proc_time")
@@ -142,3 +155,17 @@ def test_append_feed_emits_closed_windows_only(spark, data_root, scratch):
     emitted = {tuple(r) for r in feed.select("username", "proc_time", "count").collect()}
     assert emitted and emitted <= exact
     assert feed.groupBy("username", "proc_time").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_count_operators_run_on_a_stream(spark, data_root, scratch):
+    from editpulse.streaming.replay import write_replay_files
+
+    data_dir = str(data_root / "sf0.001")
+    per_slice = write_replay_files(batch.messages(spark, data_dir), f"{scratch}/in", slices=3)
+    stream = read_message_stream(spark, f"{scratch}/in", max_files_per_trigger=per_slice)
+    totals = counts.total_edit_counts(parse.usable_live_edits(stream, ["proc_time"]))
+    q = (totals.writeStream.outputMode("complete").format("memory").queryName("stream_totals_check")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = _as_set(spark.table("stream_totals_check"), ["global_id", "proc_time", "count"])
+    assert streamed == _as_set(batch.total_edit_counts(spark, data_dir), ["global_id", "proc_time", "count"])
