@@ -82,6 +82,10 @@ class HistoryTables:
     def user_baseline(self) -> str:
         return self._at("user_baseline")
 
+    @property
+    def edits_layout(self) -> str:
+        return self._at("edits_layout")
+
     def run_folder(self) -> str:
         return self._at(f"_runs/{uuid.uuid4().hex}")
 
@@ -115,6 +119,18 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("revid"), F.lit(buckets)).cast("int")
 
 
+def _table_buckets(spark: SparkSession, tables: HistoryTables, requested: int) -> int:
+    """The bucket count of the edit table: recorded when the table is created, then reused.
+
+    A revision must always hash to the same bucket, so later loads keep the
+    recorded count whatever they request.
+    """
+    if table_exists(spark, tables.edits_layout):
+        return spark.read.parquet(tables.edits_layout).first()["buckets"]
+    spark.createDataFrame([(requested,)], "buckets int").write.mode("overwrite").parquet(tables.edits_layout)
+    return requested
+
+
 def _differs(a: str, b: str):
     return ~F.col(a).eqNullSafe(F.col(b))
 
@@ -128,6 +144,7 @@ def merge_edit_versions(
     the monthly revision counts of every month that gained or lost a revision.
     """
     spark = valid_rows.sparkSession
+    buckets = _table_buckets(spark, tables, buckets)
     incoming = latest_per_key(valid_rows.select(*EDIT_TABLE_COLUMNS), ["revid"], EDIT_VERSION).withColumn(
         "bucket", _bucket(buckets)
     )

@@ -26,10 +26,17 @@ from editpulse.sinks.tables import read_table, table_exists
 from editpulse.sources.messages import read_message_stream
 from editpulse.streaming import live, replay
 
-CHANGE_SCHEMA = (
-    "revid string, old_arttitle string, new_arttitle string, old_username string, "
-    "new_username string, old_revtime string, new_revtime string, load_id int"
-)
+CHANGE_COLUMNS = [
+    "revid",
+    "old_arttitle",
+    "new_arttitle",
+    "old_username",
+    "new_username",
+    "old_revtime",
+    "new_revtime",
+    "load_id",
+]
+CHANGE_SCHEMA = ", ".join(f"{c} {'int' if c == 'load_id' else 'string'}" for c in CHANGE_COLUMNS)
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
@@ -61,7 +68,7 @@ def changed_revisions(spark: SparkSession, data_dir: str, root: str | None = Non
     tables = _history_with_updates(spark, data_dir, root)
     if not table_exists(spark, tables.revision_changes):
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    return read_table(spark, tables.revision_changes).select(*[f.split()[0] for f in CHANGE_SCHEMA.split(", ")])
+    return read_table(spark, tables.revision_changes, CHANGE_COLUMNS)
 
 
 def article_monthly_counts_after_updates(

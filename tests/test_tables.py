@@ -78,3 +78,13 @@ def test_baseline_table_replaces_users_it_sees(spark, data_root, scratch):
     stored = read_table(spark, tables.user_baseline)
     assert stored.filter(F.col("username") == "someone_else").count() == 1
     assert stored.count() == batch.user_baseline(spark, str(data_root / "sf0.001")).count() + 1
+
+
+def test_bucket_count_is_kept_by_later_loads(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    history_jobs.load_history(batch.edit_log_lines(spark, data_dir), scratch, buckets=4)
+    history_jobs.apply_history_updates(batch.edit_log_update_lines(spark, data_dir), scratch, buckets=16)
+    buckets = {r[0] for r in read_table(spark, f"{scratch}/edits", ["bucket"]).distinct().collect()}
+    assert buckets <= set(range(4))
+    assert history_jobs.edit_table(spark, history_jobs.HistoryTables(scratch)).groupBy("revid").count().filter(
+        "count > 1").count() == 0
