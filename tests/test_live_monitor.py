@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from messages import burst_rows, messages_df
@@ -29,8 +30,9 @@ def _run(spark, folder, root, **kw):
     return live.LiveTables(root)
 
 
-def test_stream_equals_batch_on_sample(spark, data_root, scratch):
-    data_dir = str(data_root / "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_equals_batch_on_sample(spark, data_root, scratch, folder):
+    data_dir = str(data_root / folder)
     tables = jobs.run_live_monitor(spark, data_dir, scratch, slices=4)
     cols = ["username", "proc_time", "count"]
     assert _as_set(live.stored_user_counts(spark, tables), cols) == _as_set(batch.user_edit_counts(spark, data_dir), cols)
