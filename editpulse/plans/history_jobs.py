@@ -2,11 +2,13 @@
 
 Tables, all under one ``root`` folder:
 
-* ``edits``: the normalized edit table, one row per revision id. It is
-  partitioned by a hash bucket of ``revid`` so a later load rewrites only the
-  buckets it touches. Each row keeps its version (``load_id``, ``src_file``,
-  ``byte_offset``); the greatest version of a revision wins, which makes every
-  load idempotent and independent of how loads are grouped into runs.
+* ``edits`` and ``edit_deltas``: the normalized edit table, one row per
+  revision id, kept merge-on-read. The base is partitioned by a hash bucket of
+  ``revid``; later loads append only strictly newer versions to the deltas,
+  and ``compact_edits`` folds them into the buckets they touch. Each row keeps
+  its version (``load_id``, ``src_file``, ``byte_offset``); the greatest
+  version of a revision wins, which makes every load idempotent and
+  independent of how loads are grouped into runs.
 * ``edit_rejects`` / ``update_rejects``: quarantined lines with a reason.
 * ``revision_changes``: audit of revisions whose title, user or time a later
   load changed (old and new values).
@@ -23,6 +25,7 @@ which also cuts the lineage back to the raw text.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -86,6 +89,14 @@ class HistoryTables:
     def edits_layout(self) -> str:
         return self._at("edits_layout")
 
+    @property
+    def edit_deltas(self) -> str:
+        return self._at("edit_deltas")
+
+    @property
+    def edit_compaction_log(self) -> str:
+        return self._at("edit_compaction_log")
+
     def run_folder(self) -> str:
         return self._at(f"_runs/{uuid.uuid4().hex}")
 
@@ -135,39 +146,85 @@ def _differs(a: str, b: str):
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
+def current_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame | None:
+    """The current edit rows: base rows not superseded by a delta, plus the newest deltas.
+
+    A delta row is written only when it is strictly newer than the current
+    row of its revision, so it always supersedes the base row. The deltas of
+    a load are small next to the base, so the anti-join is normally a
+    broadcast (chosen by AQE from measured sizes) and the base is read
+    without a shuffle.
+    """
+    base = spark.read.parquet(tables.edits) if table_exists(spark, tables.edits) else None
+    deltas = _pending_deltas(spark, tables)
+    if deltas is None:
+        return base
+    newest = latest_per_key(deltas, ["revid"], EDIT_VERSION).drop("run_seq")
+    if base is None:
+        return newest
+    return base.join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
+
+
+def _compacted_through(spark: SparkSession, tables: HistoryTables) -> int | None:
+    if not table_exists(spark, tables.edit_compaction_log):
+        return None
+    return spark.read.parquet(tables.edit_compaction_log).agg(F.max("through_seq")).first()[0]
+
+
+def _pending_deltas(spark: SparkSession, tables: HistoryTables, upto: int | None = None) -> DataFrame | None:
+    """Delta rows not yet folded into the base (optionally only runs up to ``upto``)."""
+    if not table_exists(spark, tables.edit_deltas):
+        return None
+    deltas = spark.read.parquet(tables.edit_deltas)
+    through = _compacted_through(spark, tables)
+    if through is not None:
+        deltas = deltas.filter(F.col("run_seq") > through)
+    if upto is not None:
+        deltas = deltas.filter(F.col("run_seq") <= upto)
+    return deltas
+
+
 def merge_edit_versions(
     valid_rows: DataFrame, tables: HistoryTables, run_folder: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Merge versioned valid rows into the edit table, rewriting only touched buckets.
+    """Merge versioned valid rows into the edit table (merge on read).
+
+    The first load writes the base table, partitioned by revision-id bucket.
+    Later loads append only the rows that are strictly newer than the current
+    version of their revision to the delta table, so the cost of a load
+    follows its own size, not the size of the table, and re-applying a load
+    writes nothing. ``compact_edits`` folds deltas into the base.
 
     Also records which revisions changed title, user or time, and recomputes
     the monthly revision counts of every month that gained or lost a revision.
     """
     spark = valid_rows.sparkSession
+    run_seq = time.time_ns() // 1000
     buckets = _table_buckets(spark, tables, buckets)
     incoming = latest_per_key(valid_rows.select(*EDIT_TABLE_COLUMNS), ["revid"], EDIT_VERSION).withColumn(
         "bucket", _bucket(buckets)
     )
-    if not table_exists(spark, tables.edits):
+    current = current_edits(spark, tables)
+    if current is None:
         rebalanced(incoming, ["bucket"]).write.partitionBy("bucket").parquet(tables.edits)
-        _refresh_monthly_revisions(spark, tables, incoming.select(_month().alias("month")).distinct(), run_folder)
+        _refresh_monthly_revisions(
+            spark, tables, incoming.select(_month().alias("month")).distinct(), run_folder,
+            spark.read.parquet(tables.edits),
+        )
         return
-    stored = spark.read.parquet(tables.edits).join(
-        incoming.select("bucket").distinct(), "bucket", "left_semi"
-    )
-    merged_path = f"{run_folder}/merged_edits"
-    latest_per_key(stored.unionByName(incoming), ["revid"], EDIT_VERSION).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-
-    # Audit and touched months are computed before the edit table is rewritten.
-    replaced = stored.join(incoming.select("revid"), "revid", "left_semi")
-    new_rows = merged.join(incoming.select("revid"), "revid", "left_semi")
-    old = replaced.select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED], _month().alias("old_month"))
-    new = new_rows.select(
-        "revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], _month().alias("new_month"), "load_id"
-    )
-    compared = old.join(new, "revid")
-    changed = compared.filter(
+    stored = current.join(incoming.select("revid"), "revid", "left_semi")
+    stored_version = stored.select("revid", F.struct(*EDIT_VERSION).alias("stored_version"))
+    newer_path = f"{run_folder}/newer_edits"
+    incoming.join(stored_version, "revid", "left").filter(
+        F.col("stored_version").isNull() | (F.struct(*EDIT_VERSION) > F.col("stored_version"))
+    ).drop("stored_version").write.parquet(newer_path)
+    newer = spark.read.parquet(newer_path)
+
+    # Audit and touched months are computed before the new versions are added.
+    replaced = stored.join(newer.select("revid"), "revid", "left_semi")
+    old = replaced.select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
+    new = newer.select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
+    changed = old.join(new, "revid").filter(
         _differs("old_arttitle", "new_arttitle")
         | _differs("old_username", "new_username")
         | _differs("old_revtime", "new_revtime")
@@ -184,24 +241,54 @@ def merge_edit_versions(
     upsert(changed, tables.revision_changes, keys=["revid"])
     months_path = f"{run_folder}/touched_months"
     replaced.select(_month().alias("month")).unionByName(
-        incoming.select(_month().alias("month"))
+        newer.select(_month().alias("month"))
     ).distinct().write.parquet(months_path)
+    after = current.join(newer.select("revid"), "revid", "left_anti").unionByName(newer)
+    _refresh_monthly_revisions(spark, tables, spark.read.parquet(months_path), run_folder, after)
+    # Appended last: a run that stops earlier is redone in full by the next run.
+    rebalanced(newer.withColumn("run_seq", F.lit(run_seq)), ["run_seq"]).write.mode("append").partitionBy(
+        "run_seq"
+    ).parquet(tables.edit_deltas)
+
+
+def compact_edits(spark: SparkSession, tables: HistoryTables) -> int | None:
+    """Fold pending deltas into the base, rewriting only the buckets they touch.
 
-    rebalanced(merged, ["bucket"]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(tables.edits)
-    _refresh_monthly_revisions(spark, tables, spark.read.parquet(months_path), run_folder)
+    The last folded run is recorded; readers then skip those deltas. Running
+    it again without new deltas changes nothing. Returns the last folded run.
+    """
+    pending = _pending_deltas(spark, tables)
+    if pending is None:
+        return _compacted_through(spark, tables)
+    upto = pending.agg(F.max("run_seq")).first()[0]
+    if upto is None:
+        return _compacted_through(spark, tables)
+    touched = pending.select("bucket").distinct()
+    newest = latest_per_key(_pending_deltas(spark, tables, upto), ["revid"], EDIT_VERSION).drop("run_seq")
+    base = spark.read.parquet(tables.edits).join(touched, "bucket", "left_semi")
+    folded = base.join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
+    staging = f"{tables.run_folder()}/compacted_edits"
+    folded.write.parquet(staging)
+    try:
+        rebalanced(spark.read.parquet(staging), ["bucket"]).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(tables.edits)
+    finally:
+        remove_own_folder(spark, staging)
+    spark.createDataFrame([(int(upto),)], "through_seq bigint").write.mode("append").parquet(
+        tables.edit_compaction_log
+    )
+    return upto
 
 
 def _refresh_monthly_revisions(
-    spark: SparkSession, tables: HistoryTables, months: DataFrame, run_folder: str
+    spark: SparkSession, tables: HistoryTables, months: DataFrame, run_folder: str, edits: DataFrame
 ) -> None:
-    """Recompute revisions per (title, month) for ``months``; other months are kept.
+    """Recompute revisions per (title, month) of ``edits`` for ``months``; other months are kept.
 
     Months are small, so the stored rows of untouched months plus the
     recomputed months are staged and written back as a whole.
     """
-    edits = spark.read.parquet(tables.edits)
     fresh = history.article_monthly_counts(edits.join(months, _month() == F.col("month"), "left_semi"))
     path = tables.article_monthly_revisions
     if table_exists(spark, path):
@@ -287,4 +374,4 @@ def write_user_baseline(lines: DataFrame, root: str, grain: str = "1 second") ->
 
 def edit_table(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     """Current rows of the edit table without storage columns."""
-    return read_table(spark, tables.edits, EDIT_COLUMNS + ["rev_ts", "load_id"])
+    return current_edits(spark, tables).select(*EDIT_COLUMNS, "rev_ts", "load_id")

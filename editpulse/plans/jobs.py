@@ -16,6 +16,7 @@ from editpulse.plans import batch
 from editpulse.plans.history_jobs import (
     HistoryTables,
     apply_history_updates,
+    edit_table,
     load_history,
     run_history_batch,
     write_user_baseline,
@@ -49,7 +50,7 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
 def load_edit_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the history dump into the edit table keyed by revision id; return the table."""
     tables = load_history(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
-    return read_table(spark, tables.edits, EDIT_COLUMNS + ["rev_ts"])
+    return edit_table(spark, tables).select(*EDIT_COLUMNS, "rev_ts")
 
 
 def _history_with_updates(spark: SparkSession, data_dir: str, root: str | None) -> HistoryTables:
@@ -60,7 +61,7 @@ def _history_with_updates(spark: SparkSession, data_dir: str, root: str | None)
 def upsert_edit_history_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dump, then merge the later loads; return the edit table with ``load_id``."""
     tables = _history_with_updates(spark, data_dir, root)
-    return read_table(spark, tables.edits, EDIT_COLUMNS + ["rev_ts", "load_id"])
+    return edit_table(spark, tables)
 
 
 def changed_revisions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -88,3 +88,24 @@ def test_bucket_count_is_kept_by_later_loads(spark, data_root, scratch):
     assert buckets <= set(range(4))
     assert history_jobs.edit_table(spark, history_jobs.HistoryTables(scratch)).groupBy("revid").count().filter(
         "count > 1").count() == 0
+
+
+def test_compaction_folds_deltas_without_changing_the_table(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.01")
+    updates = batch.edit_log_update_lines(spark, data_dir)
+    history_jobs.load_history(batch.edit_log_lines(spark, data_dir), scratch)
+    history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 4), scratch)
+    tables = history_jobs.HistoryTables(scratch)
+    before = _edits(spark, scratch)
+    through = history_jobs.compact_edits(spark, tables)
+    assert through is not None
+    assert _edits(spark, scratch) == before
+    assert history_jobs.compact_edits(spark, tables) == through
+    base = read_table(spark, tables.edits)
+    assert base.groupBy("revid").count().filter("count > 1").count() == 0
+    assert sorted(tuple(r) for r in base.select(*history_jobs.EDIT_COLUMNS, "rev_ts", "load_id").collect()) == before
+    history_jobs.apply_history_updates(updates, scratch)
+    history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 4), scratch)
+    after_all = _edits(spark, scratch)
+    history_jobs.compact_edits(spark, tables)
+    assert _edits(spark, scratch) == after_all
