@@ -115,7 +115,8 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     staged = parsed.withColumn("status", F.coalesce(F.col("reason"), F.lit(VALID))).withColumn(
         "value", F.when(F.col("reason").isNotNull(), F.col("value"))
     )
-    rebalanced(staged, ["status"]).write.partitionBy("status").parquet(folder)
+    # Three status values: each task writes at most three files, so no shuffle is needed.
+    staged.write.partitionBy("status").parquet(folder)
     return lines.sparkSession.read.parquet(folder)
 
 
