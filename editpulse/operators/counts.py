@@ -5,9 +5,10 @@ The exact counts key on the ingest second written in the message
 (``proc_time``), never on arrival, so a message that arrives late still
 counts in its own second and nothing is dropped for lateness.
 
-The partial counts of the original live job, which windows on arrival time
-and lets each partial window overwrite the stored row, are reproduced by the
-``arrival_window_*`` functions so both behaviours can be compared.
+Counting per arrival-time window instead gives partial counts; a store that
+lets each partial window overwrite the stored row ends up with the last
+fragment of each second. The ``arrival_window_*`` functions compute those
+partial counts so the two ways of counting can be compared.
 """
 
 from __future__ import annotations

@@ -77,7 +77,7 @@ def detector_comparison(
 
 
 def flags_as_coded(window_user_counts: DataFrame, threshold: int = 100) -> DataFrame:
-    """Flags on partial arrival-window counts, as the original live job raises them."""
+    """Flags raised on partial arrival-window counts (a burst split over two windows is missed)."""
     return window_user_counts.filter(F.col("count") > threshold).select(
         "window_start", F.lit(GLOBAL_ID).alias("global_id"), "proc_time", "username", "count"
     )

@@ -108,7 +108,7 @@ def test_compaction_is_idempotent_and_keeps_keys(spark, scratch):
     assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == expected
 
 
-def test_partial_window_counts_as_the_original_job_stored_them(spark):
+def test_partial_window_counts_as_a_last_write_store_holds_them(spark):
     # The burst fixture: at_limit 100 and over 101 in second 0; split sends 60 + 60
     # edits of second 1 in two arrival windows; over sends 51 + 50 in second 3.
     rows = (burst_rows("at_limit", 0, 100, 100, 0) + burst_rows("over", 0, 200, 101, 100)

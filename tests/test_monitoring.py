@@ -72,3 +72,19 @@ def test_threshold_table_never_grows_with_threshold(spark):
     result = collect(detect.flag_counts_by_threshold(user_counts).orderBy("threshold"),
                      "threshold", "flagged_seconds", "flagged_users")
     assert result == [(50, 4, 3), (75, 3, 3), (100, 3, 3), (150, 1, 1), (200, 1, 1)]
+
+
+def test_dashboard_refresh_panels_match_their_queries(spark, data_root):
+    from editpulse.plans import batch
+
+    data_dir = str(data_root / "sf0.01")
+    panels = batch.dashboard_refresh(spark, data_dir).cache()
+
+    def panel(name):
+        return collect(panels.filter(panels.panel == name).orderBy("position"), "proc_time", "username", "count")
+
+    assert panel("trend") == [(t, None, c) for t, c in collect(batch.total_trend(spark, data_dir), "proc_time", "count")]
+    assert panel("flags") == collect(batch.latest_flags(spark, data_dir), "proc_time", "username", "count")
+    assert panel("drilldown") == collect(
+        batch.latest_flagged_user_activity(spark, data_dir), "proc_time", "username", "count")
+    panels.unpersist()
