@@ -194,7 +194,7 @@ def parse_live_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(
-    df: DataFrame, watermark_delay: str = "10 minutes", watermark_column: str = "arrival_ts"
+    df: DataFrame, watermark_delay: str = "1 hour", watermark_column: str = "arrival_ts"
 ) -> DataFrame:
     """Keep one row per message ``(partition_id, msg_offset)``.
 
@@ -204,7 +204,10 @@ def distinct_messages(
     the skew of users or seconds. On a stream the state is bounded by a
     watermark, by default on the log's own arrival time: copies arrive close
     together in the log, so a message is remembered for ``watermark_delay``
-    after its arrival. A query that already needs a watermark on another time
+    after its arrival. Rows whose arrival time trails the newest one seen by
+    more than the delay are dropped by the watermark, so the delay must cover
+    the largest lag between log partitions while a backlog is read (one hour
+    by default). A query that already needs a watermark on another time
     column passes that column instead.
     """
     missing = [c for c in MESSAGE_KEY if c not in df.columns]
@@ -221,7 +224,7 @@ def usable_live_edits(
     messages: DataFrame,
     columns: list[str],
     topic: str = EDIT_TOPIC,
-    watermark_delay: str = "10 minutes",
+    watermark_delay: str = "1 hour",
     watermark_column: str = "arrival_ts",
 ) -> DataFrame:
     """Usable messages of one topic, each once, projected to ``columns``.
@@ -242,7 +245,7 @@ def usable_live_edits(
 
 
 def normalize_live_edits(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "10 minutes"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
 ) -> DataFrame:
     """Usable edits of one topic, each message once, with ingest second and arrival time.
 
@@ -253,7 +256,7 @@ def normalize_live_edits(
 
 
 def message_rejects(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "10 minutes"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
 ) -> DataFrame:
     """Messages of one topic that cannot be used, each once, with the reason and raw value."""
     rejected = (

@@ -66,7 +66,7 @@ def read_kafka_stream(
 
 
 def read_edit_stream(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "10 minutes"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
 ) -> DataFrame:
     """One row per distinct message of ``topic``, however often it was delivered.
 
