@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.text import utc_instant_text
-from editpulse.operators import counts, delivery, detect, history, lines, monitor, parse, review, words
+from editpulse.operators import counts, delivery, detect, episodes, history, lines, monitor, parse, review, words
 from editpulse.sources import edit_log as edit_log_source
 from editpulse.sources.keyed_counts import (
     keyed_count_rejects as _keyed_count_rejects,
@@ -273,6 +273,10 @@ def flag_counts_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.flag_counts_by_threshold(live_user_counts(spark, data_dir))
 
 
+def burst_episodes(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    return episodes.burst_episodes(live_flags(spark, data_dir, threshold))
+
+
 def flag_summary_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.flag_summary_by_user(live_flags(spark, data_dir))
 

@@ -276,6 +276,18 @@ FROM (SELECT unnest([50, 75, 100, 150, 200])::BIGINT AS t) th
 LEFT JOIN user_counts u ON u.count > th.t
 GROUP BY t"""
 
+BURST_EPISODES_SQL = LIVE_CTE + """,
+numbered AS (
+    SELECT username, epoch(strptime(proc_time, '%Y-%m-%d %H:%M:%S'))::BIGINT AS s, count,
+           epoch(strptime(proc_time, '%Y-%m-%d %H:%M:%S'))::BIGINT
+             - row_number() OVER (PARTITION BY username ORDER BY proc_time) AS run
+    FROM flags
+)
+SELECT username, strftime(make_timestamp(min(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS first_second,
+       strftime(make_timestamp(max(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS last_second,
+       count(*) AS seconds, sum(count)::BIGINT AS edits, max(count) AS peak_count
+FROM numbered GROUP BY username, run"""
+
 FLAG_SUMMARY_BY_USER_SQL = LIVE_CTE + """
 SELECT username, count(*) AS flagged_seconds, min(proc_time) AS first_flag, max(proc_time) AS last_flag,
        max(count) AS max_count, sum(count)::BIGINT AS flagged_edits

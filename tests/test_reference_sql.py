@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "title_words", "title_word_counts", "total_edit_counts", "user_edit_counts", "flag_bursts",
     "flag_against_baseline", "arrival_window_totals", "arrival_window_user_counts",
     "stored_user_counts_as_coded", "flags_as_coded", "merge_partial_counts", "flag_subsecond_bursts",
-    "event_time_throughput", "flag_counts_by_threshold", "detector_comparison", "flag_summary_by_user",
+    "event_time_throughput", "flag_counts_by_threshold", "detector_comparison", "flag_summary_by_user", "burst_episodes",
     "flagged_user_profiles", "new_user_bursts", "duplicate_deliveries", "offset_gaps",
     "ingest_lag_by_second", "silent_seconds", "latest_flags", "latest_flagged_user",
     "latest_flagged_user_activity", "recent_user_activity", "total_trend", "trend_range",
