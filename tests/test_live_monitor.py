@@ -171,3 +171,32 @@ def test_count_operators_run_on_a_stream(spark, data_root, scratch):
     q.awaitTermination()
     streamed = _as_set(spark.table("stream_totals_check"), ["global_id", "proc_time", "count"])
     assert streamed == _as_set(batch.total_edit_counts(spark, data_dir), ["global_id", "proc_time", "count"])
+
+
+def test_message_stream_resumes_and_matches_batch(spark, data_root, scratch):
+    from editpulse.sources.messages import read_edit_stream
+    from editpulse.streaming.replay import write_replay_files
+
+    data_dir = str(data_root / "sf0.001")
+    captured = batch.messages(spark, data_dir)
+    cutoff = captured.agg(F.expr("percentile_approx(unix_micros(arrival_ts), 0.5)")).first()[0]
+    early = captured.filter(F.unix_micros("arrival_ts") <= cutoff)
+    late = captured.filter(F.unix_micros("arrival_ts") > cutoff)
+    source, out, checkpoint = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+
+    def drain():
+        stream = read_message_stream(spark, source, max_files_per_trigger=4)
+        q = (read_edit_stream(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    write_replay_files(early, source, slices=2)
+    drain()
+    first_pass = spark.read.parquet(out).count()
+    write_replay_files(late, source, slices=2)
+    drain()
+    columns = ["partition_id", "msg_offset", "msg_key", "value", "arrival_ts"]
+    streamed = spark.read.parquet(out).select(*columns)
+    assert 0 < first_pass < streamed.count()
+    assert streamed.count() == streamed.distinct().count()
+    assert _as_set(streamed, columns) == _as_set(batch.read_edit_stream(spark, data_dir), columns)
