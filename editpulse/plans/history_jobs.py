@@ -120,7 +120,8 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     return lines.sparkSession.read.parquet(folder)
 
 
-def _quarantine(staged: DataFrame, path: str) -> None:
+def quarantine_rejects(staged: DataFrame, path: str) -> None:
+    """Upsert the rejected lines of a staged parse into the quarantine table at ``path``."""
     rejects = staged.filter(F.col("status") != VALID).select(
         "src_file", "byte_offset", "value", "reason", *[c for c in ("load_id",) if c in staged.columns]
     )
@@ -314,7 +315,7 @@ def load_history(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) ->
     run = tables.run_folder()
     try:
         staged = stage_parsed_lines(lines.withColumn("load_id", F.lit(0)), f"{run}/lines")
-        _quarantine(staged, tables.edit_rejects)
+        quarantine_rejects(staged, tables.edit_rejects)
         merge_edit_versions(staged.filter(F.col("status") == VALID), tables, run, buckets)
     finally:
         remove_own_folder(spark, run)
@@ -333,7 +334,7 @@ def apply_history_updates(update_lines: DataFrame, root: str, buckets: int = DEF
     run = tables.run_folder()
     try:
         staged = stage_parsed_lines(update_lines, f"{run}/lines")
-        _quarantine(staged, tables.update_rejects)
+        quarantine_rejects(staged, tables.update_rejects)
         merge_edit_versions(staged.filter(F.col("status") == VALID), tables, run, buckets)
     finally:
         remove_own_folder(spark, run)
@@ -351,7 +352,7 @@ def run_history_batch(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKET
     run = tables.run_folder()
     try:
         staged = stage_parsed_lines(lines.withColumn("load_id", F.lit(0)), f"{run}/lines")
-        _quarantine(staged, tables.edit_rejects)
+        quarantine_rejects(staged, tables.edit_rejects)
         valid = staged.filter(F.col("status") == VALID)
         merge_edit_versions(valid, tables, run, buckets)
         daily = history.article_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))

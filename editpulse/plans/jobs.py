@@ -9,21 +9,26 @@ separate runs never mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editpulse.operators import monitor
-from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC
+from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS
 from editpulse.plans import batch
 from editpulse.plans.history_jobs import (
+    VALID,
     HistoryTables,
     apply_history_updates,
     edit_table,
     load_history,
+    quarantine_rejects,
     run_history_batch,
+    stage_parsed_lines,
     write_user_baseline,
 )
 from editpulse.session import new_run_folder
 from editpulse.sinks.messages import publish_messages
-from editpulse.sinks.tables import read_table, table_exists
+from editpulse.sinks.tables import read_table, table_exists, upsert
+from editpulse.sources.keyed_counts import parse_keyed_counts, read_keyed_count_lines
 from editpulse.sources.messages import read_message_stream
 from editpulse.streaming import live, replay
 
@@ -44,6 +49,51 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root or new_run_folder(spark, name)
 
 
+# Validation and quarantine ------------------------------------------------------------
+
+
+def validate_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type every history line once: rejects go to the quarantine table, valid edits are returned.
+
+    The parsed lines are kept under ``root/parsed_lines`` (partitioned by
+    status), so the returned valid edits are read from there, not re-parsed.
+    """
+    tables = HistoryTables(_root(spark, root, "history"))
+    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.root}/parsed_lines")
+    quarantine_rejects(staged, tables.edit_rejects)
+    return staged.filter(F.col("status") == VALID).select(*VALID_EDIT_COLUMNS)
+
+
+def edit_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the quarantine table of history lines that cannot be typed; return it."""
+    tables = HistoryTables(_root(spark, root, "history"))
+    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.root}/parsed_lines")
+    quarantine_rejects(staged, tables.edit_rejects)
+    return read_table(spark, tables.edit_rejects, ["src_file", "byte_offset", "value", "reason"])
+
+
+def message_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the quarantine table of unusable live messages, keyed by message; return it."""
+    path = f"{_root(spark, root, 'live')}/message_rejects"
+    upsert(batch.message_rejects(spark, data_dir), path, keys=["partition_id", "msg_offset"])
+    return read_table(spark, path, ["partition_id", "msg_offset", "value", "reason"])
+
+
+def read_keyed_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the count files: malformed lines are set aside with their raw text, good rows returned."""
+    root = _root(spark, root, "counts")
+    parsed = parse_keyed_counts(read_keyed_count_lines(spark, batch.table_path(data_dir, "keyed_count_lines")))
+    with_status = parsed.withColumn("status", F.coalesce(F.col("reason"), F.lit(VALID)))
+    with_status.write.partitionBy("status").parquet(f"{root}/parsed_counts")
+    staged = spark.read.parquet(f"{root}/parsed_counts")
+    upsert(
+        staged.filter(F.col("status") != VALID).select("src_file", "byte_offset", "value", "reason"),
+        f"{root}/keyed_count_rejects",
+        keys=["src_file", "byte_offset"],
+    )
+    return staged.filter(F.col("status") == VALID).select("src_file", "byte_offset", "id", "count")
+
+
 # History -------------------------------------------------------------------------
 
 

@@ -23,6 +23,7 @@ BATCH_QUERIES = [
     "activity_histogram", "busiest_ingest_seconds", "top_live_editors",
 ]
 JOB_QUERIES = [
+    "validate_edits", "edit_rejects", "message_rejects", "read_keyed_counts",
     "load_edit_history", "upsert_edit_history_updates", "changed_revisions",
     "article_monthly_counts_after_updates", "preview_edits",
 ]
