@@ -40,6 +40,10 @@ def test_stream_equals_batch_on_sample(spark, data_root, scratch, folder):
         batch.total_edit_counts(spark, data_dir), ["proc_time", "count"])
     flag_cols = ["global_id", "proc_time", "username", "count"]
     assert _as_set(live.stored_flags(spark, tables), flag_cols) == _as_set(batch.flag_bursts(spark, data_dir), flag_cols)
+    reject_cols = ["partition_id", "msg_offset", "value", "reason"]
+    stored_rejects = live.stored_message_rejects(spark, tables)
+    assert stored_rejects.count() == stored_rejects.distinct().count()
+    assert _as_set(stored_rejects, reject_cols) == _as_set(batch.message_rejects(spark, data_dir), reject_cols)
 
 
 def test_bursts_across_batches_restart_and_late_data(spark, scratch):
