@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from editpulse.operators.parse import EDIT_TOPIC
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Kafka record columns (``key``, ``value`` as text) from ``key, value`` rows."""
+    return messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+
+
 def publish_messages(
     messages: DataFrame,
     topic: str = EDIT_TOPIC,
@@ -22,7 +27,7 @@ def publish_messages(
     """Send ``key, value`` rows to ``topic``, or write the values as text to ``text_path``."""
     if bootstrap_servers:
         (
-            messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+            to_kafka_records(messages)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic)

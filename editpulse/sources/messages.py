@@ -55,7 +55,12 @@ def read_kafka_stream(
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
+    return from_kafka_records(raw)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Message columns from Kafka records (``topic, partition, offset, key, value, timestamp``)."""
+    return records.select(
         F.col("topic"),
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
