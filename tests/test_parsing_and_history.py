@@ -124,3 +124,21 @@ def test_history_burst_flags(spark):
     edits = parse.validate_edits(lines_df(spark, burst + at_limit))
     assert rows(history.history_burst_flags(edits), "edit_second", "username", "count") == [
         ("2006-08-28 14:11:16", "Bot", 101)]
+
+
+def test_explode_words_on_any_column(spark):
+    from editpulse.operators.words import explode_words
+
+    df = spark.createDataFrame([("Hello, wörld_2!",), ("",), (None,)], "text string")
+    assert rows(explode_words(df, "text"), "count", "word") == [(1, "hello"), (1, "rld_2"), (1, "w")]
+
+
+def test_stamp_uses_the_current_utc_second_by_default(spark):
+    import re
+
+    from editpulse.operators.lines import stamp_ingest_time
+
+    stamped = stamp_ingest_time(lines_df(spark, [F1[0] + " \r", ""])).collect()
+    assert all(re.fullmatch(r".* \d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", r["value"]) for r in stamped)
+    assert all("\n" not in r["value"] and "\r" not in r["value"] for r in stamped)
+    assert stamped[1]["value"].startswith(" ")
