@@ -24,16 +24,23 @@ EDIT_LOG_SCHEMA = "src_file string, byte_offset bigint, value string"
 EDIT_LOG_UPDATES_SCHEMA = "load_id int, src_file string, byte_offset bigint, value string"
 
 
+# Scans of at most this many splits count as small: spreading them moves at most
+# this many times spark.sql.files.maxPartitionBytes through a shuffle.
+SMALL_SCAN_SPLITS = 4
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
+    """Spread a small scan over all cores before its CPU-heavy parse.
 
     Parquet splits at row-group boundaries, so a small file written as a single
-    row group is read by one task and its CPU-heavy parse would run on one
-    core. Such a scan is redistributed round-robin; a large input already has
-    many splits and is returned unchanged, without a shuffle.
+    row group is read by one task and its parse would run on one core. A scan
+    of at most ``SMALL_SCAN_SPLITS`` splits, fewer than the cores, is
+    redistributed round-robin; any larger input is returned unchanged, without
+    a shuffle, whatever the size of the cluster.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits <= SMALL_SCAN_SPLITS and splits < cores:
         return df.repartition(cores)
     return df
 
