@@ -120,12 +120,24 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     return lines.sparkSession.read.parquet(folder)
 
 
+QUARANTINE_BUCKETS = 64
+
+
 def quarantine_rejects(staged: DataFrame, path: str) -> None:
-    """Upsert the rejected lines of a staged parse into the quarantine table at ``path``."""
+    """Upsert the rejected lines of a staged parse into the quarantine table at ``path``.
+
+    The table is partitioned by a hash bucket of the source file, so a load
+    rewrites only the buckets of the files it read.
+    """
     rejects = staged.filter(F.col("status") != VALID).select(
-        "src_file", "byte_offset", "value", "reason", *[c for c in ("load_id",) if c in staged.columns]
+        "src_file",
+        "byte_offset",
+        "value",
+        "reason",
+        *[c for c in ("load_id",) if c in staged.columns],
+        F.pmod(F.xxhash64("src_file"), F.lit(QUARANTINE_BUCKETS)).cast("int").alias("file_bucket"),
     )
-    upsert(rejects, path, keys=["src_file", "byte_offset"])
+    upsert(rejects, path, keys=["src_file", "byte_offset"], partition_by=["file_bucket"])
 
 
 def _bucket(buckets: int):
