@@ -8,6 +8,8 @@ separate runs never mix.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +57,11 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
 def validate_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type every history line once: rejects go to the quarantine table, valid edits are returned.
 
-    The parsed lines are kept under ``root/parsed_lines`` (partitioned by
+    The parsed lines of the run are kept under ``root/_runs`` (partitioned by
     status), so the returned valid edits are read from there, not re-parsed.
     """
     tables = HistoryTables(_root(spark, root, "history"))
-    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.root}/parsed_lines")
+    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.run_folder()}/parsed_lines")
     quarantine_rejects(staged, tables.edit_rejects)
     return staged.filter(F.col("status") == VALID).select(*VALID_EDIT_COLUMNS)
 
@@ -67,7 +69,7 @@ def validate_edits(spark: SparkSession, data_dir: str, root: str | None = None)
 def edit_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the quarantine table of history lines that cannot be typed; return it."""
     tables = HistoryTables(_root(spark, root, "history"))
-    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.root}/parsed_lines")
+    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.run_folder()}/parsed_lines")
     quarantine_rejects(staged, tables.edit_rejects)
     return read_table(spark, tables.edit_rejects, ["src_file", "byte_offset", "value", "reason"])
 
@@ -84,8 +86,9 @@ def read_keyed_counts(spark: SparkSession, data_dir: str, root: str | None = Non
     root = _root(spark, root, "counts")
     parsed = parse_keyed_counts(read_keyed_count_lines(spark, batch.table_path(data_dir, "keyed_count_lines")))
     with_status = parsed.withColumn("status", F.coalesce(F.col("reason"), F.lit(VALID)))
-    with_status.write.partitionBy("status").parquet(f"{root}/parsed_counts")
-    staged = spark.read.parquet(f"{root}/parsed_counts")
+    staging = f"{root}/_runs/{uuid.uuid4().hex}/parsed_counts"
+    with_status.write.partitionBy("status").parquet(staging)
+    staged = spark.read.parquet(staging)
     upsert(
         staged.filter(F.col("status") != VALID).select("src_file", "byte_offset", "value", "reason"),
         f"{root}/keyed_count_rejects",

@@ -109,3 +109,15 @@ def test_compaction_folds_deltas_without_changing_the_table(spark, data_root, sc
     after_all = _edits(spark, scratch)
     history_jobs.compact_edits(spark, tables)
     assert _edits(spark, scratch) == after_all
+
+
+def test_quarantine_jobs_can_rerun_into_the_same_folder(spark, data_root, scratch):
+    from editpulse.plans import jobs
+
+    data_dir = str(data_root / "sf0.001")
+    first = _rows(jobs.edit_rejects(spark, data_dir, root=scratch))
+    assert _rows(jobs.edit_rejects(spark, data_dir, root=scratch)) == first
+    valid = jobs.validate_edits(spark, data_dir, root=scratch).count()
+    assert valid == batch.valid_edits(spark, data_dir).count()
+    good = _rows(jobs.read_keyed_counts(spark, data_dir, root=scratch))
+    assert _rows(jobs.read_keyed_counts(spark, data_dir, root=scratch)) == good
