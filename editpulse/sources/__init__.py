@@ -12,6 +12,7 @@ from editpulse.sources.keyed_counts import (
     read_keyed_counts,
 )
 from editpulse.sources.messages import (
+    from_kafka_records,
     read_edit_stream,
     read_kafka_stream,
     read_message_stream,
@@ -19,6 +20,7 @@ from editpulse.sources.messages import (
 )
 
 __all__ = [
+    "from_kafka_records",
     "keyed_count_rejects",
     "parse_keyed_counts",
     "read_edit_log",
