@@ -7,7 +7,7 @@ change neither their number nor their words, until one of them reaches 0 or 1.
 Blocks of a source run independently, leave at most two undecided documents
 each, and these meet again in the next pass. At a source's end the number of
 documents is given up first, then the words, so only one document is settled
-without balance; long documents go first to leave a short one for this.
+without balance; a few short ones then change sides to make up for its words.
 """
 
 from __future__ import annotations
@@ -48,9 +48,9 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
 def balanced_flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, last: bool) -> np.ndarray:
     """Chances moved to 0 or 1 with their sum and their sum of sizes unchanged, but for two at most.
 
-    If this is the ``last`` pass, those two are settled as well, keeping the sum of sizes as long as possible.
+    If this is the ``last`` pass, those two are settled as well, and ``exchanged`` keeps the sum of sizes near.
     """
-    chances, draws = chances.copy(), random.random(len(chances) + 3)
+    before, chances, draws = chances, chances.copy(), random.random(len(chances) + 3)
     waiting = np.flatnonzero((chances > NEAR) & (chances < 1 - NEAR)).tolist()[::-1]
     active: list[int] = []
     for draw in draws:
@@ -77,7 +77,17 @@ def balanced_flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Ge
             moved = x + step * w
             chances[i] = 0.0 if moved < NEAR else 1.0 if moved > 1 - NEAR else moved
         active = [i for i in active if 0 < chances[i] < 1]
-    return chances
+    return exchanged(before, chances, sizes) if last else chances
+
+
+def exchanged(before: np.ndarray, after: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The settled draw with single documents changed, long ones first, wherever this brings the words nearer."""
+    excess, open_ = float((after - before) @ sizes), (before > NEAR) & (before < 1 - NEAR)
+    for i in np.argsort(-sizes, kind="stable"):
+        change = float(sizes[i]) if after[i] == 0 else -float(sizes[i])
+        if open_[i] and abs(excess + change) < abs(excess):
+            after[i], excess = 1 - after[i], excess + change
+    return after
 
 
 def mixed_sizes(
