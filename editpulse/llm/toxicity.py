@@ -27,8 +27,9 @@ DECAY, ORDER, POWER = 0.7, 3, 3
 LANDMARKS, LANDMARK_LENGTHS = 64, range(4, 9)
 SURE = 18
 WIDTH = 10
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 3000
 LONGEST = 40
+PAIR_CODES = 16_384
 WORST = 3
 EXAMPLES = 200
 REMEMBERED = 300_000
@@ -94,6 +95,11 @@ def words_of(text: str) -> set[str]:
     return words
 
 
+def pair_code(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A small number for two letters in order; few pairs share one."""
+    return (first.astype(np.int64) * 131 + second) % PAIR_CODES
+
+
 @dataclass
 class Model:
     """Landmarks, the weight of each one's kernel value, and the logistic curve of a document's worst words."""
@@ -103,17 +109,36 @@ class Model:
     bias: float
     curve: np.ndarray | None = None
 
+    def __post_init__(self) -> None:
+        """Give every pair of neighbouring letters in a landmark a bit, and every landmark the bits of its pairs."""
+        pairs = [{*zip(row[row > 0][:-1], row[row > 0][1:], strict=True)} for row in self.landmarks]
+        bits = {pair: i for i, pair in enumerate(sorted(set().union(*pairs)))}
+        self.pair_bits = np.zeros((PAIR_CODES, len(bits) // 64 + 1), np.uint64)
+        self.landmark_bits = np.zeros((len(pairs), len(bits) // 64 + 1), np.uint64)
+        for (first, second), i in bits.items():
+            self.pair_bits[pair_code(first, second), i // 64] |= np.uint64(1) << np.uint64(i % 64)
+        for row, own in zip(self.landmark_bits, pairs, strict=True):
+            for pair in own:
+                row[bits[pair] // 64] |= np.uint64(1) << np.uint64(bits[pair] % 64)
+        self.needed = np.bitwise_count(self.landmark_bits).sum(axis=1) / 2
+
     def resembling(self, words: list[str]) -> np.ndarray:
-        """Places of the words that hold all letters of some landmark but one; no other can be close to it."""
-        def signs(table: np.ndarray) -> np.ndarray:
-            return np.bitwise_or.reduce(np.where(table > 0, np.uint64(1) << (table % 64).astype(np.uint64), 0), axis=1)
+        """Places of the words with half of some landmark's letter pairs, up to one character between the letters.
 
-        places, wanted = np.arange(len(words)), np.unique(signs(self.landmarks))
-        near = [np.empty(0, np.int64)]
-        for block in np.array_split(places, len(words) // 8192 + 1):
+        No other word is close to a landmark; this spares nearly all words the kernel.
+        """
+        places, near = np.argsort([len(word) for word in words], kind="stable"), [np.empty(0, np.int64)]
+        for block in np.array_split(places, len(words) // 4096 + 1):
             if len(block):
-                have = signs(letters([words[i] for i in block]))
-                near.append(block[(np.bitwise_count(wanted & ~have[:, None]) <= 1).any(axis=1)])
+                table = letters([words[i] for i in block])
+                have = np.zeros((len(block), self.pair_bits.shape[1]), np.uint64)
+                for gap in (1, 2):
+                    for i in range(table.shape[1] - gap):
+                        have |= self.pair_bits[pair_code(table[:, i], table[:, i + gap])]
+                close = np.zeros(len(block), bool)
+                for bits, needed in zip(self.landmark_bits, self.needed, strict=True):
+                    close |= np.bitwise_count(have & bits).sum(axis=1) >= needed
+                near.append(block[close])
         return np.concatenate(near)
 
     def margins(self, words: list[str]) -> np.ndarray:
@@ -122,8 +147,7 @@ class Model:
         owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         flat = [part for word in parts for part in word]
         found = np.full(len(words), self.bias)
-        near = self.resembling(flat)
-        order = near[np.argsort([len(flat[i]) for i in near], kind="stable")]
+        order = self.resembling(flat)
         for block in np.array_split(order, len(order) // 1024 + 1):
             if len(block):
                 values = likeness(letters([flat[i] for i in block]), self.landmarks)
@@ -140,12 +164,12 @@ class Model:
 
 
 def telling_strings(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
-    """Strings inside words that are far more frequent in toxic texts than chance allows.
+    """Beginnings of words that are far more frequent in toxic texts than chance allows.
 
     Chosen greedily by the likelihood gain of the words that hold no earlier string.
     """
     def parts(word: str) -> set[str]:
-        return {word[i : i + n] for n in LANDMARK_LENGTHS for i in range(len(word) - n + 1)}
+        return {word[:n] for n in LANDMARK_LENGTHS if n <= len(word)}
 
     known = Counter(word for words in clean for word in {bounded(w) for w in words})
     seen: dict[str, set[tuple[int, str]]] = defaultdict(set)
