@@ -35,6 +35,7 @@ BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 CHECKED_AT_ONCE = 28
 CROWDED = 16
+BLOCK_TEXTS = 256
 SLICE = 4096
 
 _random = np.random.default_rng(20240229)
@@ -198,6 +199,45 @@ def lone_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     return once.groupBy("node").agg(F.count("*").alias("lone"))
 
 
+def crowded_links(rest: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links ``(a, b)`` from each of the ``rest`` to other components in its bucket, one for each component and block.
+
+    Both tables have ``bucket, node, component``. A bucket's members are dealt
+    into blocks of bounded size, each of which meets all of the bucket's ``rest``.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    sizes = stored(sizes, "crowded-buckets")
+    shape = ["bucket", "block", "node", "component", "shingles"]
+    numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = rest.join(sizes, "bucket").withColumn("block", numbers).join(sets, "node").select(shape)
+    parts = sizes.select("bucket", F.col("blocks").alias("parts"))
+    right = members.join(parts, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "parts"))
+    right = right.join(sets, "node").select([F.col(name).alias(name) for name in shape])  # columns apart from the left's
+
+    def compare(some: pa.Table, block: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if some.num_rows and block.num_rows:
+            own = [np.frombuffer(packed.as_py(), np.uint64) for packed in block.column("shingles")]
+            names, components = np.asarray(block.column("node")), np.asarray(block.column("component"))
+            sizes = np.array([len(shingles) for shingles in own])
+            known, place = np.unique(np.concatenate(own), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            for node, component, packed in zip(*(some.column(c) for c in ("node", "component", "shingles")), strict=True):
+                shingles, held = np.frombuffer(packed.as_py(), np.uint64), np.zeros(len(known), np.int64)
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                held[at[known[at] == shingles]] = 1
+                both = np.add.reduceat(held[place], starts)
+                near = similarity.denominator * both >= similarity.numerator * (len(shingles) + sizes - both)
+                near = np.flatnonzero(near & (components != component.as_py()))
+                near = near[np.unique(components[near], return_index=True)[1]]
+                links += [(node.as_py(), int(other)) for other in names[near]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return left.groupBy("bucket", "block").cogroup(right.groupBy("bucket", "block")).applyInArrow(
+        compare, "a long, b long"
+    )
+
+
 def duplicate_classes(
     docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), miss: float = 1e-6
 ) -> DataFrame:
@@ -226,7 +266,7 @@ def duplicate_classes(
     members = stored(
         members.join(lone, "node", "left").withColumn(
             "shared", F.col("n") - F.when(F.col("members") > CROWDED, F.coalesce("lone", F.lit(0))).otherwise(0)
-        ).select("bucket", "node", "n", "shared"),
+        ).select("bucket", "node", "n", "shared", (F.col("members") > CROWDED).alias("crowded")),
         "ranked-members",
     )
     centres = members.groupBy("bucket").agg(
@@ -245,7 +285,7 @@ def duplicate_classes(
     links = stored(confirmed(likely(pairs, wanted, similarity, miss), sets, similarity), "centre-links")
     found = stored(connected_components(links), "centre-components")
 
-    placed = inside.select("bucket", "x.node", "x.n", "x.shared", "centre").join(found, "node", "left")
+    placed = inside.select("bucket", "x.node", "x.n", "x.shared", "x.crowded", "centre").join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     home = found.select(F.col("node").alias("centre"), F.col("component").alias("home"))
     placed = stored(
@@ -253,12 +293,16 @@ def duplicate_classes(
         "placed-members",
     )
     rest = placed.where("component <> home")
-    pairs = rest.alias("x").join(placed.alias("y"), "bucket").where(
+    pairs = rest.where("not crowded").alias("x").join(placed.where("not crowded").alias("y"), "bucket").where(
         "x.component <> y.component and (y.component = y.home or x.node < y.node) and "
         + room.format("x", "y.n") + " and " + room.format("y", "x.n")
     )
     pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    more = stored(confirmed(likely(pairs, wanted, similarity, miss), sets, similarity), "other-links")
+    more = confirmed(likely(pairs, wanted, similarity, miss), sets, similarity)
+    unclear = placed.where("crowded").join(rest.where("crowded").select("bucket").distinct(), "bucket", "left_semi")
+    columns = ["bucket", "node", "component"]
+    many = crowded_links(rest.where("crowded").select(columns), unclear.select(columns), sets, similarity)
+    more = stored(more.unionByName(many), "other-links")
     found = stored(connected_components(links.unionByName(more)), "document-components")
 
     named = classes.select("node", "set_key", "first_id").join(found, "node", "left")
