@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from editpulse.llm.storage import read_table, stored
+from editpulse.llm.storage import bounded_sample, read_table, stored
 
 OUTPUTS, CONTEXT, WIDTH = 256, 5, 24
 KNOWN_WORDS = 65_536
@@ -65,7 +65,15 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame, total: int, distinct: int) -> Vocabulary:
     """The table for the workers: at most ``KNOWN_WORDS`` rows whatever the corpus."""
-    first = counts.orderBy(F.desc(F.col("word") == int(END)), F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    # The frequency from which on the words fit, by a histogram of at most a few hundred steps.
+    step = F.floor(8 * F.log2("n")).alias("step")
+    least, room = None, KNOWN_WORDS - 1
+    for row in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= row["count"]
+        least = row["step"] if room >= 0 else least
+    frequent = F.lit(False) if least is None else step >= least
+    first = counts.where(frequent | (F.col("word") == int(END))).toPandas()
+    first = first.assign(later=first["word"] != END).sort_values(["later", "n", "word"], ascending=[True, False, True])
     words, n = first["word"].to_numpy(np.int64), first["n"].to_numpy(np.int64)
     if not len(words):
         words, n = np.array([END]), np.zeros(1, np.int64)
@@ -173,8 +181,8 @@ def scored_texts(docs: DataFrame, learn: Column) -> DataFrame:
         at, there = known.places(tokens(text))
         return np.where(there, known.outputs[at], 0)
 
-    sample = rows.where("learned").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    model = trained([outputs(row["text"]) for row in sample.select("text").collect()], end, int(known.outputs.max()) + 1)
+    sample = bounded_sample(rows.where("learned").select("text"), F.col("text"), SAMPLE_DOCUMENTS).collect()
+    model = trained([outputs(text) for text in sorted(row["text"] or b"" for row in sample)], end, int(known.outputs.max()) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

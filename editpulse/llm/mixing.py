@@ -164,8 +164,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     times = mixed_sizes(docs).groupBy("doc_id", "text_hash").agg(
         F.count("*").alias("copies"), F.sum("times").alias("times")
     )
-    chosen = with_decisions(docs, stored(times.where("times > 0"), "chosen-times"))
-    return chosen.withColumn("_each", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    return with_decisions(docs, stored(times.where("times > 0"), "chosen-times"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -329,7 +329,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     chosen = stored(chosen.select("one.doc_id", "one.text_hash", "one.copies"), "chosen-documents")
     blank = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return with_decisions(docs, chosen).select(docs.columns).unionByName(blank)
+    return with_decisions(docs, chosen).unionByName(blank)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.storage import read_table
+from editpulse.llm.storage import bounded_sample, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -219,8 +219,8 @@ def find(texts: list[str], weights: Weights) -> list[list[tuple[int, int, int, b
 
 def learned_weights(docs: DataFrame) -> Weights:
     """Weights from at most ``SAMPLE_DOCUMENTS`` texts that hold a digit or an at sign."""
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text")
-    texts = [row["text"] for row in some.limit(SAMPLE_DOCUMENTS).collect()]
+    some = docs.select("text").where(F.col("text").rlike("[0-9@]"))
+    texts = sorted(row["text"] for row in bounded_sample(some, F.col("text"), SAMPLE_DOCUMENTS).collect())
     return trained(field(texts, [pattern_spans(text) for text in texts]))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editpulse.session import new_run_folder
 
@@ -23,3 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def bounded_sample(df: DataFrame, key: Column, most: int) -> DataFrame:
+    """About ``most`` rows (never more, but by chance a few fewer) chosen by the hash of ``key``.
+
+    The rows are counted first and then filtered by hash, so that what reaches
+    the driver doesn't grow with the number of partitions, as it would with a sort.
+    """
+    total = df.count()
+    if total > most:
+        steps = 1_000_000_007
+        df = df.where(F.pmod(F.xxhash64(key, F.lit(29)), F.lit(steps)) < int(0.97 * steps * most / total))
+    return df.limit(most)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.storage import read_table
+from editpulse.llm.storage import bounded_sample, read_table
 
 DECAY, ORDER, POWER = 0.7, 3, 3
 LANDMARKS, LANDMARK_LENGTHS = 64, range(4, 9)
@@ -289,13 +289,12 @@ def trained(texts: list[str], toxic: list[int]) -> Model | None:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``most`` labelled documents, up to a third of them toxic, chosen by hash."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64(F.col("doc_id"), F.lit(5))
     ids = None
     for label, share in ((1, most // 3), (0, most - most // 3)):
-        some = known.where(F.col("toxic") == label).orderBy(order).limit(share)
+        some = bounded_sample(known.where(F.col("toxic") == label), F.col("doc_id"), share)
         ids = some if ids is None else ids.unionByName(some)
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), "doc_id")
-    rows = rows.orderBy("doc_id", F.xxhash64("text")).limit(most).collect()
+    rows = sorted(rows.limit(most).collect())
     return [row["text"] for row in rows], [row["toxic"] for row in rows]
 
 
