@@ -194,25 +194,23 @@ def parse_live_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(
-    df: DataFrame, watermark_delay: str = "1 hour", watermark_column: str = "arrival_ts"
+    df: DataFrame, watermark_delay: str | None = None, watermark_column: str = "arrival_ts"
 ) -> DataFrame:
     """Keep one row per message ``(partition_id, msg_offset)``.
 
     Redelivered copies are equal in every column, so in a batch the rows (which
     must include the message id) are made distinct: a hash aggregate whose
     shuffle is keyed by the message id and therefore evenly spread whatever
-    the skew of users or seconds. On a stream the state is bounded by a
-    watermark, by default on the log's own arrival time: copies arrive close
-    together in the log, so a message is remembered for ``watermark_delay``
-    after its arrival. Rows whose arrival time trails the newest one seen by
-    more than the delay are dropped by the watermark, so the delay must cover
-    the largest lag between log partitions while a backlog is read (one hour
-    by default). A query that already needs a watermark on another time
-    column passes that column instead.
+    the skew of users or seconds. A stream remembers the ids it has seen, so the
+    result is the same however late a message comes; the live monitor keeps them
+    as ranges in its tables instead. Only with ``watermark_delay`` is a message
+    forgotten, and one that trails the newest by more than the delay dropped.
     """
     missing = [c for c in MESSAGE_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"message id columns missing: {missing}")
+    if df.isStreaming and watermark_delay is None:
+        return df.dropDuplicates(MESSAGE_KEY)
     if df.isStreaming:
         return df.withWatermark(watermark_column, watermark_delay).dropDuplicatesWithinWatermark(
             MESSAGE_KEY
@@ -224,7 +222,7 @@ def usable_live_edits(
     messages: DataFrame,
     columns: list[str],
     topic: str = EDIT_TOPIC,
-    watermark_delay: str = "1 hour",
+    watermark_delay: str | None = None,
     watermark_column: str = "arrival_ts",
 ) -> DataFrame:
     """Usable messages of one topic, each once, projected to ``columns``.
@@ -245,7 +243,7 @@ def usable_live_edits(
 
 
 def normalize_live_edits(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str | None = None
 ) -> DataFrame:
     """Usable edits of one topic, each message once, with ingest second and arrival time.
 
@@ -256,7 +254,7 @@ def normalize_live_edits(
 
 
 def message_rejects(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str | None = None
 ) -> DataFrame:
     """Messages of one topic that cannot be used, each once, with the reason and raw value."""
     rejected = (

@@ -25,7 +25,6 @@ which also cuts the lineage back to the raw text.
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -38,6 +37,11 @@ from editpulse.operators.versions import latest_per_key
 from editpulse.sinks.tables import read_table, rebalanced, remove_own_folder, table_exists, upsert
 
 EDIT_TABLE_COLUMNS = EDIT_COLUMNS + ["rev_ts", "load_id", "src_file", "byte_offset"]
+EDIT_TABLE_SCHEMA = (
+    "revision string, artid string, revid string, arttitle string, revtime string, date string, "
+    "time string, username string, userid string, rev_ts timestamp, load_id int, src_file string, "
+    "byte_offset bigint, bucket int"
+)
 EDIT_VERSION = ["load_id", "src_file", "byte_offset"]
 AUDITED = ["arttitle", "username", "revtime"]
 DEFAULT_BUCKETS = 64
@@ -117,10 +121,11 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     )
     # Three status values: each task writes at most three files, so no shuffle is needed.
     staged.write.partitionBy("status").parquet(folder)
-    return lines.sparkSession.read.parquet(folder)
+    return read_table(lines.sparkSession, folder, schema=staged.schema)
 
 
 QUARANTINE_BUCKETS = 64
+REJECT_SCHEMA = "src_file string, byte_offset bigint, value string, reason string, file_bucket int"
 
 
 def quarantine_rejects(staged: DataFrame, path: str) -> None:
@@ -137,7 +142,8 @@ def quarantine_rejects(staged: DataFrame, path: str) -> None:
         *[c for c in ("load_id",) if c in staged.columns],
         F.pmod(F.xxhash64("src_file"), F.lit(QUARANTINE_BUCKETS)).cast("int").alias("file_bucket"),
     )
-    upsert(rejects, path, keys=["src_file", "byte_offset"], partition_by=["file_bucket"])
+    keys = ["src_file", "byte_offset", *[c for c in ("load_id",) if c in staged.columns]]
+    upsert(rejects, path, keys=keys, partition_by=["file_bucket"])
 
 
 def _bucket(buckets: int):
@@ -169,7 +175,8 @@ def current_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame | Non
     broadcast (chosen by AQE from measured sizes) and the base is read
     without a shuffle.
     """
-    base = spark.read.parquet(tables.edits) if table_exists(spark, tables.edits) else None
+    stored = table_exists(spark, tables.edits)
+    base = read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA) if stored else None
     deltas = _pending_deltas(spark, tables)
     if deltas is None:
         return base
@@ -189,7 +196,7 @@ def _pending_deltas(spark: SparkSession, tables: HistoryTables, upto: int | None
     """Delta rows not yet folded into the base (optionally only runs up to ``upto``)."""
     if not table_exists(spark, tables.edit_deltas):
         return None
-    deltas = spark.read.parquet(tables.edit_deltas)
+    deltas = read_table(spark, tables.edit_deltas, schema=f"{EDIT_TABLE_SCHEMA}, run_seq bigint")
     through = _compacted_through(spark, tables)
     if through is not None:
         deltas = deltas.filter(F.col("run_seq") > through)
@@ -198,6 +205,15 @@ def _pending_deltas(spark: SparkSession, tables: HistoryTables, upto: int | None
     return deltas
 
 
+def _next_run(spark: SparkSession, tables: HistoryTables) -> int:
+    """A number above every stored run's, whatever the clock says."""
+    stored = 0
+    if table_exists(spark, tables.edit_deltas):
+        deltas = read_table(spark, tables.edit_deltas, schema=f"{EDIT_TABLE_SCHEMA}, run_seq bigint")
+        stored = deltas.agg(F.max("run_seq")).first()[0] or 0
+    return max(stored, _compacted_through(spark, tables) or 0) + 1
+
+
 def merge_edit_versions(
     valid_rows: DataFrame, tables: HistoryTables, run_folder: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
@@ -213,7 +229,7 @@ def merge_edit_versions(
     the monthly revision counts of every month that gained or lost a revision.
     """
     spark = valid_rows.sparkSession
-    run_seq = time.time_ns() // 1000
+    run_seq = _next_run(spark, tables)
     buckets = _table_buckets(spark, tables, buckets)
     incoming = latest_per_key(valid_rows.select(*EDIT_TABLE_COLUMNS), ["revid"], EDIT_VERSION).withColumn(
         "bucket", _bucket(buckets)
@@ -223,7 +239,7 @@ def merge_edit_versions(
         rebalanced(incoming, ["bucket"]).write.partitionBy("bucket").parquet(tables.edits)
         _refresh_monthly_revisions(
             spark, tables, incoming.select(_month().alias("month")).distinct(), run_folder,
-            spark.read.parquet(tables.edits),
+            read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA),
         )
         return
     stored = current.join(incoming.select("revid"), "revid", "left_semi")
@@ -279,7 +295,7 @@ def compact_edits(spark: SparkSession, tables: HistoryTables) -> int | None:
         return _compacted_through(spark, tables)
     touched = pending.select("bucket").distinct()
     newest = latest_per_key(_pending_deltas(spark, tables, upto), ["revid"], EDIT_VERSION).drop("run_seq")
-    base = spark.read.parquet(tables.edits).join(touched, "bucket", "left_semi")
+    base = read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA).join(touched, "bucket", "left_semi")
     folded = base.join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
     staging = f"{tables.run_folder()}/compacted_edits"
     folded.write.parquet(staging)

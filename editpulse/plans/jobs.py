@@ -17,6 +17,7 @@ from editpulse.operators import monitor
 from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS
 from editpulse.plans import batch
 from editpulse.plans.history_jobs import (
+    REJECT_SCHEMA,
     VALID,
     HistoryTables,
     apply_history_updates,
@@ -71,7 +72,7 @@ def edit_rejects(spark: SparkSession, data_dir: str, root: str | None = None) ->
     tables = HistoryTables(_root(spark, root, "history"))
     staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.run_folder()}/parsed_lines")
     quarantine_rejects(staged, tables.edit_rejects)
-    return read_table(spark, tables.edit_rejects, ["src_file", "byte_offset", "value", "reason"])
+    return read_table(spark, tables.edit_rejects, ["src_file", "byte_offset", "value", "reason"], REJECT_SCHEMA)
 
 
 def message_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from editpulse.operators.versions import latest_per_key
 
@@ -35,9 +36,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Current rows of a result table, optionally only some columns."""
-    df = spark.read.parquet(path)
+def read_table(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: str | StructType | None = None
+) -> DataFrame:
+    """Current rows of a result table, optionally only some columns.
+
+    A partitioned table that never got a row holds no file to infer its columns
+    from; pass its ``schema`` where that can happen.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 
@@ -82,7 +89,7 @@ def upsert(
         incoming = latest_per_key(df, keys, version) if version else df
         _writer(incoming, partition_by).parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path, schema=df.schema).select(df.columns)
     if partition_by:
         touched = df.select(*partition_by).distinct()
         stored = stored.join(touched, list(partition_by), "left_semi")
@@ -93,7 +100,7 @@ def upsert(
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
     merged.write.parquet(staging)
     try:
-        _writer(spark.read.parquet(staging), partition_by).parquet(path)
+        _writer(read_table(spark, staging, schema=merged.schema), partition_by).parquet(path)
     finally:
         remove_own_folder(spark, staging)
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators.parse import EDIT_TOPIC, distinct_messages
-from editpulse.sources.edit_log import spread_small_scan
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id int, msg_offset bigint, msg_key string, "
@@ -23,7 +22,7 @@ MESSAGE_COLUMNS = ["partition_id", "msg_offset", "msg_key", "value", "arrival_ts
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Captured messages as a batch table, with a declared schema."""
-    return spread_small_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def read_message_stream(
@@ -71,13 +70,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def read_edit_stream(
-    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str = "1 hour"
+    messages: DataFrame, topic: str = EDIT_TOPIC, watermark_delay: str | None = None
 ) -> DataFrame:
     """One row per distinct message of ``topic``, however often it was delivered.
 
     Other topics are ignored; NULL values stay NULL. Works on a batch table and
-    on a stream (where copies are recognised within ``watermark_delay`` of
-    their arrival).
+    on a stream, where ``watermark_delay`` limits how long ids are remembered.
     """
     of_topic = messages.filter(F.col("topic") == F.lit(topic)).select(*MESSAGE_COLUMNS)
     return distinct_messages(of_topic, watermark_delay)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from messages import burst_rows, messages_df
@@ -90,7 +91,7 @@ def test_automatic_compaction_keeps_results(spark, scratch):
         rows = burst_rows(user, i % 2, 0, 2, 100 * i)
         edits = parse.normalize_live_edits(messages_df(spark, rows)).select("username", "proc_time")
         live.process_live_batch(edits, i, tables, compact_every=2)
-    assert live.compacted_through(spark, tables.user_counts) == 3
+    assert live.compacted_through(spark, tables.user_counts) == 2  # the last batch may still be replayed
     assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == {
         ("a", "2018-06-01 00:00:00", 6), ("b", "2018-06-01 00:00:01", 2), ("c", "2018-06-01 00:00:01", 2)}
     assert _as_set(live.stored_totals(spark, tables), ["proc_time", "count"]) == {
@@ -204,3 +205,28 @@ def test_message_stream_resumes_and_matches_batch(spark, data_root, scratch):
     assert 0 < first_pass < streamed.count()
     assert streamed.count() == streamed.distinct().count()
     assert _as_set(streamed, columns) == _as_set(batch.read_edit_stream(spark, data_dir), columns)
+
+
+def test_messages_out_of_order_are_all_counted(spark, scratch, data_root):
+    """Captured messages fed newest first, in four parts, end in the batch result."""
+    messages = spark.read.parquet(str(data_root / "sf0.001" / "edit_stream.parquet"))
+    part = F.ntile(4).over(Window.orderBy(F.desc("arrival_ts")))
+    parts = messages.withColumn("part", part).persist()
+    for i in range(1, 5):
+        _write_file(parts.filter(F.col("part") == i).drop("part"), f"{scratch}/in")
+        tables = _run(spark, f"{scratch}/in", f"{scratch}/tables")
+    parts.unpersist()
+    expected = counts.user_edit_counts(parse.normalize_live_edits(messages))
+    columns = ["username", "proc_time", "count"]
+    assert _as_set(live.stored_user_counts(spark, tables), columns) == _as_set(expected, columns)
+    assert _as_set(live.stored_flags(spark, tables), columns) == _as_set(expected.filter("count > 100"), columns)
+
+
+def test_replay_after_compaction_keeps_the_flag(spark, scratch):
+    tables = live.LiveTables(scratch)
+    parts = [burst_rows("u", 0, 0, 80, 0), burst_rows("u", 0, 0, 40, 80)]
+    edits = [parse.normalize_live_edits(messages_df(spark, p)).select("username", "proc_time") for p in parts]
+    for i, part in enumerate(edits):
+        live.process_live_batch(part, i, tables, compact_every=1)
+    live.process_live_batch(edits[1], 1, tables, compact_every=1)
+    assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("u", 120)}

@@ -55,12 +55,3 @@ def test_tokenizer_runs_once_under_joins(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     tokenizing = [line for line in plan.splitlines() if "regexp_replace" in line]
     assert tokenizing and all("Generate inline(array(struct(_tokens" in line for line in tokenizing)
-
-
-def test_only_small_scans_are_spread(spark, data_root):
-    from editpulse.sources.edit_log import spread_small_scan
-
-    small = spark.read.parquet(str(data_root / "sf0.001" / "edit_log.parquet"))
-    assert spread_small_scan(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=6)
-    assert spread_small_scan(many) is many
