@@ -6,9 +6,8 @@ user's own historical mean per active bucket: it flags when
 ``count * active_buckets > factor * total_edits``, which avoids division, and
 falls back to a fixed threshold for users without history.
 
-Joins with history keep the flagged side small: a user-second table is joined
-once with the baseline, and history is narrowed to the flagged users with a
-semi-join before it is aggregated. No side is forced into a broadcast; AQE
+Joins with history meet one row per user: history is counted per user and
+bucket before any shuffle, then joined with the flagged users. No side is forced into a broadcast; AQE
 converts a join to a broadcast only when the measured side is small.
 """
 
@@ -137,13 +136,11 @@ def new_user_bursts(flags: DataFrame, edits: DataFrame) -> DataFrame:
 def flagged_user_profiles(flags: DataFrame, edits: DataFrame, grain: str = "1 second") -> DataFrame:
     """Each flagged user beside their history baseline, volume and first/last edit.
 
-    History is first narrowed to the flagged users, so only their edits are
-    aggregated; new accounts get NULL history columns.
+    History is aggregated to one row per user before the join, so a busy account's
+    lines are never shuffled; new accounts get NULL history columns.
     """
     flagged = flags.groupBy("username").agg(F.max("count").alias("max_count"))
-    their_edits = edits.join(flagged.select("username"), "username", "left_semi")
-    stats = user_history_stats(their_edits, grain)
-    return flagged.join(stats, "username", "left").select(
+    return flagged.join(user_history_stats(edits, grain), "username", "left").select(
         "username",
         "max_count",
         F.col("count").alias("baseline_count"),

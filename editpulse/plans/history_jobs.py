@@ -10,12 +10,14 @@ Tables, all under one ``root`` folder:
   version of a revision wins, which makes every load idempotent and
   independent of how loads are grouped into runs.
 * ``edit_rejects`` / ``update_rejects``: quarantined lines with a reason.
-* ``revision_changes``: audit of revisions whose title, user or time a later
-  load changed (old and new values).
+* ``revision_changes``: each revision of the dump (load 0) that a later load sent
+  again, with its values in the dump and now; ``changed_revisions`` reads those
+  that differ.
 * ``article_monthly_revisions``: revisions per title and month over the edit
   table; a load recomputes only the months it touched.
-* ``article_daily_counts`` / ``article_monthly_counts``: line counts per title
-  and day or month, partitioned by month and replaced by key on rerun.
+* ``article_daily_counts`` / ``article_monthly_counts`` / ``user_daily_counts``:
+  line counts per title or user and day or month, partitioned by month and
+  replaced by key on rerun.
 * ``user_baseline``: the per-user threshold table, keyed by user name.
 
 Raw lines are parsed once per job: the parsed lines are written to a staging
@@ -44,6 +46,8 @@ EDIT_TABLE_SCHEMA = (
 )
 EDIT_VERSION = ["load_id", "src_file", "byte_offset"]
 AUDITED = ["arttitle", "username", "revtime"]
+CHANGE_COLUMNS = ["revid", *[f"{age}_{c}" for c in AUDITED for age in ("old", "new")], "load_id"]
+CHANGE_SCHEMA = ", ".join(f"{c} {'int' if c == 'load_id' else 'string'}" for c in CHANGE_COLUMNS)
 DEFAULT_BUCKETS = 64
 VALID = "valid"
 
@@ -85,6 +89,10 @@ class HistoryTables:
     def article_monthly_counts(self) -> str:
         return self._at("article_monthly_counts")
 
+    @property
+    def user_daily_counts(self) -> str:
+        return self._at("user_daily_counts")
+
     @property
     def user_baseline(self) -> str:
         return self._at("user_baseline")
@@ -252,23 +260,12 @@ def merge_edit_versions(
 
     # Audit and touched months are computed before the new versions are added.
     replaced = stored.join(newer.select("revid"), "revid", "left_semi")
-    old = replaced.select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
-    new = newer.select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
-    changed = old.join(new, "revid").filter(
-        _differs("old_arttitle", "new_arttitle")
-        | _differs("old_username", "new_username")
-        | _differs("old_revtime", "new_revtime")
-    ).select(
-        "revid",
-        "old_arttitle",
-        "new_arttitle",
-        "old_username",
-        "new_username",
-        "old_revtime",
-        "new_revtime",
-        "load_id",
-    )
-    upsert(changed, tables.revision_changes, keys=["revid"])
+    old = replaced.filter("load_id = 0").select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
+    if table_exists(spark, tables.revision_changes):
+        # Sent again before: the dump's values are in the audit.
+        old = old.unionByName(read_table(spark, tables.revision_changes, old.columns, CHANGE_SCHEMA)).distinct()
+    new = newer.filter("load_id > 0").select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
+    upsert(old.join(new, "revid").select(CHANGE_COLUMNS), tables.revision_changes, keys=["revid"])
     months_path = f"{run_folder}/touched_months"
     replaced.select(_month().alias("month")).unionByName(
         newer.select(_month().alias("month"))
@@ -281,6 +278,17 @@ def merge_edit_versions(
     ).parquet(tables.edit_deltas)
 
 
+def changed_revisions(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """Revisions whose title, user or time now differs from the dump, with both values."""
+    if not table_exists(spark, tables.revision_changes):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return read_table(spark, tables.revision_changes, CHANGE_COLUMNS, CHANGE_SCHEMA).filter(
+        _differs("old_arttitle", "new_arttitle")
+        | _differs("old_username", "new_username")
+        | _differs("old_revtime", "new_revtime")
+    )
+
+
 def compact_edits(spark: SparkSession, tables: HistoryTables) -> int | None:
     """Fold pending deltas into the base, rewriting only the buckets they touch.
 
@@ -370,7 +378,7 @@ def apply_history_updates(update_lines: DataFrame, root: str, buckets: int = DEF
 
 
 def run_history_batch(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> HistoryTables:
-    """The history batch job: edit table, quarantine, daily and monthly article counts.
+    """The history batch job: edit table, quarantine, daily and monthly article counts, daily user counts.
 
     The dump is parsed once; counts are per line (repeats count) and replace
     stored counts with the same key, so a rerun does not add up.
@@ -387,6 +395,8 @@ def run_history_batch(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKET
         upsert(daily, tables.article_daily_counts, keys=["arttitle", "day"], partition_by=["month"])
         monthly = history.article_monthly_counts(valid).withColumn("part_month", F.col("month"))
         upsert(monthly, tables.article_monthly_counts, keys=["arttitle", "month"], partition_by=["part_month"])
+        by_user = history.user_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))
+        upsert(by_user, tables.user_daily_counts, keys=["username", "day"], partition_by=["month"])
     finally:
         remove_own_folder(spark, run)
     return tables

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators import monitor
-from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS
-from editpulse.plans import batch
+from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS, parse_edit_lines
+from editpulse.plans import batch, history_jobs
 from editpulse.plans.history_jobs import (
     REJECT_SCHEMA,
     VALID,
@@ -29,25 +29,13 @@ from editpulse.plans.history_jobs import (
     write_user_baseline,
 )
 from editpulse.session import new_run_folder
+from editpulse.sinks.catalog import create_tables
 from editpulse.sinks.messages import publish_messages
 from editpulse.sinks.tables import read_table, table_exists, upsert
 from editpulse.sources.keyed_counts import parse_keyed_counts, read_keyed_count_lines
 from editpulse.sources.messages import read_message_stream
 from editpulse.streaming import live, replay
 
-CHANGE_COLUMNS = [
-    "revid",
-    "old_arttitle",
-    "new_arttitle",
-    "old_username",
-    "new_username",
-    "old_revtime",
-    "new_revtime",
-    "load_id",
-]
-CHANGE_SCHEMA = ", ".join(f"{c} {'int' if c == 'load_id' else 'string'}" for c in CHANGE_COLUMNS)
-
-
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root or new_run_folder(spark, name)
 
@@ -70,8 +58,8 @@ def validate_edits(spark: SparkSession, data_dir: str, root: str | None = None)
 def edit_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the quarantine table of history lines that cannot be typed; return it."""
     tables = HistoryTables(_root(spark, root, "history"))
-    staged = stage_parsed_lines(batch.edit_log_lines(spark, data_dir), f"{tables.run_folder()}/parsed_lines")
-    quarantine_rejects(staged, tables.edit_rejects)
+    parsed = parse_edit_lines(batch.edit_log_lines(spark, data_dir))
+    quarantine_rejects(parsed.withColumn("status", F.coalesce("reason", F.lit(VALID))), tables.edit_rejects)
     return read_table(spark, tables.edit_rejects, ["src_file", "byte_offset", "value", "reason"], REJECT_SCHEMA)
 
 
@@ -118,12 +106,22 @@ def upsert_edit_history_updates(spark: SparkSession, data_dir: str, root: str |
     return edit_table(spark, tables)
 
 
+def current_edits_by_sql(
+    spark: SparkSession, data_dir: str, root: str | None = None, database: str = "edit_history"
+) -> DataFrame:
+    """Load the dump and the later loads, declare the tables, and read the current edits through SQL.
+
+    An earlier declaration of ``database`` is replaced; its data stays.
+    """
+    tables = _history_with_updates(spark, data_dir, root)
+    create_tables(spark, database, tables.root, reset=True)
+    return spark.table(f"`{database}`.current_edits")
+
+
 def changed_revisions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Revisions whose title, user or time the later loads changed, old and new values."""
     tables = _history_with_updates(spark, data_dir, root)
-    if not table_exists(spark, tables.revision_changes):
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    return read_table(spark, tables.revision_changes, CHANGE_COLUMNS)
+    return history_jobs.changed_revisions(spark, tables)
 
 
 def article_monthly_counts_after_updates(
@@ -147,7 +145,9 @@ def build_user_baseline(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def preview_edits(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
-    """The first ``n`` rows of the loaded edit table by numeric revision id."""
+    """The first ``n`` rows of the edit table by numeric revision id; loads the history where ``root`` has no table."""
+    if root and table_exists(spark, HistoryTables(root).edits):
+        return monitor.preview_edits(edit_table(spark, HistoryTables(root)), n)
     return monitor.preview_edits(load_edit_history(spark, data_dir, root), n)
 
 

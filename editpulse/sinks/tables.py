@@ -89,18 +89,21 @@ def upsert(
         incoming = latest_per_key(df, keys, version) if version else df
         _writer(incoming, partition_by).parquet(path)
         return
-    stored = read_table(spark, path, schema=df.schema).select(df.columns)
-    if partition_by:
-        touched = df.select(*partition_by).distinct()
-        stored = stored.join(touched, list(partition_by), "left_semi")
-    if version:
-        merged = latest_per_key(stored.unionByName(df), keys, version)
-    else:
-        merged = stored.join(df.select(*keys), list(keys), "left_anti").unionByName(df)
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
     try:
-        _writer(read_table(spark, staging, schema=merged.schema), partition_by).parquet(path)
+        # The merge reads the new rows up to three times; they are computed once.
+        df.write.parquet(f"{staging}/incoming")
+        incoming = read_table(spark, f"{staging}/incoming", schema=df.schema)
+        stored = read_table(spark, path, schema=df.schema).select(df.columns)
+        if partition_by:
+            touched = incoming.select(*partition_by).distinct()
+            stored = stored.join(touched, list(partition_by), "left_semi")
+        if version:
+            merged = latest_per_key(stored.unionByName(incoming), keys, version)
+        else:
+            merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+        merged.write.parquet(f"{staging}/merged")
+        _writer(read_table(spark, f"{staging}/merged", schema=merged.schema), partition_by).parquet(path)
     finally:
         remove_own_folder(spark, staging)
 

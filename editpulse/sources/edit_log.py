@@ -39,36 +39,39 @@ def read_edit_log_text(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are split on ``\\n`` only, so carriage returns and trailing spaces stay
     in ``value``. ``src_file`` is the file name; ``byte_offset`` is the position
-    of the first byte of the line in its file.
+    of the first byte of the line in its file; files of one name in several folders
+    are counted apart.
     """
     lines = spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("src_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_seq"),
         F.col("value"),
         (F.octet_length("value") + F.lit(1)).alias("line_bytes"),
     )
-    split_sizes = lines.groupBy("src_file", "split_start").agg(
+    split_sizes = lines.groupBy("path", "split_start").agg(
         F.sum("line_bytes").alias("split_bytes")
     )
-    earlier_splits = Window.partitionBy("src_file").orderBy("split_start").rowsBetween(
+    earlier_splits = Window.partitionBy("path").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
     split_base = split_sizes.select(
-        "src_file",
+        "path",
         "split_start",
         F.coalesce(F.sum("split_bytes").over(earlier_splits), F.lit(0)).alias("split_base"),
     )
-    earlier_lines = Window.partitionBy("src_file", "split_start").orderBy("read_seq").rowsBetween(
+    earlier_lines = Window.partitionBy("path", "split_start").orderBy("read_seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
     within_split = lines.select(
+        "path",
         "src_file",
         "split_start",
         "value",
         F.coalesce(F.sum("line_bytes").over(earlier_lines), F.lit(0)).alias("in_split"),
     )
-    return within_split.join(split_base, ["src_file", "split_start"]).select(
+    return within_split.join(split_base, ["path", "split_start"]).select(
         "src_file",
         (F.col("split_base") + F.col("in_split")).alias("byte_offset"),
         "value",

@@ -40,7 +40,7 @@ def test_count_quantiles(spark, data_root):
     for q, v in result.items():
         assert v in values
         at_or_below = sum(1 for x in values if x <= v)
-        assert math.floor((q - 0.001) * n) <= at_or_below <= math.ceil((q + 0.001) * n) or (
-            # A tie run straddles the band: the value is still the right quantile.
-            sum(1 for x in values if x < v) <= math.ceil((q + 0.001) * n)
-        )
+        below = sum(1 for x in values if x < v)
+        # Rows with equal counts may reach over the band, but must meet it.
+        assert at_or_below >= math.floor((q - 0.001) * n)
+        assert below <= math.ceil((q + 0.001) * n)

@@ -9,13 +9,13 @@ import pytest
 from editpulse.operators import history, parse, words
 from editpulse.sources.keyed_counts import keyed_count_rejects, read_keyed_counts
 
-# A made-up history log (one real-looking sample line plus invented ones).
+# A made-up history log (all names are invented).
 F1 = [
-    "REVISION 4781981 72390319 Steven_Strogatz 2006-08-28T14:11:16Z SmackBot 433328",
-    "REVISION 10 101 Alpha 2006-08-28T14:11:16Z SmackBot 433328",
+    "REVISION 5120007 72000031 Oruna_Velt 2006-08-28T14:11:16Z TidyBot 433328",
+    "REVISION 10 101 Alpha 2006-08-28T14:11:16Z TidyBot 433328",
     "REVISION 10 102 Alpha 2006-08-28T23:59:59Z Editor1 7",
     "REVISION 10 103 Alpha 2006-08-31T23:59:59Z Editor1 7",
-    "REVISION 10 104 Alpha 2006-09-01T00:00:00Z SmackBot 433328",
+    "REVISION 10 104 Alpha 2006-09-01T00:00:00Z TidyBot 433328",
     "REVISION 20 105 Café_(film) 2006-09-01T08:00:00Z ip:192.0.2.1 ip:192.0.2.1",
 ]
 
@@ -35,37 +35,37 @@ def rows(df, *cols):
 def test_normalized_columns(spark):
     first = parse.normalize_edits(lines_df(spark, F1[:1])).first()
     assert (first["revtime"], first["date"], first["time"]) == ("2006-08-28 14:11:16", "2006-08-28", "14:11:16")
-    assert first["username"] == "SmackBot" and first["userid"] == "433328"
+    assert first["username"] == "TidyBot" and first["userid"] == "433328"
 
 
 def test_rollups(spark):
     edits = parse.validate_edits(lines_df(spark, F1))
     assert rows(history.article_monthly_counts(edits), "arttitle", "month", "count") == [
         ("Alpha", "2006-08", 3), ("Alpha", "2006-09", 1), ("Café_(film)", "2006-09", 1),
-        ("Steven_Strogatz", "2006-08", 1)]
+        ("Oruna_Velt", "2006-08", 1)]
     assert rows(history.user_daily_counts(edits), "username", "day", "count") == [
-        ("Editor1", "2006-08-28", 1), ("Editor1", "2006-08-31", 1), ("SmackBot", "2006-08-28", 2),
-        ("SmackBot", "2006-09-01", 1), ("ip:192.0.2.1", "2006-09-01", 1)]
+        ("Editor1", "2006-08-28", 1), ("Editor1", "2006-08-31", 1), ("TidyBot", "2006-08-28", 2),
+        ("TidyBot", "2006-09-01", 1), ("ip:192.0.2.1", "2006-09-01", 1)]
     assert rows(history.article_daily_counts(edits), "arttitle", "day", "count") == [
         ("Alpha", "2006-08-28", 2), ("Alpha", "2006-08-31", 1), ("Alpha", "2006-09-01", 1),
-        ("Café_(film)", "2006-09-01", 1), ("Steven_Strogatz", "2006-08-28", 1)]
+        ("Café_(film)", "2006-09-01", 1), ("Oruna_Velt", "2006-08-28", 1)]
     assert rows(history.user_baseline(edits, "1 day"), "username", "count", "total_edits", "active_buckets") == [
-        ("Editor1", 1, 2, 2), ("SmackBot", 1, 3, 2), ("ip:192.0.2.1", 1, 1, 1)]
+        ("Editor1", 1, 2, 2), ("TidyBot", 1, 3, 2), ("ip:192.0.2.1", 1, 1, 1)]
 
 
 @pytest.mark.parametrize(
     "line, reason",
     [
-        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z SmackBot 433328 ", None),
-        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z SmackBot 433328\r", None),
+        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z TidyBot 433328 ", None),
+        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z TidyBot 433328\r", None),
         ("", "field_count"),
-        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z SmackBot", "field_count"),
-        ("REVISION 10 101  Alpha 2006-08-28T14:11:16Z SmackBot 433328", "field_count"),
-        ("REVISION 10 101 Al pha 2006-08-28T14:11:16Z SmackBot 433328", "field_count"),
-        ("REVISION 10 101 Alpha 2006-02-30T00:00:00Z SmackBot 433328", "bad_timestamp"),
-        ("REVISION 10 101 Alpha 2006-13-01T00:00:00Z SmackBot 433328", "bad_timestamp"),
-        ("REVISION 10 101 Alpha 2006-08-28T14:11:16+05:30 SmackBot 433328", "bad_timestamp"),
-        ("revision 10 101 Alpha 2006-08-28T14:11:16Z SmackBot 433328", None),
+        ("REVISION 10 101 Alpha 2006-08-28T14:11:16Z TidyBot", "field_count"),
+        ("REVISION 10 101  Alpha 2006-08-28T14:11:16Z TidyBot 433328", "field_count"),
+        ("REVISION 10 101 Al pha 2006-08-28T14:11:16Z TidyBot 433328", "field_count"),
+        ("REVISION 10 101 Alpha 2006-02-30T00:00:00Z TidyBot 433328", "bad_timestamp"),
+        ("REVISION 10 101 Alpha 2006-13-01T00:00:00Z TidyBot 433328", "bad_timestamp"),
+        ("REVISION 10 101 Alpha 2006-08-28T14:11:16+05:30 TidyBot 433328", "bad_timestamp"),
+        ("revision 10 101 Alpha 2006-08-28T14:11:16Z TidyBot 433328", None),
     ],
 )
 def test_irregular_lines(spark, line, reason):
@@ -76,7 +76,7 @@ def test_irregular_lines(spark, line, reason):
 
 
 def test_offset_time_keeps_written_clock_and_true_instant(spark):
-    edit = parse.validate_edits(lines_df(spark, ["REVISION 10 101 Alpha 2006-08-28T14:11:16-0730 SmackBot 433328"])).first()
+    edit = parse.validate_edits(lines_df(spark, ["REVISION 10 101 Alpha 2006-08-28T14:11:16-0730 TidyBot 433328"])).first()
     assert edit["time"] == "14:11:16"
     instant = edit["rev_ts"].replace(tzinfo=None) if edit["rev_ts"].tzinfo else edit["rev_ts"]
     assert instant == dt.datetime(2006, 8, 28, 21, 41, 16)
@@ -89,9 +89,9 @@ def test_repeated_line_counts_twice(spark):
 
 def test_live_line_with_newline_before_stamp(spark):
     # Made-up live messages whose ingest stamp follows a newline.
-    values = ["REVISION 10 101 Alpha 2006-08-28T14:11:16Z SmackBot 433328\n 2018-06-01 00:00:01",
-              "REVISION 10 102 Alpha 2006-08-28T14:11:16Z SmackBot 433328 \n2018-06-01 00:00:01",
-              None, "PING", "REVISION 10 103 Alpha 2006-08-28T14:11:16Z SmackBot 433328 2018-02-30 00:00:01"]
+    values = ["REVISION 10 101 Alpha 2006-08-28T14:11:16Z TidyBot 433328\n 2018-06-01 00:00:01",
+              "REVISION 10 102 Alpha 2006-08-28T14:11:16Z TidyBot 433328 \n2018-06-01 00:00:01",
+              None, "PING", "REVISION 10 103 Alpha 2006-08-28T14:11:16Z TidyBot 433328 2018-02-30 00:00:01"]
     arrival = dt.datetime(2018, 6, 1)
     msgs = spark.createDataFrame(
         [("edit-events", 0, i, None, v, arrival) for i, v in enumerate(values)],

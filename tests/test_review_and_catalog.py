@@ -6,8 +6,14 @@ from collections import Counter, defaultdict
 
 from editpulse.operators.review import peer_review_candidates
 from editpulse.plans import batch, jobs
-from editpulse.sinks.catalog import create_tables
+from editpulse.plans.history_jobs import HistoryTables, compact_edits, edit_table
+from editpulse.sinks.catalog import LIVE_TABLES, create_tables
 from editpulse.sinks.tables import read_table
+from editpulse.streaming import live
+
+
+def same_rows(one, other) -> bool:
+    return Counter(map(tuple, one.collect())) == Counter(map(tuple, other.collect()))
 
 
 def test_reviewers_match_brute_force(spark, data_root):
@@ -39,6 +45,33 @@ def test_catalog_tables_read_job_output(spark, data_root, scratch):
     monthly = spark.table("history_test.article_monthly_counts")
     assert monthly.count() == read_table(spark, f"{scratch}/article_monthly_counts").count()
     assert "history_test.edits" in names
-    assert spark.sql("SELECT count(*) FROM history_test.edits").first()[0] > 0
+    stored = edit_table(spark, HistoryTables(scratch))
+    assert same_rows(spark.table("history_test.current_edits"), stored)
     create_tables(spark, "history_test", scratch, reset=True)
+    assert same_rows(spark.table("history_test.current_edits"), stored)
+    by_user = spark.table("history_test.user_daily_counts").drop("month")
+    assert same_rows(by_user, batch.user_daily_counts(spark, str(data_root / "sf0.001")))
     spark.sql("DROP DATABASE history_test CASCADE")
+
+
+def test_views_show_current_rows_after_updates_and_compaction(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    seen = jobs.current_edits_by_sql(spark, data_dir, scratch, "edits_test")
+    tables = HistoryTables(scratch)
+    assert seen.where("load_id > 0").count() > 0
+    assert same_rows(seen, edit_table(spark, tables))
+    compact_edits(spark, tables)
+    create_tables(spark, "edits_test", scratch, reset=True)
+    assert same_rows(spark.table("edits_test.current_edits"), edit_table(spark, tables))
+    spark.sql("DROP DATABASE edits_test CASCADE")
+
+
+def test_views_show_current_live_rows(spark, data_root, scratch):
+    tables = jobs.run_live_monitor(spark, str(data_root / "sf0.001"), scratch, slices=3)
+    create_tables(spark, "live_test", scratch, LIVE_TABLES)
+    for name, stored in (
+        ("totals", live.stored_totals), ("user_counts", live.stored_user_counts), ("flags", live.stored_flags)
+    ):
+        view = spark.table(f"live_test.current_{name}")
+        assert same_rows(view, stored(spark, tables).select(view.columns))
+    spark.sql("DROP DATABASE live_test CASCADE")

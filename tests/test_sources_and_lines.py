@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from pathlib import Path
 
 from editpulse.operators.lines import number_log_lines
 from editpulse.plans import batch
@@ -57,3 +58,11 @@ def test_replayed_messages_parse_back(spark, data_root, scratch):
     valid_history = batch.valid_edits(spark, data_dir).count()
     assert live.count() >= valid_history
     assert {r[0] for r in live.select("proc_time").distinct().collect()} == {"2026-11-02 14:00:00"}
+
+
+def test_text_files_of_one_name_in_two_folders_keep_their_own_offsets(spark, scratch):
+    for folder, text in (("a", "one\nthree\n"), ("b", "seven\nten\n")):
+        Path(scratch, folder).mkdir()
+        Path(scratch, folder, "log.txt").write_text(text)
+    found = read_edit_log_text(spark, f"{scratch}/*").select("value", "byte_offset").collect()
+    assert {tuple(row) for row in found} == {("one", 0), ("three", 4), ("seven", 0), ("ten", 6)}
