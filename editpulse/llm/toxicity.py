@@ -33,6 +33,8 @@ PAIR_CODES = 16_384
 WORST = 3
 EXAMPLES = 200
 REMEMBERED = 300_000
+#: Texts whose words a task holds at once; as sets they take ten times the memory of the texts.
+TEXTS_AT_ONCE = 512
 EDGES = ".,;:!?\"'()[]{}#*_-|"
 SENTENCE = re.compile(r"[.!?\n]+")
 SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
@@ -271,7 +273,7 @@ def trained(texts: list[str], toxic: list[int]) -> Model | None:
         model = Model(landmarks, root @ weights[:-1], float(weights[-1]))
         if not rest:
             break
-        margins = features(rest) @ weights[:-1]
+        margins = np.concatenate([features(rest[i : i + 1024]) @ weights[:-1] for i in range(0, len(rest), 1024)])
         negative, rest = negative + [rest[i] for i in np.argsort(-margins)[:10_000]], []
 
     everything = sorted(set().union(*words))
@@ -312,14 +314,17 @@ def scored_documents(docs: DataFrame, model: Model | None) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         margins: dict[str, float] = {}
         for texts in batches:
-            words = [words_of(text) if text else set() for text in texts]
-            fresh = list(set().union(*words) - margins.keys())
-            if len(margins) + len(fresh) > REMEMBERED:
-                margins.clear()
-                fresh = list(set().union(*words))
-            margins.update(zip(fresh, model.margins(fresh).tolist(), strict=True))
-            worst = np.array([model.worst(some, margins) for some in words]).reshape(-1, WORST)
-            yield pd.Series(model.probability(worst))
+            found = [np.empty(0)]
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                words = [words_of(text) if text else set() for text in texts[i : i + TEXTS_AT_ONCE]]
+                fresh = list(set().union(*words) - margins.keys())
+                if len(margins) + len(fresh) > REMEMBERED:
+                    margins.clear()
+                    fresh = list(set().union(*words))
+                margins.update(zip(fresh, model.margins(fresh).tolist(), strict=True))
+                worst = np.array([model.worst(some, margins) for some in words])
+                found.append(model.probability(worst))
+            yield pd.Series(np.concatenate(found))
 
     return docs.withColumn("toxic_score", score("text"))
 
