@@ -104,9 +104,9 @@ def test_live_line_with_newline_before_stamp(spark):
 
 def test_title_words(spark):
     edits = parse.validate_edits(lines_df(spark, F1[:1] + ["REVISION 1 2 Ninefold_Lake_(Café) 2006-08-28T14:11:16Z A 1"]))
-    assert rows(words.title_words(edits), "word") == [("caf",), ("ninefold_lake_",), ("steven_strogatz",)]
+    assert rows(words.title_words(edits), "word") == [("caf",), ("ninefold_lake_",), ("oruna_velt",)]
     assert rows(words.title_word_counts(edits), "word", "count") == [
-        ("caf", 1), ("ninefold_lake_", 1), ("steven_strogatz", 1)]
+        ("caf", 1), ("ninefold_lake_", 1), ("oruna_velt", 1)]
 
 
 def test_keyed_counts(spark):
