@@ -34,7 +34,7 @@ WORST = 3
 EXAMPLES = 200
 REMEMBERED = 300_000
 #: Texts whose words a task holds at once; as sets they take ten times the memory of the texts.
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 128
 EDGES = ".,;:!?\"'()[]{}#*_-|"
 SENTENCE = re.compile(r"[.!?\n]+")
 SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
