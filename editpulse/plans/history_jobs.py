@@ -14,7 +14,8 @@ Tables, all under one ``root`` folder:
   again, with its values in the dump and now; ``changed_revisions`` reads those
   that differ.
 * ``article_monthly_revisions``: revisions per title and month over the edit
-  table; a load recomputes only the months it touched.
+  table; a load adds and subtracts its own revisions and rewrites only the
+  months it touched. ``monthly_revisions`` reads it.
 * ``article_daily_counts`` / ``article_monthly_counts`` / ``user_daily_counts``:
   line counts per title or user and day or month, partitioned by month and
   replaced by key on rerun.
@@ -48,6 +49,8 @@ EDIT_VERSION = ["load_id", "src_file", "byte_offset"]
 AUDITED = ["arttitle", "username", "revtime"]
 CHANGE_COLUMNS = ["revid", *[f"{age}_{c}" for c in AUDITED for age in ("old", "new")], "load_id"]
 CHANGE_SCHEMA = ", ".join(f"{c} {'int' if c == 'load_id' else 'string'}" for c in CHANGE_COLUMNS)
+MONTHLY_KEYS = ["arttitle", "month", "part_month"]
+MONTHLY_SCHEMA = "arttitle string, month string, count bigint, change bigint, run_seq bigint, part_month string"
 DEFAULT_BUCKETS = 64
 VALID = "valid"
 
@@ -113,10 +116,6 @@ class HistoryTables:
         return self._at(f"_runs/{uuid.uuid4().hex}")
 
 
-def _month(col: str = "date"):
-    return F.substring(F.col(col), 1, 7)
-
-
 def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Parse raw lines once and write them to ``folder``, partitioned by ``status``.
 
@@ -233,8 +232,9 @@ def merge_edit_versions(
     follows its own size, not the size of the table, and re-applying a load
     writes nothing. ``compact_edits`` folds deltas into the base.
 
-    Also records which revisions changed title, user or time, and recomputes
-    the monthly revision counts of every month that gained or lost a revision.
+    Also records which revisions changed title, user or time, and updates the
+    monthly revision counts of every month that gained or lost a revision. The
+    edit table is read once, for the stored versions of the load's revisions.
     """
     spark = valid_rows.sparkSession
     run_seq = _next_run(spark, tables)
@@ -244,13 +244,14 @@ def merge_edit_versions(
     )
     current = current_edits(spark, tables)
     if current is None:
+        # Run 0 counts first: a load that stops before the edit table is written is redone in full.
+        _change_monthly_revisions(spark, tables, _monthly_changes(incoming), 0, run_folder)
         rebalanced(incoming, ["bucket"]).write.partitionBy("bucket").parquet(tables.edits)
-        _refresh_monthly_revisions(
-            spark, tables, incoming.select(_month().alias("month")).distinct(), run_folder,
-            read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA),
-        )
         return
-    stored = current.join(incoming.select("revid"), "revid", "left_semi")
+    stored_path = f"{run_folder}/stored_edits"
+    stored = current.select("revid", "date", *EDIT_VERSION, *AUDITED)
+    stored.join(incoming.select("revid"), "revid", "left_semi").write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
     stored_version = stored.select("revid", F.struct(*EDIT_VERSION).alias("stored_version"))
     newer_path = f"{run_folder}/newer_edits"
     incoming.join(stored_version, "revid", "left").filter(
@@ -258,7 +259,7 @@ def merge_edit_versions(
     ).drop("stored_version").write.parquet(newer_path)
     newer = spark.read.parquet(newer_path)
 
-    # Audit and touched months are computed before the new versions are added.
+    # The audit and the monthly counts are written before the new versions are added.
     replaced = stored.join(newer.select("revid"), "revid", "left_semi")
     old = replaced.filter("load_id = 0").select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
     if table_exists(spark, tables.revision_changes):
@@ -266,12 +267,8 @@ def merge_edit_versions(
         old = old.unionByName(read_table(spark, tables.revision_changes, old.columns, CHANGE_SCHEMA)).distinct()
     new = newer.filter("load_id > 0").select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
     upsert(old.join(new, "revid").select(CHANGE_COLUMNS), tables.revision_changes, keys=["revid"])
-    months_path = f"{run_folder}/touched_months"
-    replaced.select(_month().alias("month")).unionByName(
-        newer.select(_month().alias("month"))
-    ).distinct().write.parquet(months_path)
-    after = current.join(newer.select("revid"), "revid", "left_anti").unionByName(newer)
-    _refresh_monthly_revisions(spark, tables, spark.read.parquet(months_path), run_folder, after)
+    changes = _monthly_changes(newer).unionByName(_monthly_changes(replaced, -1))
+    _change_monthly_revisions(spark, tables, changes, run_seq, run_folder)
     # Appended last: a run that stops earlier is redone in full by the next run.
     rebalanced(newer.withColumn("run_seq", F.lit(run_seq)), ["run_seq"]).write.mode("append").partitionBy(
         "run_seq"
@@ -319,24 +316,45 @@ def compact_edits(spark: SparkSession, tables: HistoryTables) -> int | None:
     return upto
 
 
-def _refresh_monthly_revisions(
-    spark: SparkSession, tables: HistoryTables, months: DataFrame, run_folder: str, edits: DataFrame
+def _monthly_changes(edits: DataFrame, sign: int = 1) -> DataFrame:
+    """How many revisions ``edits`` adds to each title and month (or takes away, with ``sign`` -1)."""
+    counts = history.article_monthly_counts(edits)
+    return counts.select("arttitle", "month", (F.col("count") * sign).alias("change"))
+
+
+def _change_monthly_revisions(
+    spark: SparkSession, tables: HistoryTables, changes: DataFrame, run_seq: int, run_folder: str
 ) -> None:
-    """Recompute revisions per (title, month) of ``edits`` for ``months``; other months are kept.
+    """Add ``changes`` to the stored revisions per title and month; other months are not rewritten.
 
-    Months are small, so the stored rows of untouched months plus the
-    recomputed months are staged and written back as a whole.
+    Each row keeps the last run that changed it and by how much. If a run
+    stopped before its edits were stored, the next one has the same number and
+    first takes the earlier changes back. Titles without revisions stay as 0.
     """
-    fresh = history.article_monthly_counts(edits.join(months, _month() == F.col("month"), "left_semi"))
-    path = tables.article_monthly_revisions
+    path, changes_path = tables.article_monthly_revisions, f"{run_folder}/monthly_changes"
+    changes.groupBy("arttitle", "month").agg(F.sum("change").alias("change")).withColumn(
+        "part_month", F.col("month")
+    ).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    rows = changes.withColumn("count", F.lit(0).cast("long"))
     if table_exists(spark, path):
-        kept = spark.read.parquet(path).join(months, "month", "left_anti")
-        combined = kept.unionByName(fresh)
-    else:
-        combined = fresh
-    staging = f"{run_folder}/monthly_revisions"
-    combined.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        stored = read_table(spark, path, schema=MONTHLY_SCHEMA)
+        kept = stored.filter(F.col("run_seq") != run_seq).join(changes, MONTHLY_KEYS, "left_semi")
+        undone = stored.filter(F.col("run_seq") == run_seq).withColumn("count", F.col("count") - F.col("change"))
+        before = kept.unionByName(undone).withColumn("change", F.lit(0).cast("long")).drop("run_seq")
+        rows = rows.unionByName(before)
+    fresh = rows.groupBy(MONTHLY_KEYS).agg(F.sum("count").alias("before"), F.sum("change").alias("change"))
+    fresh = fresh.select(
+        "arttitle", "month", (F.col("before") + F.col("change")).alias("count"), "change",
+        F.lit(run_seq).cast("long").alias("run_seq"), "part_month",
+    )
+    upsert(fresh, path, keys=MONTHLY_KEYS, partition_by=["part_month"])
+
+
+def monthly_revisions(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """``arttitle, month, count``: current revisions of each title and month that has any."""
+    stored = read_table(spark, tables.article_monthly_revisions, schema=MONTHLY_SCHEMA)
+    return stored.filter("count > 0").select("arttitle", "month", "count")
 
 
 def load_history(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> HistoryTables:

@@ -129,7 +129,7 @@ def article_monthly_counts_after_updates(
 ) -> DataFrame:
     """Revisions per title and month over the merged edit table."""
     tables = _history_with_updates(spark, data_dir, root)
-    return read_table(spark, tables.article_monthly_revisions, ["arttitle", "month", "count"])
+    return history_jobs.monthly_revisions(spark, tables)
 
 
 def history_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

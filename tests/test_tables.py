@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from editpulse.plans import batch, history_jobs
@@ -16,6 +17,15 @@ def _edits(spark, root):
     return _rows(history_jobs.edit_table(spark, history_jobs.HistoryTables(root)))
 
 
+def _monthly(spark, root):
+    return _rows(history_jobs.monthly_revisions(spark, history_jobs.HistoryTables(root)))
+
+
+def _recounted(spark, root):
+    edits = history_jobs.edit_table(spark, history_jobs.HistoryTables(root))
+    return _rows(edits.groupBy("arttitle", F.substring("date", 1, 7).alias("month")).count())
+
+
 def test_loads_in_one_or_several_runs_give_the_same_table(spark, data_root, scratch):
     data_dir = str(data_root / "sf0.01")
     lines = batch.edit_log_lines(spark, data_dir)
@@ -27,15 +37,38 @@ def test_loads_in_one_or_several_runs_give_the_same_table(spark, data_root, scra
     history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 6), several)
     history_jobs.apply_history_updates(updates.filter(F.col("load_id") > 6), several)
     assert _edits(spark, one) == _edits(spark, several)
-    def monthly(root):
-        return _rows(read_table(spark, f"{root}/article_monthly_revisions"))
-
-    assert monthly(one) == monthly(several)
+    assert _monthly(spark, one) == _monthly(spark, several) == _recounted(spark, one)
     # Applying the same loads again changes nothing.
     before = _edits(spark, one)
     history_jobs.apply_history_updates(updates, one)
     history_jobs.load_history(lines, one)
     assert _edits(spark, one) == before
+    assert _monthly(spark, one) == _recounted(spark, one)
+
+
+def test_monthly_revisions_survive_a_load_that_stops_before_its_edits_are_stored(
+    spark, data_root, scratch, monkeypatch
+):
+    data_dir, root = str(data_root / "sf0.001"), f"{scratch}/stopped"
+    lines = batch.edit_log_lines(spark, data_dir)
+    updates = batch.edit_log_update_lines(spark, data_dir)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def stopped(load, rows):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(history_jobs, "rebalanced", stop)
+            load(rows, root)
+
+    stopped(history_jobs.load_history, lines)
+    history_jobs.load_history(lines, root)
+    assert _monthly(spark, root) == _recounted(spark, root)
+    loaded = _monthly(spark, root)
+    stopped(history_jobs.apply_history_updates, updates)
+    # The next run holds fewer loads, so it must also take back what it doesn't repeat.
+    history_jobs.apply_history_updates(updates.filter("load_id <= 3"), root)
+    assert _monthly(spark, root) == _recounted(spark, root) != loaded
 
 
 def test_history_batch_rerun_replaces_counts(spark, data_root, scratch):
