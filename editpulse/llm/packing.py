@@ -24,6 +24,8 @@ from editpulse.llm.storage import read_table
 GROUP_DOCUMENTS = 2048
 #: How the vocabulary's texts are split before merging (published with the vocabulary).
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's mark between texts, one id wherever a text holds it (it isn't among the ranks).
+SPECIAL = {"<|endoftext|>": 50256}
 
 PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
@@ -33,7 +35,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE whose ranks lie at ``path``, loaded once in each worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +69,7 @@ def packed_documents(docs: DataFrame, ranks_path: str, room: int = 2048, end: in
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         encoding, wholes = tokenizer(ranks_path), []
         for text in group.column("text"):
-            ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+            ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
             wholes.append(np.append(ids, end).astype(np.int32))
         sizes = np.array([len(ids) for ids in wholes], np.int64)
         cuts = -(-sizes // room)

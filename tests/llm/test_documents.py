@@ -80,6 +80,16 @@ def test_packing_keeps_every_token(odd_docs):
     assert max(filled.values()) <= 2048
 
 
+def test_packing_reads_the_end_mark_as_one_id(spark):
+    # Texts made up for the test, some with only a part of the mark.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n\n y", "  <|endoftext|>", "<|endoftext |> <|endoftext", "<|ENDOFTEXT|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {piece["doc_id"]: piece["ids"] for piece in packing.packed_documents(docs, RANKS).collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert got == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+    assert got[0] == [64, 220, 50256, 275, 1]
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     lengths = np.random.default_rng(1).integers(1, 100, 300)
     bins, _ = packing.first_fit_decreasing(lengths, 100)
