@@ -1,10 +1,12 @@
 """Text scores from a log-bilinear language model over corpus-wide word counts.
 
-Word counts cover all training texts. The most frequent words and the text's end
-are outputs of their own; all others share one output, and their counts divide
-its probability. The model predicts a word from the weighted vectors of the words
-before it. It is trained with noise-contrastive estimation on a bounded sample and
-normalised exactly when it scores, so every context's probabilities add up to 1.
+The most frequent words and the text's end are outputs of their own, and their
+number grows with the vocabulary; all rarer words share one output, and their
+counts divide its probability. The model predicts a word from the weighted
+vectors of the words before it, first the word's group and then the word in it.
+Noise-contrastive training runs over all training texts in tasks whose models
+are averaged after each round. Scores are normalised exactly, so every context's
+probabilities add up to 1.
 """
 
 from __future__ import annotations
@@ -14,16 +16,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from editpulse.llm.storage import bounded_sample, read_table, stored
+from editpulse.llm.storage import read_table, stored
 
-OUTPUTS, CONTEXT, WIDTH = 256, 5, 24
+LEAST_OUTPUTS, CONTEXT, WIDTH = 4096, 5, 24
 KNOWN_WORDS = 65_536
-SAMPLE_DOCUMENTS = 3000
-NOISE, BATCH, PASSES = 128, 1024, 3
+NOISE, BATCH, PASSES, RATE = 128, 4096, 3, 0.1
+ROUNDS = 4
+#: Tokens that a task learns from at least, also for each output, so that the models sent stay smaller than the texts.
+TASK_TOKENS, OUTPUT_TOKENS = 2_000_000, 800
+#: Texts are shuffled and learned in parts of so many tokens; smaller corpora are read several times.
+PART_TOKENS, ENOUGH_TOKENS = 262_144, 4_000_000
+CHUNK = 65_536
 END = np.int64(xxh3_64_intdigest(b"\n") >> 1)
 
 
@@ -62,12 +71,22 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return at, self.words[at] == words
 
+    def outputs_of(self, words: np.ndarray) -> np.ndarray:
+        """The output of each word."""
+        at, there = self.places(words)
+        return np.where(there, self.outputs[at], 0)
+
+    def output_of(self, word: np.int64) -> int:
+        """The output of one word."""
+        return int(self.outputs_of(np.array([word]))[0])
+
 
 def vocabulary(counts: DataFrame, total: int, distinct: int) -> Vocabulary:
-    """The table for the workers: at most ``KNOWN_WORDS`` rows whatever the corpus."""
+    """The table for the workers; outputs grow with the square root of the number of distinct words."""
+    most = max(LEAST_OUTPUTS, int(8 * distinct**0.5))
     # The frequency from which on the words fit, by a histogram of at most a few hundred steps.
     step = F.floor(8 * F.log2("n")).alias("step")
-    least, room = None, KNOWN_WORDS - 1
+    least, room = None, max(KNOWN_WORDS, 2 * most) - 1
     for row in sorted(counts.groupBy(step).count().collect(), reverse=True):
         room -= row["count"]
         least = row["step"] if room >= 0 else least
@@ -77,7 +96,7 @@ def vocabulary(counts: DataFrame, total: int, distinct: int) -> Vocabulary:
     words, n = first["word"].to_numpy(np.int64), first["n"].to_numpy(np.int64)
     if not len(words):
         words, n = np.array([END]), np.zeros(1, np.int64)
-    outputs = np.where(np.arange(len(words)) < OUTPUTS - 1, np.arange(len(words)) + 1, 0)
+    outputs = np.where(np.arange(len(words)) < most - 1, np.arange(len(words)) + 1, 0)
     own = outputs > 0
     shared = total - n[own].sum() + distinct - own.sum() + 1  # one more for every unseen word
     order = np.argsort(words)
@@ -86,27 +105,89 @@ def vocabulary(counts: DataFrame, total: int, distinct: int) -> Vocabulary:
 
 @dataclass
 class Model:
-    """Vectors of the words at each distance before the predicted one, and the outputs' vectors and offsets."""
+    """Word vectors, their weights by distance, and the outputs' vectors and offsets in tables of equal size.
 
-    contexts: np.ndarray
-    outputs: np.ndarray
-    offsets: np.ndarray
+    The first table's rows stand for the other tables, which hold the outputs in
+    order. ``noise`` is the expected number of noise words for each row, and
+    ``squares`` are the summed squares of all steps so far.
+    """
+
+    values: list[np.ndarray]
+    squares: list[np.ndarray]
+    noise: np.ndarray
+
+    @classmethod
+    def untrained(cls, frequency: np.ndarray) -> Model:
+        """A model that predicts every output by its frequency."""
+        random, side = np.random.default_rng(17), int(np.ceil(np.sqrt(len(frequency))))
+        mass = np.zeros(side * side)
+        mass[: len(frequency)] = frequency + 1.0
+        mass = mass.reshape(side, side)
+        mass = np.concatenate([mass.sum(axis=1)[None], mass])
+        share = (mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        values = [
+            random.normal(0, 0.1, (len(frequency), WIDTH)).astype(np.float32),
+            np.ones((CONTEXT, WIDTH), np.float32) / CONTEXT,
+            np.zeros((side + 1, side, WIDTH), np.float32),
+            np.log(np.maximum(share, 1e-25)),
+        ]
+        return cls(values, [np.ones_like(value) for value in values], NOISE * share)
+
+    def by_table(self, actual: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Each table that sorted outputs need, the part of them it predicts, and their rows in it."""
+        group, row = np.divmod(actual, len(self.noise) - 1)
+        yield 0, slice(None), group
+        used, starts = np.unique(group, return_index=True)
+        for table, start, stop in zip(used.tolist(), starts, np.append(starts[1:], len(group)), strict=True):
+            yield table + 1, slice(start, stop), row[start:stop]
 
     def log_probabilities(self, history: np.ndarray, actual: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities, by products over blocks of tokens."""
-        found = np.empty(len(actual), np.float32)
-        for start in range(0, len(actual), 1024):
-            block = slice(start, start + 1024)
-            state = sum(self.contexts[i][history[i, block]] for i in range(CONTEXT))
-            logits = state @ self.outputs.T
-            logits += self.offsets
-            own = logits[np.arange(len(logits)), actual[block]]
-            top = logits.max(axis=1)
-            logits -= top[:, None]
-            np.exp(logits, out=logits)
-            found[block] = own - top - np.log(logits.sum(axis=1))
+        vectors, weights, outputs, offsets = self.values
+        found = np.zeros(len(actual), np.float32)
+        order = np.argsort(actual, kind="stable")
+        for start in range(0, len(actual), 16_384):
+            block = order[start : start + 16_384]
+            state = sum(vectors[history[i, block]] * weights[i] for i in range(CONTEXT))
+            sums = np.zeros(len(block), np.float32)
+            for table, part, rows in self.by_table(actual[block]):
+                logits = state[part] @ outputs[table].T
+                logits += offsets[table]
+                own = logits[np.arange(len(rows)), rows]
+                top = logits.max(axis=1)
+                logits -= top[:, None]
+                np.exp(logits, out=logits)
+                sums[part] += own - top - np.log(logits.sum(axis=1))
+            found[block] = sums
         return found
 
+    def learn(self, history: np.ndarray, actual: np.ndarray) -> None:
+        """One step that tells sorted real words from noise drawn by word frequency, in expectation over the noise."""
+        vectors, weights, outputs, offsets = self.values
+        inputs = vectors[history]
+        state = (inputs * weights[:, None]).sum(axis=0)
+        pull, steps = np.zeros_like(state), []
+        for table, part, rows in self.by_table(actual):
+            chance = state[part] @ outputs[table].T
+            chance += offsets[table]
+            np.exp(np.clip(chance, -60, 30, out=chance), out=chance)
+            wrong = chance + self.noise[table]
+            np.divide(-self.noise[table], wrong, out=wrong)
+            at = np.arange(len(rows))
+            real = wrong[at, rows]
+            wrong *= chance
+            wrong[at, rows] -= real
+            pull[part] += wrong @ outputs[table]
+            steps += [(2, table, wrong.T @ state[part]), (3, table, wrong.sum(axis=0))]
+        steps.append((1, slice(None), (inputs * pull).sum(axis=1)))
+        words = history.ravel()
+        order = np.argsort(words, kind="stable")
+        used, starts = np.unique(words[order], return_index=True)
+        steps.append((0, used, np.add.reduceat((pull * weights[:, None]).reshape(-1, WIDTH)[order], starts)))
+        for kind, at, step in steps:
+            self.squares[kind][at] += step * step
+            self.values[kind][at] += RATE * step / np.sqrt(self.squares[kind][at])
+
 
 def histories(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
     """For every token of every text the outputs before it (an end before the first), and its own."""
@@ -120,44 +201,66 @@ def histories(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray
     return np.stack([joined[at - i - 1] for i in range(CONTEXT)]), joined[at]
 
 
-def trained(texts: list[np.ndarray], end: int, count: int) -> Model:
-    """A model from texts given as outputs, by noise-contrastive estimation.
-
-    Each step tells a batch of real words from noise drawn by word frequency;
-    the noise is shared by the batch, so a step is a few matrix products.
-    """
+def trained(texts: list[np.ndarray], end: int, count: int, model: Model | None = None, passes: int = PASSES) -> Model:
+    """``model``, or a new one of ``count`` outputs, after learning from texts given as outputs."""
     random = np.random.default_rng(17)
     history, actual = histories(texts, end)
-    frequency = np.bincount(actual, minlength=count) + 1.0
-    share = (frequency / frequency.sum()).astype(np.float32)
-    vectors = random.normal(0, 0.1, (count, WIDTH)).astype(np.float32)
-    weights = np.ones((CONTEXT, WIDTH), np.float32) / CONTEXT
-    outputs = np.zeros((count, WIDTH), np.float32)
-    offsets = np.log(share)
-    squares = [np.full_like(x, 1e-3) for x in (vectors, weights, outputs, offsets)]
-    level = np.log(NOISE * share)
-    for _ in range(PASSES):
-        for some in np.array_split(random.permutation(len(actual)), max(1, len(actual) // BATCH)):
-            before, real = history[:, some], actual[some]
-            noise = random.choice(count, NOISE, p=share / share.sum())
-            inputs = vectors[before]
-            state = (inputs * weights[:, None]).sum(axis=0)
-            good = (state * outputs[real]).sum(axis=1) + offsets[real] - level[real]
-            bad = state @ outputs[noise].T + offsets[noise] - level[noise]
-            good, bad = -1 / (1 + np.exp(np.clip(good, -30, 30))), 1 / (1 + np.exp(-np.clip(bad, -30, 30)))
-            pull = good[:, None] * outputs[real] + bad @ outputs[noise]
-            steps = [np.zeros_like(x) for x in (vectors, weights, outputs, offsets)]
-            np.add.at(steps[0], before, pull * weights[:, None])
-            steps[1] += (inputs * pull).sum(axis=1)
-            np.add.at(steps[2], real, good[:, None] * state)
-            np.add.at(steps[2], noise, bad.T @ state)
-            np.add.at(steps[3], real, good)
-            np.add.at(steps[3], noise, bad.sum(axis=0))
-            for value, square, step in zip((vectors, weights, outputs, offsets), squares, steps, strict=True):
-                step /= len(some)
-                square += step * step
-                value -= 0.1 * step / np.sqrt(square)
-    return Model(vectors * weights[:, None], outputs, offsets)
+    model = model or Model.untrained(np.bincount(actual, minlength=count))
+    for _ in range(passes):
+        for some in np.array_split(random.permutation(len(actual)), -(-len(actual) // BATCH)):
+            some = some[np.argsort(actual[some], kind="stable")]
+            model.learn(history[:, some], actual[some])
+    return model
+
+
+def trained_on_all(texts: DataFrame, known: Vocabulary, total: int) -> Model:
+    """A model that has learned from every one of the ``texts``, each in one of the rounds.
+
+    Tasks start from the same model. Their results are averaged, each value
+    weighted by how much the task had to teach it, so that a word seen by few
+    tasks keeps what they learned.
+    """
+    frequency = np.bincount(known.outputs, known.counts)
+    frequency = np.append(frequency, 0) if len(frequency) < 2 else frequency
+    frequency[0] = total - frequency[1:].sum()
+    count, end = len(frequency), known.output_of(END)
+    model = Model.untrained(frequency)
+    tasks = max(1, total // max(TASK_TOKENS, OUTPUT_TOKENS * count))
+    passes = int(np.clip(ENOUGH_TOKENS // max(total, 1), 1, 8))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Model([x.copy() for x in model.values], [x.copy() for x in model.squares], model.noise)
+        part, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                part.append(known.outputs_of(tokens(text.as_py())))
+                size += len(part[-1])
+                if size >= PART_TOKENS:
+                    trained(part, end, count, own, passes)
+                    part, size = [], 0
+        if part:
+            trained(part, end, count, own, passes)
+        gains = [new - old + np.float32(1e-9) for new, old in zip(own.squares, model.squares, strict=True)]
+        sent = np.concatenate([x.ravel() for x in [*(v * g for v, g in zip(own.values, gains, strict=True)), *gains]])
+        for number, start in enumerate(range(0, len(sent), CHUNK)):
+            values = pa.array([sent[start : start + CHUNK]], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array([number]), values], ["chunk", "values"])
+
+    for turn in range(ROUNDS):
+        some = texts.where(F.pmod(F.xxhash64("text", F.lit(31)), F.lit(ROUNDS)) == turn).coalesce(tasks)
+        sums = some.mapInArrow(run, "chunk long, values array<float>").groupBy("chunk").agg(
+            Summarizer.sum(array_to_vector("values")).alias("values"), F.count("*").alias("tasks")
+        )
+        rows = sorted(sums.collect(), key=lambda row: row["chunk"])
+        sent, start = np.concatenate([row["values"].toArray() for row in rows]), 0
+        half = len(sent) // 2
+        for value, square in zip(model.values, model.squares, strict=True):
+            part = slice(start, start + value.size)
+            gain = sent[half:][part].reshape(value.shape)
+            value[:] = sent[part].reshape(value.shape) / gain
+            square += gain / rows[0]["tasks"]
+            start += value.size
+    return model
 
 
 def scored_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -175,14 +278,8 @@ def scored_texts(docs: DataFrame, learn: Column) -> DataFrame:
     counts = stored(word_counts(rows.where("learned").select("text")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = vocabulary(counts, total, distinct)
-    end = int(known.outputs[known.places(np.array([END]))[0][0]])
-
-    def outputs(text: bytes | None) -> np.ndarray:
-        at, there = known.places(tokens(text))
-        return np.where(there, known.outputs[at], 0)
-
-    sample = bounded_sample(rows.where("learned").select("text"), F.col("text"), SAMPLE_DOCUMENTS).collect()
-    model = trained([outputs(text) for text in sorted(row["text"] or b"" for row in sample)], end, int(known.outputs.max()) + 1)
+    end = known.output_of(END)
+    model = trained_on_all(rows.where("learned").select("text"), known, total)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

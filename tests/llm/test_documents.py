@@ -151,6 +151,14 @@ def test_language_model_is_normalised_and_learns(spark):
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_learns_what_follows_each_of_many_words(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"a{i} b{i}" for i in rng.choices(range(600), k=60)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = language_model.scored_texts(docs, F.col("doc_id") % 6 > 0).where("not learned").collect()
+    assert sum(row["score"] for row in rows) > 0.7 * sum(row["base_score"] for row in rows)
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(4)  # insults and words made up for the test
     words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(3, 8))) for _ in range(2000)]
