@@ -3,7 +3,8 @@
 Centroids fitted on a bounded sample are small enough for every worker; a graph
 between near centroids finds those close to a vector without comparing all.
 Vectors near the border of several cells are written to several lists. A query
-reads the lists whose centroid is not much farther than the nearest one. Equal
+reads the lists whose centroid is not much farther than the nearest one; how many
+and how far is measured on some of the queries, compared with all vectors. Equal
 vectors are searched once, and long lists are split into blocks, so neither a
 frequent vector nor a full cell ends up in one task.
 """
@@ -17,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editpulse.llm.storage import read_table, stored
+from editpulse.llm.storage import bounded_sample, read_table, stored
 
 SAMPLE_VECTORS = 20_000
 LIST_VECTORS, MOST_LISTS = 256, 4096
 BLOCK_VECTORS = 4096
 NEIGHBOURS, BEAM = 16, 32
 COPIES, BORDER = 6, 1.3
+#: The fewest lists and the least distance ratio that a query may read; tables that need more get more.
 PROBES, REACH = 24, 1.6
+#: So many queries are compared with all vectors, and this share of their neighbours must lie within each of both bounds.
+TRIED_QUERIES, FOUND = 200, 0.98
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -59,12 +63,16 @@ def centroid_graph(centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, graph: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``wanted`` nearest centres found by walking the graph, and their cosines, nearest first.
+    """The ``wanted`` nearest centres and their cosines, nearest first; up to ``BEAM`` are found by walking the graph.
 
     All vectors walk together: each keeps its best ``BEAM`` centres and looks at
     their neighbours until none of them improves.
     """
-    beam = min(max(BEAM, wanted), len(centres))
+    if wanted > BEAM:
+        score = vectors @ centres.T
+        best = np.argsort(-score, axis=1)[:, :wanted]
+        return best, np.take_along_axis(score, best, axis=1)
+    beam = min(BEAM, len(centres))
     best = np.tile(np.linspace(0, len(centres) - 1, beam).astype(int), (len(vectors), 1))
     score = vectors @ centres[best[0]].T
     while True:
@@ -108,6 +116,44 @@ def listed(vectors: DataFrame, centres: np.ndarray, graph: np.ndarray, most: int
     return vectors.select("node", "vector").mapInArrow(run, "node long, vector array<double>, list long")
 
 
+def needed_reads(asking: DataFrame, nodes: DataFrame, posted: DataFrame, centres: np.ndarray, k: int) -> tuple[int, float]:
+    """How many lists, and up to which distance ratio, the queries must read to find their neighbours.
+
+    Some queries are compared with every vector. Each true neighbour is then
+    looked up in the lists, and the one nearest to the query counts.
+    """
+    tried = bounded_sample(asking.select("node", "vector"), F.col("node"), TRIED_QUERIES).collect()
+    if not tried:
+        return PROBES, REACH
+    names = np.array([row["node"] for row in tried])
+    values = unit(np.array([row["vector"] for row in tried], float))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = values @ unit(np.array(batch.column("vector").to_pylist(), float)).T
+                nodes = np.asarray(batch.column("node"))
+                scores[names[:, None] == nodes] = -2
+                best = np.argsort(-scores, axis=1)[:, :k]
+                columns = [np.repeat(np.arange(len(names)), best.shape[1]), nodes[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["place", "node", "score"])
+
+    near = nodes.select("node", "vector").mapInArrow(run, "place long, node long, score double").where("score > -2")
+    order = Window.partitionBy("place").orderBy(F.desc("score"), "node")
+    near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    held = posted.select("node", "list").join(F.broadcast(near.select("place", "node")), "node")
+    held = held.groupBy("place", "node").agg(F.collect_set("list").alias("lists")).collect()
+    if not held:
+        return PROBES, REACH
+    cosines = values @ centres.T
+    far = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    ranks = np.argsort(np.argsort(-cosines, axis=1), axis=1)
+    reads = [ranks[row["place"], row["lists"]].min() + 1 for row in held]
+    ratios = [far[row["place"], row["lists"]].min() / max(far[row["place"]].min(), 1e-9) for row in held]
+    most, ratio = (np.quantile(some, FOUND, method="higher") for some in (reads, ratios))
+    return max(PROBES, int(most)), max(REACH, float(ratio))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of each query row, the query itself left out.
 
@@ -142,7 +188,8 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5) -> DataFram
     sizes = stored(sizes, "posting-sizes")  # one row for each list, at most a few thousand
     asked = stored(rows.where(queries).distinct().join(nodes.select("node", "vector"), "vector").select("node", "vec_id"), "asked-ids")
     asking = nodes.join(asked.select("node").distinct(), "node", "left_semi")
-    reads = listed(asking, centres, graph, PROBES, REACH, spread=False).join(F.broadcast(sizes), "list")
+    most, ratio = needed_reads(asking, nodes, posted, centres, k)
+    reads = listed(asking, centres, graph, most, ratio, spread=False).join(F.broadcast(sizes), "list")
     reads = reads.select("node", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     parts = sizes.select("list", F.col("blocks").alias("parts"))
     posted = posted.join(F.broadcast(parts), "list")

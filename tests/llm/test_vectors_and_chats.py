@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 
+from editpulse.llm import vector_search
 from editpulse.llm.chat_format import conversation_digests
 from editpulse.llm.vector_search import nearest_neighbours
 
@@ -31,6 +32,19 @@ def test_recall_against_brute_force(spark):
     assert nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_recall_holds_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 8)
+    vectors = np.random.default_rng(7).normal(size=(8000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = nearest_neighbours(table, "vec_id % 20 = 0").collect()
+    scores = units[::20] @ units.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -2
+    best = np.argsort(-scores, axis=1)[:, :5]
+    hits = sum(row["vec_id"] in best[row["query_id"] // 20] for row in found)
+    assert hits >= 0.9 * 5 * 400, hits / 2000
+
+
 def test_conversations_round_trip(spark):
     # Turns made up for the test; some hold the template's own marks.
     marks = "\\### Assistant: </turn>\n ok \\b\\l"
