@@ -23,10 +23,10 @@ from editpulse.llm.storage import read_table, stored
 from editpulse.llm.transducer import Transducer
 
 LEAST_DOCUMENTS, TOP_TERMS = 30, 50
-#: Terms of one transducer, and how many transducers a reading of the texts takes along (up to 200 MB).
-PART_TERMS, PARTS = 500_000, 16
+#: Terms of one transducer, and of all transducers that a reading of the texts takes along (up to 200 MB).
+PART_TERMS, READING_TERMS = 500_000, 8_000_000
 #: Bytes of text that are streamed together, and places in a block of the comparison of sources.
-SLICE, PLACES = 1 << 22, 1024
+SLICE, PLACES = 1 << 23, 256
 
 #: Letters stay, A-Z in lower case, as do all bytes of characters outside ASCII; others become 0.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 0 for b in bytes(range(256)).lower())
@@ -87,37 +87,45 @@ def transducers(terms: DataFrame) -> DataFrame:
 def counted_places(texts: DataFrame, parts: DataFrame) -> DataFrame:
     """``lang, source, place, n``: how often each place's term occurs in the texts of a source.
 
-    All transducers fit one reading up to eight million terms; larger
-    vocabularies take several, each with its own range of terms.
+    Up to ``READING_TERMS`` terms take one reading of the texts; larger
+    vocabularies take several, each with its own ranges of terms.
     """
-    ranges = parts.select("first", "size").orderBy("first").collect()
-    before = dict(zip((r["first"] for r in ranges), np.cumsum([0] + [r["size"] for r in ranges]).tolist(), strict=False))
+    ranges = parts.select("first", "size").orderBy("first").toPandas()
+    ranges["before"] = ranges["size"].cumsum() - ranges["size"]
+    # A term's first two bytes tell which ranges may hold it.
+    ranges["low"] = [int.from_bytes(bytes(first[:2]).ljust(2, b"\0")) for first in ranges["first"]]
+    ranges["high"] = ranges["low"].shift(-1, fill_value=0xFFFF)
 
-    def reading(own: list[tuple[int, Transducer]]) -> DataFrame:
+    def reading(own: list[tuple[int, int, int, Transducer]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for groups, texts in text_batches(batches):
                 names = {group: number for number, group in enumerate(dict.fromkeys(groups))}
                 letters = np.frombuffer(b"\0" + b"\0".join(texts).translate(LETTERS) + b"\0", np.uint8)
                 starts = np.flatnonzero((letters[1:] != 0) & (letters[:-1] == 0)) + 1
+                heads = letters[starts] * np.uint16(256) + letters[starts + 1]
+                order = np.argsort(heads, kind="stable")
+                starts, heads = starts[order], heads[order]
                 ends = np.cumsum([len(text) + 1 for text in texts])
                 group = np.array([names[group] for group in groups])[np.searchsorted(ends, starts)]
-                for first, transducer in own:
-                    places = transducer.places(letters, starts)
+                found = []
+                for before, low, high, transducer in own:
+                    some = slice(np.searchsorted(heads, low), np.searchsorted(heads, high, "right"))
+                    places = transducer.places(letters, starts[some])
                     there = places >= 0
-                    pairs, n = np.unique(places[there] * len(names) + group[there], return_counts=True)
-                    place, number = np.divmod(pairs, len(names))
-                    lang, source = (pa.array(side, pa.string()).take(pa.array(number)) for side in zip(*names, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [lang, source, pa.array(place + first), pa.array(n)], ["lang", "source", "place", "n"]
-                    )
+                    found.append((places[there] + before) * len(names) + group[some][there])
+                pairs, n = np.unique(np.concatenate(found), return_counts=True)
+                place, number = np.divmod(pairs, len(names))
+                lang, source = (pa.array(side, pa.string()).take(pa.array(number)) for side in zip(*names, strict=True))
+                columns = [lang, source, pa.array(place), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "place", "n"])
 
         return texts.mapInArrow(run, PLACED).groupBy("lang", "source", "place").agg(F.sum("n").alias("n"))
 
     counts = texts.sparkSession.createDataFrame([], PLACED)
-    for start in range(0, len(ranges), PARTS):
-        some = ranges[start : start + PARTS]
-        rows = parts.where(F.col("first").between(some[0]["first"], some[-1]["first"])).collect()
-        own = [(before[row["first"]], Transducer.from_bytes(*row[2:])) for row in rows]
+    for _, some in ranges.groupby(ranges["before"] // READING_TERMS):
+        rows = parts.where(F.col("first").between(some["first"].iloc[0], some["first"].iloc[-1])).orderBy("first").collect()
+        places = some[["before", "low", "high"]].to_numpy().tolist()
+        own = [(*place, Transducer.from_bytes(*row[2:])) for place, row in zip(places, rows, strict=True)]
         counts = counts.unionByName(stored(reading(own), "term-places"))
     return counts
 
@@ -156,11 +164,12 @@ def source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
         table[pd.Index(groups["source"]).get_indexer(counts["source"]), column] = counts["n"]
         if len(places):
             table = shares(table, (groups["total"] + 5 * groups["terms"]).to_numpy()[:, None])
-        found = []
-        for number, source in enumerate(groups["source"]):
-            row = pd.DataFrame({"item": groups["source"], "value": np.abs(table - table[number]).sum(axis=1)})
-            found.append(row.drop(index=number).assign(lang=groups["lang"][0], source=source))
-        return pd.concat(found)[["lang", "source", "item", "value"]]
+        apart = np.stack([np.abs(table - row).sum(axis=1) for row in table])
+        one, other = np.nonzero(~np.eye(len(groups), dtype=bool))
+        names = groups["source"].to_numpy(object)
+        return pd.DataFrame(
+            {"lang": groups["lang"].iloc[0], "source": names[one], "item": names[other], "value": apart[one, other]}
+        )
 
     pairs = counts.groupBy("lang", "block").cogroup(blocks.groupBy("lang", "block")).applyInPandas(
         compare, "lang string, source string, item string, value long"

@@ -63,7 +63,7 @@ def expected_divergence(rows, least, top):
 
 def test_source_divergence_equals_plain_counting(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(source_divergence, "PART_TERMS", 40)
-    monkeypatch.setattr(source_divergence, "PARTS", 2)
+    monkeypatch.setattr(source_divergence, "READING_TERMS", 80)
     monkeypatch.setattr(source_divergence, "PLACES", 16)
     rng = random.Random(4)
     words = ["Été", "ete", "ÉTÉ", *("".join(rng.choices("abcDE", k=2)) for _ in range(150))]
