@@ -107,6 +107,17 @@ def user_baseline(edits: DataFrame, grain: str = "1 second") -> DataFrame:
     )
 
 
+def hourly_profile(edits: DataFrame) -> DataFrame:
+    """Each user's edits, active seconds and mean edits per active second in each UTC hour of the day."""
+    seconds = edits.groupBy("username", F.unix_seconds("rev_ts").alias("second")).agg(_count())
+    hour = F.pmod(F.expr("floor(second / 3600)"), F.lit(24)).cast("int").alias("hour")
+    return seconds.groupBy("username", hour).agg(
+        F.sum("count").alias("total_edits"),
+        F.count(F.lit(1)).alias("active_seconds"),
+        (F.sum("count") / F.count(F.lit(1))).alias("mean_edits"),
+    )
+
+
 def history_burst_flags(edits: DataFrame, threshold: int = 100) -> DataFrame:
     """Users with more than ``threshold`` edits in one UTC second of edit time."""
     per_second = edits.groupBy("username", F.unix_seconds("rev_ts").alias("second")).agg(_count())

@@ -16,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editpulse.functions.text import utc_second_text
+
+TREND_MINUTES = 10
+
 
 def latest_order() -> list[Column]:
     """Newest first: ``proc_time`` descending, then ``username`` ascending."""
@@ -189,3 +193,24 @@ def dashboard_refresh(
         "position", F.row_number().over(Window.orderBy(F.col("proc_time").desc()))
     ).select(F.lit("drilldown").alias("panel"), "position", "proc_time", "username", "count")
     return trend.unionByName(newest_flags).unionByName(drilldown)
+
+
+def unexpected_traffic(live_edits: DataFrame, factor: float = 2) -> DataFrame:
+    """``minute, count, trend_edits``: minutes with over ``factor`` times the mean edits of the ten before.
+
+    Reads ``proc_ts``. Each minute's edits also go to the ten minutes that
+    follow, whose trend they are part of, so no window runs over all minutes.
+    The first ten minutes of all have no full trend and are never reported.
+    """
+    counts = live_edits.groupBy(F.expr("unix_seconds(proc_ts) div 60").alias("minute")).agg(F.count("*").alias("count"))
+    zero = F.lit(0).cast("long")
+    ahead = F.explode(F.sequence(F.col("minute") + 1, F.col("minute") + TREND_MINUTES)).alias("minute")
+    shares = counts.select("minute", "count", zero.alias("trend")).unionByName(
+        counts.select(ahead, zero.alias("count"), F.col("count").alias("trend"))
+    )
+    minutes = shares.groupBy("minute").agg(F.sum("count").alias("count"), F.sum("trend").alias("trend_edits"))
+    high = minutes.filter((F.col("count") > 0) & (TREND_MINUTES * F.col("count") > factor * F.col("trend_edits")))
+    first = F.broadcast(counts.agg(F.min("minute").alias("first")))  # a single row
+    return high.join(first, F.col("minute") >= F.col("first") + TREND_MINUTES).select(
+        F.substring(utc_second_text(F.timestamp_seconds(F.col("minute") * 60)), 1, 16).alias("minute"), "count", "trend_edits"
+    )

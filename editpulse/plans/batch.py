@@ -362,6 +362,11 @@ def busiest_ingest_seconds(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return monitor.busiest_ingest_seconds(live_totals(spark, data_dir), n)
 
 
+def unexpected_traffic(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
+    """Minutes whose live edits are far above those of the ten minutes before."""
+    return monitor.unexpected_traffic(live_columns(spark, data_dir, "proc_ts"), factor)
+
+
 def top_live_editors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return monitor.top_live_editors(live_user_counts(spark, data_dir), n)
 

@@ -448,3 +448,38 @@ PREVIEW_EDITS_SQL = VALID_EDITS_CTE + _LOADED + """
 SELECT row_number() OVER (ORDER BY TRY_CAST(revid AS DECIMAL(38, 0)), revid) AS position,
        revid, arttitle, revtime, username
 FROM loaded ORDER BY TRY_CAST(revid AS DECIMAL(38, 0)), revid LIMIT 10"""
+
+REFRESH_HISTORY_TABLES_SQL = VALID_EDITS_CTE + _LOADED + "," + _UPDATES + """
+SELECT username, date AS day, count(*) AS count FROM merged GROUP BY ALL"""
+
+BASELINE_HOURLY_PROFILE_SQL = VALID_EDITS_CTE + """
+SELECT username, CAST(epoch_us(rev_ts) // 3600000000 % 24 AS INT) AS hour, count(*) AS total_edits,
+       count(DISTINCT epoch_us(rev_ts) // 1000000) AS active_seconds, total_edits / active_seconds AS mean_edits
+FROM valid_edits GROUP BY ALL"""
+
+ARCHIVE_LIVE_EDITS_SQL = VALID_EDITS_CTE + _LOADED + "," + _LIVE + """,
+newest AS (
+    SELECT * FROM live_edits WHERE edit_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY revid ORDER BY arrival_ts DESC, partition_id DESC, msg_offset DESC) = 1
+)
+SELECT revision, artid, revid, arttitle, revtime, date, time, username, userid, rev_ts
+FROM loaded WHERE revid NOT IN (SELECT revid FROM newest)
+UNION ALL SELECT revision, artid, revid, arttitle, revtime, date, time, username, userid, edit_ts FROM newest"""
+
+UNEXPECTED_TRAFFIC_SQL = LIVE_CTE + """,
+minutes AS (SELECT date_trunc('minute', proc_ts) AS at, count(*) AS count FROM live_edits GROUP BY ALL),
+judged AS (
+    SELECT at, count, (SELECT coalesce(sum(b.count), 0) FROM minutes b
+                       WHERE b.at < m.at AND b.at >= m.at - INTERVAL 10 MINUTE) AS trend_edits
+    FROM minutes m WHERE at >= (SELECT min(at) FROM minutes) + INTERVAL 10 MINUTE
+)
+SELECT strftime(at, '%Y-%m-%d %H:%M') AS minute, count, CAST(trend_edits AS BIGINT) AS trend_edits
+FROM judged WHERE 10 * count > 2 * trend_edits"""
+
+ACCOUNT_OVERVIEW_SQL = VALID_EDITS_CTE + _LOADED + "," + _UPDATES + "," + _LIVE + """
+SELECT username, CAST(sum(h) AS BIGINT) AS history_edits, CAST(sum(l) AS BIGINT) AS live_edits,
+       CAST(sum(f) AS BIGINT) AS flagged_seconds
+FROM (SELECT username, 1 AS h, 0 AS l, 0 AS f FROM merged
+      UNION ALL SELECT username, 0, count, 0 FROM user_counts
+      UNION ALL SELECT username, 0, 0, 1 FROM flags)
+GROUP BY username"""

@@ -2,24 +2,20 @@
 
 Tables, all under one ``root`` folder:
 
-* ``edits`` and ``edit_deltas``: the normalized edit table, one row per
-  revision id, kept merge-on-read. The base is partitioned by a hash bucket of
-  ``revid``; later loads append only strictly newer versions to the deltas,
-  and ``compact_edits`` folds them into the buckets they touch. Each row keeps
-  its version (``load_id``, ``src_file``, ``byte_offset``); the greatest
-  version of a revision wins, which makes every load idempotent and
-  independent of how loads are grouped into runs.
-* ``edit_rejects`` / ``update_rejects``: quarantined lines with a reason.
-* ``revision_changes``: each revision of the dump (load 0) that a later load sent
-  again, with its values in the dump and now; ``changed_revisions`` reads those
-  that differ.
-* ``article_monthly_revisions``: revisions per title and month over the edit
-  table; a load adds and subtracts its own revisions and rewrites only the
-  months it touched. ``monthly_revisions`` reads it.
+* ``edits``: the normalized edit table, partitioned by ``load_id``; the dump is
+  load 0. A load holds one row for each of its revisions, and the row of the
+  highest load is the current one. So a load can be applied again, and loads can be
+  grouped into runs in any way. Captured live edits are the last load.
+* ``edit_rejects`` / ``update_rejects`` / ``live_rejects``: quarantined lines and
+  messages with a reason.
+* ``monthly_changes`` / ``daily_changes`` / ``second_changes``: what each load changed
+  in the revisions per title and month, user and day, user and second. Their
+  sums are the current counts (``monthly_revisions``, ``daily_revisions``).
 * ``article_daily_counts`` / ``article_monthly_counts`` / ``user_daily_counts``:
   line counts per title or user and day or month, partitioned by month and
   replaced by key on rerun.
 * ``user_baseline``: the per-user threshold table, keyed by user name.
+* ``hourly_profile``: each user's edit rate by hour of day.
 
 Raw lines are parsed once per job: the parsed lines are written to a staging
 folder of the run (partitioned by status), and every table is fed from there,
@@ -31,27 +27,28 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators import history
-from editpulse.operators.parse import EDIT_COLUMNS, parse_edit_lines, validate_edits
-from editpulse.operators.versions import latest_per_key
-from editpulse.sinks.tables import read_table, rebalanced, remove_own_folder, table_exists, upsert
+from editpulse.operators.parse import EDIT_COLUMNS, MESSAGE_KEY, distinct_messages, parse_edit_lines, parse_live_messages, validate_edits
+from editpulse.sinks.tables import read_table, remove_own_folder, replace_partitions, replace_table, table_exists, upsert
 
-EDIT_TABLE_COLUMNS = EDIT_COLUMNS + ["rev_ts", "load_id", "src_file", "byte_offset"]
+EDIT_TABLE_COLUMNS = EDIT_COLUMNS + ["rev_ts", "src_file", "byte_offset", "load_id"]
 EDIT_TABLE_SCHEMA = (
     "revision string, artid string, revid string, arttitle string, revtime string, date string, "
-    "time string, username string, userid string, rev_ts timestamp, load_id int, src_file string, "
-    "byte_offset bigint, bucket int"
+    "time string, username string, userid string, rev_ts timestamp, src_file string, byte_offset bigint, load_id int"
 )
 EDIT_VERSION = ["load_id", "src_file", "byte_offset"]
 AUDITED = ["arttitle", "username", "revtime"]
-CHANGE_COLUMNS = ["revid", *[f"{age}_{c}" for c in AUDITED for age in ("old", "new")], "load_id"]
-CHANGE_SCHEMA = ", ".join(f"{c} {'int' if c == 'load_id' else 'string'}" for c in CHANGE_COLUMNS)
-MONTHLY_KEYS = ["arttitle", "month", "part_month"]
-MONTHLY_SCHEMA = "arttitle string, month string, count bigint, change bigint, run_seq bigint, part_month string"
-DEFAULT_BUCKETS = 64
+#: Live edits are newer than any history load.
+LIVE_LOAD = 2**31 - 1
+#: The tables of changes: their keys.
+CHANGES = {
+    "monthly_changes": ["arttitle", "month"],
+    "daily_changes": ["username", "day"],
+    "second_changes": ["username", "second"],
+}
 VALID = "valid"
 
 
@@ -77,12 +74,11 @@ class HistoryTables:
         return self._at("update_rejects")
 
     @property
-    def revision_changes(self) -> str:
-        return self._at("revision_changes")
+    def live_rejects(self) -> str:
+        return self._at("live_rejects")
 
-    @property
-    def article_monthly_revisions(self) -> str:
-        return self._at("article_monthly_revisions")
+    def changes(self, name: str) -> str:
+        return self._at(name)
 
     @property
     def article_daily_counts(self) -> str:
@@ -101,16 +97,8 @@ class HistoryTables:
         return self._at("user_baseline")
 
     @property
-    def edits_layout(self) -> str:
-        return self._at("edits_layout")
-
-    @property
-    def edit_deltas(self) -> str:
-        return self._at("edit_deltas")
-
-    @property
-    def edit_compaction_log(self) -> str:
-        return self._at("edit_compaction_log")
+    def hourly_profile(self) -> str:
+        return self._at("hourly_profile")
 
     def run_folder(self) -> str:
         return self._at(f"_runs/{uuid.uuid4().hex}")
@@ -153,270 +141,183 @@ def quarantine_rejects(staged: DataFrame, path: str) -> None:
     upsert(rejects, path, keys=keys, partition_by=["file_bucket"])
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("revid"), F.lit(buckets)).cast("int")
-
-
-def _table_buckets(spark: SparkSession, tables: HistoryTables, requested: int) -> int:
-    """The bucket count of the edit table: recorded when the table is created, then reused.
-
-    A revision must always hash to the same bucket, so later loads keep the
-    recorded count whatever they request.
-    """
-    if table_exists(spark, tables.edits_layout):
-        return spark.read.parquet(tables.edits_layout).first()["buckets"]
-    spark.createDataFrame([(requested,)], "buckets int").write.mode("overwrite").parquet(tables.edits_layout)
-    return requested
+def merge_edit_versions(valid_rows: DataFrame, tables: HistoryTables) -> None:
+    """Add versioned rows to the loads they belong to; within a load the line read last wins."""
+    rows = valid_rows.select(*EDIT_TABLE_COLUMNS)
+    upsert(rows, tables.edits, ["load_id", "revid"], version=["src_file", "byte_offset"], partition_by=["load_id"])
 
 
-def _differs(a: str, b: str):
-    return ~F.col(a).eqNullSafe(F.col(b))
+def stored_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """All stored rows of the edit table, replaced ones too."""
+    return read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA)
 
 
-def current_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame | None:
-    """The current edit rows: base rows not superseded by a delta, plus the newest deltas.
+def current_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """The current row of each revision: the newest of the later loads, else the dump's.
 
-    A delta row is written only when it is strictly newer than the current
-    row of its revision, so it always supersedes the base row. The deltas of
-    a load are small next to the base, so the anti-join is normally a
-    broadcast (chosen by AQE from measured sizes) and the base is read
-    without a shuffle.
+    Later loads are small next to the dump, which is read without a shuffle
+    where Spark can broadcast their revision ids.
     """
-    stored = table_exists(spark, tables.edits)
-    base = read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA) if stored else None
-    deltas = _pending_deltas(spark, tables)
-    if deltas is None:
-        return base
-    newest = latest_per_key(deltas, ["revid"], EDIT_VERSION).drop("run_seq")
-    if base is None:
-        return newest
-    return base.join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
-
-
-def _compacted_through(spark: SparkSession, tables: HistoryTables) -> int | None:
-    if not table_exists(spark, tables.edit_compaction_log):
-        return None
-    return spark.read.parquet(tables.edit_compaction_log).agg(F.max("through_seq")).first()[0]
-
-
-def _pending_deltas(spark: SparkSession, tables: HistoryTables, upto: int | None = None) -> DataFrame | None:
-    """Delta rows not yet folded into the base (optionally only runs up to ``upto``)."""
-    if not table_exists(spark, tables.edit_deltas):
-        return None
-    deltas = read_table(spark, tables.edit_deltas, schema=f"{EDIT_TABLE_SCHEMA}, run_seq bigint")
-    through = _compacted_through(spark, tables)
-    if through is not None:
-        deltas = deltas.filter(F.col("run_seq") > through)
-    if upto is not None:
-        deltas = deltas.filter(F.col("run_seq") <= upto)
-    return deltas
-
-
-def _next_run(spark: SparkSession, tables: HistoryTables) -> int:
-    """A number above every stored run's, whatever the clock says."""
-    stored = 0
-    if table_exists(spark, tables.edit_deltas):
-        deltas = read_table(spark, tables.edit_deltas, schema=f"{EDIT_TABLE_SCHEMA}, run_seq bigint")
-        stored = deltas.agg(F.max("run_seq")).first()[0] or 0
-    return max(stored, _compacted_through(spark, tables) or 0) + 1
-
-
-def merge_edit_versions(
-    valid_rows: DataFrame, tables: HistoryTables, run_folder: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge versioned valid rows into the edit table (merge on read).
-
-    The first load writes the base table, partitioned by revision-id bucket.
-    Later loads append only the rows that are strictly newer than the current
-    version of their revision to the delta table, so the cost of a load
-    follows its own size, not the size of the table, and re-applying a load
-    writes nothing. ``compact_edits`` folds deltas into the base.
-
-    Also records which revisions changed title, user or time, and updates the
-    monthly revision counts of every month that gained or lost a revision. The
-    edit table is read once, for the stored versions of the load's revisions.
-    """
-    spark = valid_rows.sparkSession
-    run_seq = _next_run(spark, tables)
-    buckets = _table_buckets(spark, tables, buckets)
-    incoming = latest_per_key(valid_rows.select(*EDIT_TABLE_COLUMNS), ["revid"], EDIT_VERSION).withColumn(
-        "bucket", _bucket(buckets)
-    )
-    current = current_edits(spark, tables)
-    if current is None:
-        # Run 0 counts first: a load that stops before the edit table is written is redone in full.
-        _change_monthly_revisions(spark, tables, _monthly_changes(incoming), 0, run_folder)
-        rebalanced(incoming, ["bucket"]).write.partitionBy("bucket").parquet(tables.edits)
-        return
-    stored_path = f"{run_folder}/stored_edits"
-    stored = current.select("revid", "date", *EDIT_VERSION, *AUDITED)
-    stored.join(incoming.select("revid"), "revid", "left_semi").write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-    stored_version = stored.select("revid", F.struct(*EDIT_VERSION).alias("stored_version"))
-    newer_path = f"{run_folder}/newer_edits"
-    incoming.join(stored_version, "revid", "left").filter(
-        F.col("stored_version").isNull() | (F.struct(*EDIT_VERSION) > F.col("stored_version"))
-    ).drop("stored_version").write.parquet(newer_path)
-    newer = spark.read.parquet(newer_path)
-
-    # The audit and the monthly counts are written before the new versions are added.
-    replaced = stored.join(newer.select("revid"), "revid", "left_semi")
-    old = replaced.filter("load_id = 0").select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
-    if table_exists(spark, tables.revision_changes):
-        # Sent again before: the dump's values are in the audit.
-        old = old.unionByName(read_table(spark, tables.revision_changes, old.columns, CHANGE_SCHEMA)).distinct()
-    new = newer.filter("load_id > 0").select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
-    upsert(old.join(new, "revid").select(CHANGE_COLUMNS), tables.revision_changes, keys=["revid"])
-    changes = _monthly_changes(newer).unionByName(_monthly_changes(replaced, -1))
-    _change_monthly_revisions(spark, tables, changes, run_seq, run_folder)
-    # Appended last: a run that stops earlier is redone in full by the next run.
-    rebalanced(newer.withColumn("run_seq", F.lit(run_seq)), ["run_seq"]).write.mode("append").partitionBy(
-        "run_seq"
-    ).parquet(tables.edit_deltas)
+    edits = stored_edits(spark, tables)
+    newest = edits.filter("load_id > 0").groupBy("revid").agg(
+        F.max_by(F.struct(*EDIT_TABLE_COLUMNS), F.struct(*EDIT_VERSION)).alias("row")
+    ).select("row.*")
+    return edits.filter("load_id = 0").join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
 
 
 def changed_revisions(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     """Revisions whose title, user or time now differs from the dump, with both values."""
-    if not table_exists(spark, tables.revision_changes):
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    return read_table(spark, tables.revision_changes, CHANGE_COLUMNS, CHANGE_SCHEMA).filter(
-        _differs("old_arttitle", "new_arttitle")
-        | _differs("old_username", "new_username")
-        | _differs("old_revtime", "new_revtime")
-    )
+    dump = stored_edits(spark, tables).filter("load_id = 0").select("revid", *[F.col(c).alias(f"old_{c}") for c in AUDITED])
+    later = current_edits(spark, tables).filter("load_id > 0")
+    later = later.select("revid", *[F.col(c).alias(f"new_{c}") for c in AUDITED], "load_id")
+    differs = " or ".join(f"not old_{c} <=> new_{c}" for c in AUDITED)
+    columns = ["revid", *[f"{age}_{c}" for c in AUDITED for age in ("old", "new")], "load_id"]
+    return dump.join(later, "revid").filter(differs).select(columns)
 
 
-def compact_edits(spark: SparkSession, tables: HistoryTables) -> int | None:
-    """Fold pending deltas into the base, rewriting only the buckets they touch.
+def _revision_changes(edits: DataFrame, since: int) -> DataFrame:
+    """What the loads from ``since`` on add to the counts (``change`` 1) and take away (-1), revision by revision.
 
-    The last folded run is recorded; readers then skip those deltas. Running
-    it again without new deltas changes nothing. Returns the last folded run.
+    Only revisions that these loads hold are looked up in earlier ones.
+    """
+    facts = F.struct(
+        "arttitle", F.substring("date", 1, 7).alias("month"), "username", F.col("date").alias("day"),
+        F.unix_seconds("rev_ts").alias("second"),
+    ).alias("facts")
+    rows = edits.select("load_id", "revid", facts)
+    later = max(since, 1)
+    touched = rows.filter(F.col("load_id") >= later).select("revid").distinct()
+    before = F.lag("facts").over(Window.partitionBy("revid").orderBy("load_id")).alias("before")
+    versions = rows.join(touched, "revid", "left_semi").select("load_id", "facts", before).filter(F.col("load_id") >= later)
+    added = versions.select("load_id", "facts", F.lit(1).cast("long").alias("change"))
+    replaced = versions.filter("before is not null")
+    changes = added.unionByName(replaced.select("load_id", F.col("before").alias("facts"), F.lit(-1).cast("long").alias("change")))
+    if since <= 0:
+        dump = rows.filter("load_id = 0")
+        changes = changes.unionByName(dump.select("load_id", "facts", F.lit(1).cast("long").alias("change")))
+    return changes.select("load_id", "facts.*", "change")
+
+
+def refresh_counts(spark: SparkSession, tables: HistoryTables, since: int = 0) -> None:
+    """Bring the counts and thresholds in line with the loads from number ``since`` on.
+
+    Each load has its own partition of changes, written anew, so a run that
+    stopped can be repeated. Thresholds are computed for the users that the
+    loads touch, from their edits per second; other users keep theirs.
     """
-    pending = _pending_deltas(spark, tables)
-    if pending is None:
-        return _compacted_through(spark, tables)
-    upto = pending.agg(F.max("run_seq")).first()[0]
-    if upto is None:
-        return _compacted_through(spark, tables)
-    touched = pending.select("bucket").distinct()
-    newest = latest_per_key(_pending_deltas(spark, tables, upto), ["revid"], EDIT_VERSION).drop("run_seq")
-    base = read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA).join(touched, "bucket", "left_semi")
-    folded = base.join(newest.select("revid"), "revid", "left_anti").unionByName(newest)
-    staging = f"{tables.run_folder()}/compacted_edits"
-    folded.write.parquet(staging)
-    try:
-        rebalanced(spark.read.parquet(staging), ["bucket"]).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(tables.edits)
-    finally:
-        remove_own_folder(spark, staging)
-    spark.createDataFrame([(int(upto),)], "through_seq bigint").write.mode("append").parquet(
-        tables.edit_compaction_log
+    run = tables.run_folder()
+    _revision_changes(stored_edits(spark, tables), since).write.parquet(f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes")
+    for name, keys in CHANGES.items():
+        # Changes that cancel out are kept, so that every load rewrites its partition.
+        sums = changes.groupBy("load_id", *keys).agg(F.sum("change").alias("change"))
+        replace_partitions(sums, tables.changes(name), ["load_id"])
+    users = changes.select("username").distinct()
+    seconds = _summed(spark, tables, "second_changes", users)
+    fresh = seconds.groupBy("username").agg(
+        F.expr("sum(count) div count(*)").alias("count"), F.sum("count").alias("total_edits"),
+        F.count("*").alias("active_buckets"),
     )
-    return upto
-
+    if table_exists(spark, tables.user_baseline):
+        stored = read_table(spark, tables.user_baseline)
+        fresh = fresh.unionByName(stored.join(users, "username", "left_anti"))
+    replace_table(fresh, tables.user_baseline)
+    remove_own_folder(spark, run)
 
-def _monthly_changes(edits: DataFrame, sign: int = 1) -> DataFrame:
-    """How many revisions ``edits`` adds to each title and month (or takes away, with ``sign`` -1)."""
-    counts = history.article_monthly_counts(edits)
-    return counts.select("arttitle", "month", (F.col("count") * sign).alias("change"))
 
-
-def _change_monthly_revisions(
-    spark: SparkSession, tables: HistoryTables, changes: DataFrame, run_seq: int, run_folder: str
-) -> None:
-    """Add ``changes`` to the stored revisions per title and month; other months are not rewritten.
-
-    Each row keeps the last run that changed it and by how much. If a run
-    stopped before its edits were stored, the next one has the same number and
-    first takes the earlier changes back. Titles without revisions stay as 0.
-    """
-    path, changes_path = tables.article_monthly_revisions, f"{run_folder}/monthly_changes"
-    changes.groupBy("arttitle", "month").agg(F.sum("change").alias("change")).withColumn(
-        "part_month", F.col("month")
-    ).write.parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    rows = changes.withColumn("count", F.lit(0).cast("long"))
-    if table_exists(spark, path):
-        stored = read_table(spark, path, schema=MONTHLY_SCHEMA)
-        kept = stored.filter(F.col("run_seq") != run_seq).join(changes, MONTHLY_KEYS, "left_semi")
-        undone = stored.filter(F.col("run_seq") == run_seq).withColumn("count", F.col("count") - F.col("change"))
-        before = kept.unionByName(undone).withColumn("change", F.lit(0).cast("long")).drop("run_seq")
-        rows = rows.unionByName(before)
-    fresh = rows.groupBy(MONTHLY_KEYS).agg(F.sum("count").alias("before"), F.sum("change").alias("change"))
-    fresh = fresh.select(
-        "arttitle", "month", (F.col("before") + F.col("change")).alias("count"), "change",
-        F.lit(run_seq).cast("long").alias("run_seq"), "part_month",
-    )
-    upsert(fresh, path, keys=MONTHLY_KEYS, partition_by=["part_month"])
+def _summed(spark: SparkSession, tables: HistoryTables, name: str, users: DataFrame | None = None) -> DataFrame:
+    """Current counts of a table of changes: its keys with at least one revision, optionally of some users."""
+    stored = spark.read.parquet(tables.changes(name))
+    if users is not None:
+        stored = stored.join(users, "username", "left_semi")
+    return stored.groupBy(*CHANGES[name]).agg(F.sum("change").alias("count")).filter("count > 0")
 
 
 def monthly_revisions(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     """``arttitle, month, count``: current revisions of each title and month that has any."""
-    stored = read_table(spark, tables.article_monthly_revisions, schema=MONTHLY_SCHEMA)
-    return stored.filter("count > 0").select("arttitle", "month", "count")
+    return _summed(spark, tables, "monthly_changes")
+
+
+def daily_revisions(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """``username, day, count``: current revisions of each user and day that has any."""
+    return _summed(spark, tables, "daily_changes")
 
 
-def load_history(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> HistoryTables:
+def load_history(lines: DataFrame, root: str) -> HistoryTables:
     """Load a history dump: quarantine bad lines, upsert valid ones by revision id.
 
     Within the dump the line read last wins (greatest ``src_file``, then
     ``byte_offset``). Rows already stored whose revision is not in the dump
     are kept; running twice leaves the table unchanged.
     """
-    spark = lines.sparkSession
     tables = HistoryTables(root)
-    run = tables.run_folder()
-    try:
-        staged = stage_parsed_lines(lines.withColumn("load_id", F.lit(0)), f"{run}/lines")
-        quarantine_rejects(staged, tables.edit_rejects)
-        merge_edit_versions(staged.filter(F.col("status") == VALID), tables, run, buckets)
-    finally:
-        remove_own_folder(spark, run)
+    _load(lines.withColumn("load_id", F.lit(0)), tables, tables.edit_rejects)
     return tables
 
 
-def apply_history_updates(update_lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> HistoryTables:
+def apply_history_updates(update_lines: DataFrame, root: str) -> HistoryTables:
     """Apply later loads (``load_id`` 1, 2, ...) to the edit table.
 
     For each revision the version from the highest load wins, within a load
     the greatest byte offset. Invalid update lines are quarantined and change
-    nothing. Only buckets holding affected revisions are rewritten.
+    nothing. Only the partitions of these loads are written.
     """
-    spark = update_lines.sparkSession
     tables = HistoryTables(root)
+    _load(update_lines, tables, tables.update_rejects)
+    return tables
+
+
+def _load(lines: DataFrame, tables: HistoryTables, rejects: str) -> None:
     run = tables.run_folder()
-    try:
-        staged = stage_parsed_lines(update_lines, f"{run}/lines")
-        quarantine_rejects(staged, tables.update_rejects)
-        merge_edit_versions(staged.filter(F.col("status") == VALID), tables, run, buckets)
-    finally:
-        remove_own_folder(spark, run)
+    staged = stage_parsed_lines(lines, f"{run}/lines")
+    quarantine_rejects(staged, rejects)
+    merge_edit_versions(staged.filter(F.col("status") == VALID), tables)
+    remove_own_folder(lines.sparkSession, run)
+
+
+def archive_live_edits(messages: DataFrame, root: str) -> HistoryTables:
+    """Add captured live edits to the edit table as its last load; quarantine the other messages.
+
+    A live edit replaces the row of its revision from history. Among live edits
+    of one revision the latest arrival wins, then the greatest log partition and
+    offset. Messages without a real edit time are set aside like unusable ones.
+    """
+    tables, run = HistoryTables(root), HistoryTables(root).run_folder()
+    parsed = parse_live_messages(messages)
+    reason = F.coalesce("reason", F.when(F.col("rev_ts").isNull(), F.lit("bad_timestamp"))).alias("reason")
+    parsed = parsed.select(*EDIT_COLUMNS, "rev_ts", "arrival_ts", *MESSAGE_KEY, "value", reason)
+    distinct_messages(parsed).write.parquet(f"{run}/messages")
+    parsed = messages.sparkSession.read.parquet(f"{run}/messages")
+    rejects = parsed.filter("reason is not null").select(*MESSAGE_KEY, "value", "reason")
+    upsert(rejects, tables.live_rejects, MESSAGE_KEY)
+    # The place in the order of arrival stands for the file, as text that sorts alike.
+    place = F.format_string("live-%020d-%010d", F.unix_micros("arrival_ts"), "partition_id")
+    edits = parsed.filter("reason is null").withColumn("src_file", place)
+    edits = edits.withColumn("byte_offset", F.col("msg_offset")).withColumn("load_id", F.lit(LIVE_LOAD))
+    merge_edit_versions(edits, tables)
+    remove_own_folder(messages.sparkSession, run)
     return tables
 
 
-def run_history_batch(lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> HistoryTables:
+def run_history_batch(lines: DataFrame, root: str) -> HistoryTables:
     """The history batch job: edit table, quarantine, daily and monthly article counts, daily user counts.
 
     The dump is parsed once; counts are per line (repeats count) and replace
     stored counts with the same key, so a rerun does not add up.
     """
-    spark = lines.sparkSession
     tables = HistoryTables(root)
     run = tables.run_folder()
-    try:
-        staged = stage_parsed_lines(lines.withColumn("load_id", F.lit(0)), f"{run}/lines")
-        quarantine_rejects(staged, tables.edit_rejects)
-        valid = staged.filter(F.col("status") == VALID)
-        merge_edit_versions(valid, tables, run, buckets)
-        daily = history.article_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))
-        upsert(daily, tables.article_daily_counts, keys=["arttitle", "day"], partition_by=["month"])
-        monthly = history.article_monthly_counts(valid).withColumn("part_month", F.col("month"))
-        upsert(monthly, tables.article_monthly_counts, keys=["arttitle", "month"], partition_by=["part_month"])
-        by_user = history.user_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))
-        upsert(by_user, tables.user_daily_counts, keys=["username", "day"], partition_by=["month"])
-    finally:
-        remove_own_folder(spark, run)
+    staged = stage_parsed_lines(lines.withColumn("load_id", F.lit(0)), f"{run}/lines")
+    quarantine_rejects(staged, tables.edit_rejects)
+    valid = staged.filter(F.col("status") == VALID)
+    merge_edit_versions(valid, tables)
+    daily = history.article_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))
+    upsert(daily, tables.article_daily_counts, keys=["arttitle", "day"], partition_by=["month"])
+    monthly = history.article_monthly_counts(valid).withColumn("part_month", F.col("month"))
+    upsert(monthly, tables.article_monthly_counts, keys=["arttitle", "month"], partition_by=["part_month"])
+    by_user = history.user_daily_counts(valid).withColumn("month", F.substring("day", 1, 7))
+    upsert(by_user, tables.user_daily_counts, keys=["username", "day"], partition_by=["month"])
+    remove_own_folder(lines.sparkSession, run)
     return tables
 
 
@@ -430,6 +331,13 @@ def write_user_baseline(lines: DataFrame, root: str, grain: str = "1 second") ->
     return tables
 
 
+def write_hourly_profile(lines: DataFrame, root: str) -> HistoryTables:
+    """Write each user's mean edits per active second by hour of day, replacing earlier rows of the same hours."""
+    tables = HistoryTables(root)
+    upsert(history.hourly_profile(validate_edits(lines)), tables.hourly_profile, keys=["username", "hour"])
+    return tables
+
+
 def edit_table(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     """Current rows of the edit table without storage columns."""
     return current_edits(spark, tables).select(*EDIT_COLUMNS, "rev_ts", "load_id")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.operators import monitor
+from editpulse.operators import core, monitor
 from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS, parse_edit_lines
 from editpulse.plans import batch, history_jobs
 from editpulse.plans.history_jobs import (
@@ -29,13 +29,25 @@ from editpulse.plans.history_jobs import (
     write_user_baseline,
 )
 from editpulse.session import new_run_folder
-from editpulse.sinks.catalog import create_tables
+from editpulse.sinks.catalog import HISTORY_TABLES, LIVE_TABLES, create_tables
 from editpulse.sinks.messages import publish_messages
 from editpulse.sinks.tables import read_table, table_exists, upsert
 from editpulse.sources.keyed_counts import parse_keyed_counts, read_keyed_count_lines
 from editpulse.sources.messages import read_message_stream
 from editpulse.streaming import live, replay
 
+ACCOUNT_OVERVIEW = """
+    SELECT username, sum(history_edits) AS history_edits, sum(live_edits) AS live_edits,
+           sum(flagged_seconds) AS flagged_seconds
+    FROM (
+        SELECT username, count(*) AS history_edits, 0L AS live_edits, 0L AS flagged_seconds
+        FROM {database}.current_edits GROUP BY username
+        UNION ALL SELECT username, 0L, sum(count), 0L FROM {database}.current_user_counts GROUP BY username
+        UNION ALL SELECT username, 0L, 0L, count(*) FROM {database}.current_flags GROUP BY username
+    )
+    GROUP BY username"""
+
+
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root or new_run_folder(spark, name)
 
@@ -129,9 +141,35 @@ def article_monthly_counts_after_updates(
 ) -> DataFrame:
     """Revisions per title and month over the merged edit table."""
     tables = _history_with_updates(spark, data_dir, root)
+    history_jobs.refresh_counts(spark, tables)
     return history_jobs.monthly_revisions(spark, tables)
 
 
+def refresh_history_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the dump, then the later loads, and bring all counts and thresholds up to date after each.
+
+    Returns the stored edits per user and day.
+    """
+    tables = load_history(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
+    history_jobs.refresh_counts(spark, tables)
+    apply_history_updates(batch.edit_log_update_lines(spark, data_dir), tables.root)
+    history_jobs.refresh_counts(spark, tables, since=1)
+    return history_jobs.daily_revisions(spark, tables)
+
+
+def archive_live_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the dump and add the captured live edits; return the edit table."""
+    tables = load_history(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
+    messages = batch.messages(spark, data_dir).filter(F.col("topic") == EDIT_TOPIC)
+    history_jobs.archive_live_edits(messages, tables.root)
+    return edit_table(spark, tables).select(*EDIT_COLUMNS, "rev_ts")
+
+
+def core_editors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user of the dump sits among users who edit many articles that such users edit."""
+    return core.core_editors(batch.valid_edits(spark, data_dir))
+
+
 def history_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the history batch job; return the stored article monthly counts."""
     tables = run_history_batch(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
@@ -144,6 +182,12 @@ def build_user_baseline(spark: SparkSession, data_dir: str, root: str | None = N
     return read_table(spark, tables.user_baseline, ["username", "count", "total_edits", "active_buckets"])
 
 
+def baseline_hourly_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write each user's edit rate by UTC hour of day from history; return the table."""
+    tables = history_jobs.write_hourly_profile(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
+    return read_table(spark, tables.hourly_profile)
+
+
 def preview_edits(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
     """The first ``n`` rows of the edit table by numeric revision id; loads the history where ``root`` has no table."""
     if root and table_exists(spark, HistoryTables(root).edits):
@@ -187,9 +231,14 @@ def run_live_monitor(
     root = _root(spark, root, "live")
     folder = f"{root}/_replay"
     per_slice = replay.write_replay_files(batch.messages(spark, data_dir), folder, slices)
+    now = {"availableNow": True}
     stream = read_message_stream(spark, folder, max_files_per_trigger=per_slice)
-    query = live.start_live_monitor(stream, root, baseline_path=baseline_path, trigger={"availableNow": True})
-    query.awaitTermination()
+    started = [
+        live.start_live_monitor(stream, root, baseline_path=baseline_path, trigger=now),
+        live.start_message_quarantine(read_message_stream(spark, folder), root, trigger=now),
+    ]
+    for query in started:
+        query.awaitTermination()
     return live.LiveTables(root)
 
 
@@ -220,9 +269,7 @@ def stream_upsert_user_counts(spark: SparkSession, data_dir: str, root: str | No
 def compact_user_count_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold the per-batch user counts into one snapshot and return it."""
     tables = run_live_monitor(spark, data_dir, root)
-    through = live.compact(spark, tables.user_counts, live.USER_KEYS)
-    snapshot = f"{tables.user_counts}_compacted/through_batch={through}"
-    return spark.read.parquet(snapshot).select("username", "proc_time", "count")
+    return live.compact(spark, tables.user_counts, live.USER_KEYS)
 
 
 def append_mode_user_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -244,3 +291,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     return monitor.dashboard_refresh(
         live.stored_totals(spark, tables), live.stored_flags(spark, tables), live.stored_user_counts(spark, tables)
     )
+
+
+def account_overview(
+    spark: SparkSession, data_dir: str, root: str | None = None, database: str = "accounts"
+) -> DataFrame:
+    """Each account's history edits, live edits and flagged seconds, by SQL over the declared tables.
+
+    Loads the history and all later loads and drains the message log first. An
+    earlier declaration of ``database`` is replaced; its data stays.
+    """
+    tables = _history_with_updates(spark, data_dir, root)
+    run_live_monitor(spark, data_dir, tables.root)
+    create_tables(spark, database, tables.root, [*HISTORY_TABLES, *LIVE_TABLES], reset=True)
+    return spark.sql(ACCOUNT_OVERVIEW.format(database=f"`{database}`"))

@@ -1,17 +1,19 @@
 """Result tables on Parquet with key-based upserts.
 
-A result table is a Parquet folder with a declared key. ``upsert`` merges new
-rows into it: a stored row whose key appears in the new rows is replaced,
-other stored rows are kept. With ``version`` columns the newest version of a
-key wins instead, so applying the same input twice, or inputs out of order,
-gives the same table.
-
-When the table is partitioned, only partitions that receive new rows are
-read, merged and rewritten (dynamic partition overwrite); keys must determine
-their partition. The merged rows are first written to a staging folder next
-to the table, because Spark cannot overwrite a path it is reading; the staging
-folder is removed once the table is rewritten. The write is not atomic across
-partitions, so one writer per table is assumed.
+A result table is a folder with a declared key. ``upsert`` merges new rows into
+it: a stored row whose key appears in the new rows is replaced, other stored
+rows are kept. With ``version`` columns the newest version of a key wins
+instead, so applying the same input twice, or inputs out of order, gives the
+same table. One writer per table is assumed.
+
+A write that fails leaves the stored rows readable:
+
+* A table without partitions has two copies. ``replace_table`` writes the one that
+  is not in use; Spark marks it complete at the end, and from then on readers
+  find the new rows. Readers that started before still find theirs.
+* A partitioned table gets whole new partitions by dynamic overwrite, which
+  moves them into place once all are written. Only partitions that receive new
+  rows are read, merged and rewritten; keys must determine their partition.
 """
 
 from __future__ import annotations
@@ -20,20 +22,39 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editpulse.operators.versions import latest_per_key
 
+COPIES = ("copy-a", "copy-b")
+
 
 def _file_system(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder exists at ``path`` (a file-system check, no read)."""
+def table_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the current rows of the table at ``path``, None before its first complete write."""
     jvm_path, fs = _file_system(spark, path)
-    return bool(fs.exists(jvm_path))
+    if not fs.exists(jvm_path):
+        return None
+    complete, copies = [], 0
+    for copy in COPIES:
+        folder, _ = _file_system(spark, f"{path.rstrip('/')}/{copy}")
+        mark, _ = _file_system(spark, f"{path.rstrip('/')}/{copy}/_SUCCESS")
+        copies += fs.exists(folder)
+        if fs.exists(mark):
+            complete.append((fs.getFileStatus(mark).getModificationTime(), folder.toString()))
+    if copies:
+        return max(complete)[1] if complete else None
+    return path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table lies at ``path`` (a file-system check, no read)."""
+    return table_folder(spark, path) is not None
 
 
 def read_table(
@@ -44,7 +65,7 @@ def read_table(
     A partitioned table that never got a row holds no file to infer its columns
     from; pass its ``schema`` where that can happen.
     """
-    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(table_folder(spark, path) or path)
     return df.select(*columns) if columns else df
 
 
@@ -64,11 +85,29 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str] | None):
-    writer = rebalanced(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    return writer
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the rows of the unpartitioned table at ``path``; it may read the table's current rows."""
+    current = table_folder(df.sparkSession, path) or ""
+    unused = COPIES[current.endswith(COPIES[0])]
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{unused}")
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace whole partitions: every partition present in ``df`` gets exactly its rows.
+
+    Other partitions are kept. ``df`` must not read from ``path``.
+    """
+    writer = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def only_partitions(stored: DataFrame, incoming: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The stored rows of the partitions in ``incoming``, by a filter that keeps Spark from reading others."""
+    for column in partition_by:
+        values = [row[0] for row in incoming.select(column).distinct().collect()]
+        same = F.col(column).isin([value for value in values if value is not None])
+        stored = stored.filter(same | F.col(column).isNull() if None in values else same)
+    return stored
 
 
 def upsert(
@@ -87,30 +126,23 @@ def upsert(
     spark = df.sparkSession
     if not table_exists(spark, path):
         incoming = latest_per_key(df, keys, version) if version else df
-        _writer(incoming, partition_by).parquet(path)
+        replace_partitions(incoming, path, partition_by) if partition_by else replace_table(incoming, path)
         return
+    # The merge reads the new rows up to three times; they are computed once.
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
-    try:
-        # The merge reads the new rows up to three times; they are computed once.
-        df.write.parquet(f"{staging}/incoming")
-        incoming = read_table(spark, f"{staging}/incoming", schema=df.schema)
-        stored = read_table(spark, path, schema=df.schema).select(df.columns)
-        if partition_by:
-            touched = incoming.select(*partition_by).distinct()
-            stored = stored.join(touched, list(partition_by), "left_semi")
-        if version:
-            merged = latest_per_key(stored.unionByName(incoming), keys, version)
-        else:
-            merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+    df.write.parquet(f"{staging}/incoming")
+    incoming = read_table(spark, f"{staging}/incoming", schema=df.schema)
+    stored = read_table(spark, path, schema=df.schema).select(df.columns)
+    if partition_by:
+        stored = only_partitions(stored, incoming, partition_by)
+    if version:
+        merged = latest_per_key(stored.unionByName(incoming), keys, version)
+    else:
+        merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+    if partition_by:
+        # Spark can't overwrite partitions that it is reading.
         merged.write.parquet(f"{staging}/merged")
-        _writer(read_table(spark, f"{staging}/merged", schema=merged.schema), partition_by).parquet(path)
-    finally:
-        remove_own_folder(spark, staging)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace whole partitions: every partition present in ``df`` gets exactly its rows.
-
-    Other partitions are kept. ``df`` must not read from ``path``.
-    """
-    _writer(df, partition_by).parquet(path)
+        replace_partitions(read_table(spark, f"{staging}/merged", schema=merged.schema), path, partition_by)
+    else:
+        replace_table(merged, path)
+    remove_own_folder(spark, staging)

@@ -31,10 +31,10 @@ def parse_keyed_counts(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("value"), ",", -1)
     n_fields = F.coalesce(F.size(fields), F.lit(0))
     raw_id = F.trim(F.get(fields, 0))
-    unquoted_id = F.regexp_replace(raw_id, r'^"(.*)"$', "$1")
+    unquoted_id = F.regexp_replace(raw_id, r'^"(.*)"\z', "$1")
     raw_count = F.trim(F.get(fields, 1))
-    count = F.when(raw_count.rlike(r"^-?[0-9]+$"), raw_count.try_cast("bigint"))
-    id_ok = unquoted_id.rlike(r"^[0-9]+$")
+    count = F.when(raw_count.rlike(r"^-?[0-9]+\z"), raw_count.try_cast("bigint"))
+    id_ok = unquoted_id.rlike(r"^[0-9]+\z")
     reason = (
         F.when(n_fields != 2, F.lit(FIELD_COUNT))
         .when(~F.coalesce(id_ok, F.lit(False)), F.lit(BAD_ID))

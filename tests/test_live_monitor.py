@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from messages import burst_rows, messages_df
 from editpulse.operators import counts, detect, parse
 from editpulse.plans import batch, jobs
+from editpulse.sinks.tables import replace_table
 from editpulse.sources.messages import read_message_stream
 from editpulse.streaming import live
 
@@ -72,45 +73,23 @@ def test_bursts_across_batches_restart_and_late_data(spark, scratch):
         ("2018-06-01 00:00:00", 121), ("2018-06-01 00:00:30", 1)}
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
+def test_repeated_batch_changes_nothing(spark, scratch):
     tables = live.LiveTables(scratch)
-    rows = burst_rows("w", 2, 0, 101, 0) + burst_rows("x", 2, 0, 5, 200)
-    edits = parse.normalize_live_edits(messages_df(spark, rows)).select("username", "proc_time")
-    live.process_live_batch(edits, 0, tables)
-    live.process_live_batch(edits, 1, tables)
-    before = _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"])
-    live.process_live_batch(edits, 1, tables)
-    after = _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"])
-    assert before == after == {("w", "2018-06-01 00:00:02", 202), ("x", "2018-06-01 00:00:02", 10)}
-    assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("w", 202)}
-
-
-def test_automatic_compaction_keeps_results(spark, scratch):
-    tables = live.LiveTables(scratch)
-    for i, user in enumerate(["a", "b", "a", "c", "a"]):
-        rows = burst_rows(user, i % 2, 0, 2, 100 * i)
-        edits = parse.normalize_live_edits(messages_df(spark, rows)).select("username", "proc_time")
-        live.process_live_batch(edits, i, tables, compact_every=2)
-    assert live.compacted_through(spark, tables.user_counts) == 2  # the last batch may still be replayed
-    assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == {
-        ("a", "2018-06-01 00:00:00", 6), ("b", "2018-06-01 00:00:01", 2), ("c", "2018-06-01 00:00:01", 2)}
-    assert _as_set(live.stored_totals(spark, tables), ["proc_time", "count"]) == {
-        ("2018-06-01 00:00:00", 6), ("2018-06-01 00:00:01", 4)}
-
-
-def test_compaction_is_idempotent_and_keeps_keys(spark, scratch):
-    tables = live.LiveTables(scratch)
-    a = parse.normalize_live_edits(messages_df(spark, burst_rows("a", 1, 0, 3, 0))).select("username", "proc_time")
-    b = parse.normalize_live_edits(messages_df(spark, burst_rows("b", 2, 0, 4, 10))).select("username", "proc_time")
-    live.process_live_batch(a, 0, tables)
-    live.process_live_batch(b, 1, tables)
-    assert live.compact(spark, tables.user_counts, live.USER_KEYS) == 1
-    assert live.compact(spark, tables.user_counts, live.USER_KEYS) == 1
-    live.process_live_batch(a, 2, tables)
-    expected = {("a", "2018-06-01 00:00:01", 6), ("b", "2018-06-01 00:00:02", 4)}
-    assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == expected
-    assert live.compact(spark, tables.user_counts, live.USER_KEYS) == 2
-    assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == expected
+    schema = "username string, proc_time string, count bigint"
+    first, second = "2018-06-01 00:00:02", "2018-06-01 00:00:03"
+    batches = [[("w", first, 101), ("x", first, 5), (None, first, 106)], [("x", first, 7), ("x", second, 1), (None, first, 108)]]
+    for batch_id in (0, 1, 1):
+        live.store_live_counts(spark.createDataFrame(batches[batch_id], schema), batch_id, tables)
+        assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("w", 101)}
+    users = {("w", first, 101), ("x", first, 7), ("x", second, 1)}
+    assert _as_set(live.stored_user_counts(spark, tables), ["username", "proc_time", "count"]) == users
+    assert _as_set(live.stored_totals(spark, tables), ["proc_time", "count"]) == {(first, 108)}
+    for _ in range(2):
+        compacted = live.compact(spark, tables.user_counts, live.USER_KEYS)
+        assert _as_set(compacted, ["username", "proc_time", "count"]) == users and compacted.count() == 3
+    live.store_live_counts(spark.createDataFrame([("w", second, 2)], schema), 2, tables)
+    compacted = live.compact(spark, tables.user_counts, live.USER_KEYS)
+    assert _as_set(compacted, ["username", "proc_time", "count"]) == users | {("w", second, 2)}
 
 
 def test_partial_window_counts_as_a_last_write_store_holds_them(spark):
@@ -149,12 +128,24 @@ def test_baseline_detector_reads_threshold_table(spark, scratch):
                           ).write.parquet(baseline_path)
     rows = (burst_rows("at_limit", 0, 100, 100, 0) + burst_rows("over", 0, 200, 101, 100)
             + burst_rows("split", 1, 1900, 120, 300))
-    edits = parse.normalize_live_edits(messages_df(spark, rows)).select("username", "proc_time")
+    counted = counts.user_edit_counts(parse.normalize_live_edits(messages_df(spark, rows)))
     tables = live.LiveTables(f"{scratch}/live")
-    live.process_live_batch(edits, 0, tables, baseline_path=baseline_path)
+    live.store_live_counts(counted, 0, tables, baseline_path=baseline_path)
     assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("at_limit", 100), ("split", 120)}
 
 
+def test_rewritten_baseline_applies_from_the_next_micro_batch(spark, scratch):
+    path, schema = f"{scratch}/baseline", "username string, count bigint, total_edits bigint, active_buckets bigint"
+    replace_table(spark.createDataFrame([("u", 50, 50, 1)], schema), path)
+    _write_file(messages_df(spark, burst_rows("u", 0, 100, 20, 0)), f"{scratch}/in")
+    tables = _run(spark, f"{scratch}/in", f"{scratch}/live", baseline_path=path)
+    assert live.stored_flags(spark, tables).count() == 0
+    replace_table(spark.createDataFrame([("u", 10, 10, 1)], schema), path)
+    _write_file(messages_df(spark, burst_rows("u", 1, 1100, 20, 50)), f"{scratch}/in")
+    tables = _run(spark, f"{scratch}/in", f"{scratch}/live", baseline_path=path)
+    assert _as_set(live.stored_flags(spark, tables), ["proc_time", "count"]) == {("2018-06-01 00:00:01", 20)}
+
+
 def test_append_feed_emits_closed_windows_only(spark, data_root, scratch):
     data_dir = str(data_root / "sf0.001")
     feed = jobs.append_mode_user_counts(spark, data_dir, scratch)
@@ -220,13 +211,3 @@ def test_messages_out_of_order_are_all_counted(spark, scratch, data_root):
     columns = ["username", "proc_time", "count"]
     assert _as_set(live.stored_user_counts(spark, tables), columns) == _as_set(expected, columns)
     assert _as_set(live.stored_flags(spark, tables), columns) == _as_set(expected.filter("count > 100"), columns)
-
-
-def test_replay_after_compaction_keeps_the_flag(spark, scratch):
-    tables = live.LiveTables(scratch)
-    parts = [burst_rows("u", 0, 0, 80, 0), burst_rows("u", 0, 0, 40, 80)]
-    edits = [parse.normalize_live_edits(messages_df(spark, p)).select("username", "proc_time") for p in parts]
-    for i, part in enumerate(edits):
-        live.process_live_batch(part, i, tables, compact_every=1)
-    live.process_live_batch(edits[1], 1, tables, compact_every=1)
-    assert _as_set(live.stored_flags(spark, tables), ["username", "count"]) == {("u", 120)}

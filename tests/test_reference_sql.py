@@ -20,12 +20,13 @@ BATCH_QUERIES = [
     "flagged_user_profiles", "new_user_bursts", "duplicate_deliveries", "offset_gaps",
     "ingest_lag_by_second", "silent_seconds", "latest_flags", "latest_flagged_user",
     "latest_flagged_user_activity", "recent_user_activity", "total_trend", "trend_range",
-    "activity_histogram", "busiest_ingest_seconds", "top_live_editors",
+    "activity_histogram", "busiest_ingest_seconds", "top_live_editors", "unexpected_traffic",
 ]
 JOB_QUERIES = [
     "validate_edits", "edit_rejects", "message_rejects", "read_keyed_counts",
     "load_edit_history", "upsert_edit_history_updates", "changed_revisions",
-    "article_monthly_counts_after_updates", "preview_edits",
+    "article_monthly_counts_after_updates", "preview_edits", "refresh_history_tables", "archive_live_edits",
+    "baseline_hourly_profile", "account_overview",
 ]
 FOLDERS = ["sf0.01", "odd"]
 

@@ -21,7 +21,7 @@ def test_history_batch_repeats(spark, scratch, kind):
     lines = spark.createDataFrame(rows, "src_file string, byte_offset bigint, value string")
     seen = set()
     for _ in range(3):
-        tables = jobs.run_history_batch(lines, scratch, buckets=2)
+        tables = jobs.run_history_batch(lines, scratch)
         edits = jobs.edit_table(spark, tables)
         seen.add(tuple(sorted(row["revid"] for row in edits.collect())))
     assert seen == {tuple(str(i + 1) for i in range(sum(line.startswith("REVISION") for line in LOGS[kind])))}
@@ -37,9 +37,9 @@ def test_change_audit_compares_with_the_dump_however_loads_are_grouped(spark, sc
     loads = [lines(1, "B", "B", None, "A"), lines(2, "A", "C", None, "B")]
     found = []
     for folder, groups in (("one", [loads[0].union(loads[1])]), ("two", loads)):
-        jobs.load_history(dump, f"{scratch}/{folder}", buckets=2)
+        jobs.load_history(dump, f"{scratch}/{folder}")
         for group in groups:
-            tables = jobs.apply_history_updates(group, f"{scratch}/{folder}", buckets=2)
+            tables = jobs.apply_history_updates(group, f"{scratch}/{folder}")
         changed = jobs.changed_revisions(spark, tables).select("revid", "old_arttitle", "new_arttitle", "load_id")
         found.append([tuple(row) for row in changed.collect()])
     assert found == [[("1", "A", "C", 2)]] * 2

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from editpulse.operators.review import peer_review_candidates
 from editpulse.plans import batch, jobs
-from editpulse.plans.history_jobs import HistoryTables, compact_edits, edit_table
+from editpulse.plans.history_jobs import HistoryTables, edit_table
 from editpulse.sinks.catalog import LIVE_TABLES, create_tables
 from editpulse.sinks.tables import read_table
 from editpulse.streaming import live
@@ -54,15 +54,12 @@ def test_catalog_tables_read_job_output(spark, data_root, scratch):
     spark.sql("DROP DATABASE history_test CASCADE")
 
 
-def test_views_show_current_rows_after_updates_and_compaction(spark, data_root, scratch):
+def test_views_show_current_rows_after_updates(spark, data_root, scratch):
     data_dir = str(data_root / "sf0.001")
     seen = jobs.current_edits_by_sql(spark, data_dir, scratch, "edits_test")
     tables = HistoryTables(scratch)
     assert seen.where("load_id > 0").count() > 0
     assert same_rows(seen, edit_table(spark, tables))
-    compact_edits(spark, tables)
-    create_tables(spark, "edits_test", scratch, reset=True)
-    assert same_rows(spark.table("edits_test.current_edits"), edit_table(spark, tables))
     spark.sql("DROP DATABASE edits_test CASCADE")
 
 

@@ -66,3 +66,12 @@ def test_text_files_of_one_name_in_two_folders_keep_their_own_offsets(spark, scr
         Path(scratch, folder, "log.txt").write_text(text)
     found = read_edit_log_text(spark, f"{scratch}/*").select("value", "byte_offset").collect()
     assert {tuple(row) for row in found} == {("one", 0), ("three", 4), ("seven", 0), ("ten", 6)}
+
+
+def test_count_files_with_carriage_returns_are_set_aside(spark):
+    from editpulse.sources.keyed_counts import parse_keyed_counts
+
+    lines = [("6\r,7", "bad_id"), ("5,12\r", "bad_count"), ('"8"\r,1', "bad_id"), ("5,12", None)]
+    rows = [("f", i, line) for i, (line, _) in enumerate(lines)]
+    parsed = parse_keyed_counts(spark.createDataFrame(rows, "src_file string, byte_offset bigint, value string"))
+    assert {(r["value"], r["reason"]) for r in parsed.collect()} == set(lines)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from editpulse.operators import history
 from editpulse.plans import batch, history_jobs
-from editpulse.sinks.tables import read_table, upsert
+from editpulse.sinks.tables import only_partitions, read_table, replace_partitions, replace_table, upsert
 
 
 def _rows(df):
@@ -17,58 +18,107 @@ def _edits(spark, root):
     return _rows(history_jobs.edit_table(spark, history_jobs.HistoryTables(root)))
 
 
-def _monthly(spark, root):
-    return _rows(history_jobs.monthly_revisions(spark, history_jobs.HistoryTables(root)))
+def _counts(spark, root):
+    """The stored counts and thresholds, as the jobs keep them and recounted from the edit table."""
+    tables = history_jobs.HistoryTables(root)
+    edits = history_jobs.edit_table(spark, tables)
+    kept = [
+        history_jobs.monthly_revisions(spark, tables), history_jobs.daily_revisions(spark, tables),
+        read_table(spark, tables.user_baseline),
+    ]
+    recounted = [history.article_monthly_counts(edits), history.user_daily_counts(edits), history.user_baseline(edits)]
+    return [_rows(df) for df in kept], [_rows(df) for df in recounted]
 
 
-def _recounted(spark, root):
-    edits = history_jobs.edit_table(spark, history_jobs.HistoryTables(root))
-    return _rows(edits.groupBy("arttitle", F.substring("date", 1, 7).alias("month")).count())
-
-
-def test_loads_in_one_or_several_runs_give_the_same_table(spark, data_root, scratch):
-    data_dir = str(data_root / "sf0.01")
+def test_tables_follow_the_loads_however_these_are_grouped(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
     lines = batch.edit_log_lines(spark, data_dir)
     updates = batch.edit_log_update_lines(spark, data_dir)
     one, several = f"{scratch}/one", f"{scratch}/several"
+
     history_jobs.load_history(lines, one)
     history_jobs.apply_history_updates(updates, one)
+    history_jobs.refresh_counts(spark, history_jobs.HistoryTables(one))
+
     history_jobs.load_history(lines, several)
-    history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 6), several)
-    history_jobs.apply_history_updates(updates.filter(F.col("load_id") > 6), several)
-    assert _edits(spark, one) == _edits(spark, several)
-    assert _monthly(spark, one) == _monthly(spark, several) == _recounted(spark, one)
-    # Applying the same loads again changes nothing.
+    history_jobs.refresh_counts(spark, history_jobs.HistoryTables(several))
+    for since, until in ((1, 6), (7, 12)):
+        history_jobs.apply_history_updates(updates.filter(F.col("load_id").between(since, until)), several)
+        history_jobs.refresh_counts(spark, history_jobs.HistoryTables(several), since)
+
     before = _edits(spark, one)
-    history_jobs.apply_history_updates(updates, one)
+    assert before == _edits(spark, several)
+    kept, recounted = _counts(spark, one)
+    assert kept == recounted
+    assert _counts(spark, several) == (kept, recounted)
+
+    # Applying loads again changes nothing, also when later ones are there.
+    history_jobs.apply_history_updates(updates.filter("load_id = 3"), one)
     history_jobs.load_history(lines, one)
+    history_jobs.refresh_counts(spark, history_jobs.HistoryTables(one), 3)
     assert _edits(spark, one) == before
-    assert _monthly(spark, one) == _recounted(spark, one)
-
-
-def test_monthly_revisions_survive_a_load_that_stops_before_its_edits_are_stored(
-    spark, data_root, scratch, monkeypatch
-):
-    data_dir, root = str(data_root / "sf0.001"), f"{scratch}/stopped"
-    lines = batch.edit_log_lines(spark, data_dir)
-    updates = batch.edit_log_update_lines(spark, data_dir)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    def stopped(load, rows):
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-            patch.setattr(history_jobs, "rebalanced", stop)
-            load(rows, root)
-
-    stopped(history_jobs.load_history, lines)
-    history_jobs.load_history(lines, root)
-    assert _monthly(spark, root) == _recounted(spark, root)
-    loaded = _monthly(spark, root)
-    stopped(history_jobs.apply_history_updates, updates)
-    # The next run holds fewer loads, so it must also take back what it doesn't repeat.
-    history_jobs.apply_history_updates(updates.filter("load_id <= 3"), root)
-    assert _monthly(spark, root) == _recounted(spark, root) != loaded
+    assert _counts(spark, one) == (kept, recounted)
+
+
+def test_users_without_revisions_leave_the_thresholds(spark, scratch):
+    def lines(load_id, *users):
+        rows = [(load_id, "log.txt", i, f"REVISION 7 {i} T 2005-03-04T05:06:0{i}Z {user} 12") for i, user in enumerate(users)]
+        return spark.createDataFrame(rows, "load_id int, src_file string, byte_offset bigint, value string")
+
+    tables = history_jobs.load_history(lines(0, "A", "B", "B").drop("load_id"), scratch)
+    history_jobs.refresh_counts(spark, tables)
+    history_jobs.apply_history_updates(lines(1, "B"), scratch)
+    history_jobs.refresh_counts(spark, tables, 1)
+    assert _rows(read_table(spark, tables.user_baseline)) == [("B", 1, 3, 3)]
+
+
+def _failing(df):
+    """``df`` with a column that stops the job when it is computed."""
+    return df.withColumn("v", F.raise_error(F.lit("stopped")).cast("bigint"))
+
+
+@pytest.mark.parametrize("partition_by", [None, ["part"]])
+def test_failed_write_keeps_the_stored_rows(spark, scratch, partition_by):
+    path, schema = f"{scratch}/t", "k string, part string, v bigint"
+    rows = [("a", "p1", 1), ("b", "p2", 1)]
+    with pytest.raises(Exception, match="stopped"):
+        upsert(_failing(spark.createDataFrame(rows, schema)), path, ["k"], partition_by=partition_by)
+    upsert(spark.createDataFrame(rows, schema), path, ["k"], partition_by=partition_by)
+    read = read_table(spark, path, ["k", "part", "v"])
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            if partition_by:
+                replace_partitions(_failing(read), f"{scratch}/t", partition_by)
+            else:
+                replace_table(_failing(read), path)
+        assert _rows(read_table(spark, path, ["k", "part", "v"])) == rows
+    upsert(spark.createDataFrame([("a", "p1", 2)], schema), path, ["k"], partition_by=partition_by)
+    assert _rows(read_table(spark, path, ["k", "part", "v"])) == [("a", "p1", 2), ("b", "p2", 1)]
+    if not partition_by:
+        assert _rows(read) == rows  # a reader that started before the replacement still finds its rows
+
+
+def test_upsert_reads_only_the_partitions_it_changes(spark, scratch):
+    schema = "k string, part string"
+    stored = spark.createDataFrame([("a", "p1"), ("b", "p2"), ("c", None)], schema)
+    replace_partitions(stored, scratch + "/t", ["part"])
+    stored = read_table(spark, scratch + "/t", schema=schema)
+    some = only_partitions(stored, spark.createDataFrame([("x", "p1"), ("y", None)], schema), ["part"])
+    assert _rows(some.select("k")) == [("a",), ("c",)]
+    assert len(some.inputFiles()) >= 2
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "p1" in plan.split("PartitionFilters")[1]
+
+
+def test_live_edits_replace_history_rows_and_may_be_archived_in_parts(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    messages = batch.messages(spark, data_dir).filter("topic = 'edit-events'")
+    roots = f"{scratch}/one", f"{scratch}/parts"
+    for root, parts in zip(roots, ([messages], [messages.filter("msg_offset % 2 = 1"), messages.filter("msg_offset % 2 = 0"), messages])):
+        history_jobs.load_history(batch.edit_log_lines(spark, data_dir), root)
+        for part in parts:
+            history_jobs.archive_live_edits(part, root)
+    assert _edits(spark, roots[0]) == _edits(spark, roots[1])
 
 
 def test_history_batch_rerun_replaces_counts(spark, data_root, scratch):
@@ -113,37 +163,6 @@ def test_baseline_table_replaces_users_it_sees(spark, data_root, scratch):
     assert stored.count() == batch.user_baseline(spark, str(data_root / "sf0.001")).count() + 1
 
 
-def test_bucket_count_is_kept_by_later_loads(spark, data_root, scratch):
-    data_dir = str(data_root / "sf0.001")
-    history_jobs.load_history(batch.edit_log_lines(spark, data_dir), scratch, buckets=4)
-    history_jobs.apply_history_updates(batch.edit_log_update_lines(spark, data_dir), scratch, buckets=16)
-    buckets = {r[0] for r in read_table(spark, f"{scratch}/edits", ["bucket"]).distinct().collect()}
-    assert buckets <= set(range(4))
-    assert history_jobs.edit_table(spark, history_jobs.HistoryTables(scratch)).groupBy("revid").count().filter(
-        "count > 1").count() == 0
-
-
-def test_compaction_folds_deltas_without_changing_the_table(spark, data_root, scratch):
-    data_dir = str(data_root / "sf0.01")
-    updates = batch.edit_log_update_lines(spark, data_dir)
-    history_jobs.load_history(batch.edit_log_lines(spark, data_dir), scratch)
-    history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 4), scratch)
-    tables = history_jobs.HistoryTables(scratch)
-    before = _edits(spark, scratch)
-    through = history_jobs.compact_edits(spark, tables)
-    assert through is not None
-    assert _edits(spark, scratch) == before
-    assert history_jobs.compact_edits(spark, tables) == through
-    base = read_table(spark, tables.edits)
-    assert base.groupBy("revid").count().filter("count > 1").count() == 0
-    assert sorted(tuple(r) for r in base.select(*history_jobs.EDIT_COLUMNS, "rev_ts", "load_id").collect()) == before
-    history_jobs.apply_history_updates(updates, scratch)
-    history_jobs.apply_history_updates(updates.filter(F.col("load_id") <= 4), scratch)
-    after_all = _edits(spark, scratch)
-    history_jobs.compact_edits(spark, tables)
-    assert _edits(spark, scratch) == after_all
-
-
 def test_quarantine_jobs_can_rerun_into_the_same_folder(spark, data_root, scratch):
     from editpulse.plans import jobs
 
