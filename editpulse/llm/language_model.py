@@ -26,7 +26,7 @@ from editpulse.llm.storage import read_table, stored
 
 LEAST_OUTPUTS, CONTEXT, WIDTH = 4096, 5, 24
 KNOWN_WORDS = 65_536
-NOISE, BATCH, PASSES, RATE = 128, 4096, 3, 0.1
+NOISE, BATCH, PASSES, RATE = 128, 16_384, 3, 0.15
 ROUNDS = 4
 #: Tokens that a task learns from at least, also for each output, so that the models sent stay smaller than the texts.
 TASK_TOKENS, OUTPUT_TOKENS = 2_000_000, 800
@@ -161,55 +161,74 @@ class Model:
             found[block] = sums
         return found
 
-    def learn(self, history: np.ndarray, actual: np.ndarray) -> None:
-        """One step that tells sorted real words from noise drawn by word frequency, in expectation over the noise."""
+    def learn(self, words: np.ndarray, at: np.ndarray) -> None:
+        """One step over a run of words that tells those ``at`` some places from noise drawn by word frequency.
+
+        It follows the expectation over the noise. Neighbouring places share
+        their context, so each word's vector is read and changed once.
+        """
         vectors, weights, outputs, offsets = self.values
-        inputs = vectors[history]
-        state = (inputs * weights[:, None]).sum(axis=0)
+        at = at[np.argsort(words[at], kind="stable")]
+        inputs = vectors[words]
+        state = np.zeros_like(inputs)
+        for i, weight in enumerate(weights, 1):
+            state[i:] += inputs[:-i] * weight
+        state = state[at]
         pull, steps = np.zeros_like(state), []
-        for table, part, rows in self.by_table(actual):
-            chance = state[part] @ outputs[table].T
-            chance += offsets[table]
-            np.exp(np.clip(chance, -60, 30, out=chance), out=chance)
-            wrong = chance + self.noise[table]
-            np.divide(-self.noise[table], wrong, out=wrong)
-            at = np.arange(len(rows))
-            real = wrong[at, rows]
-            wrong *= chance
-            wrong[at, rows] -= real
+        for table, part, rows in self.by_table(words[at]):
+            noise = self.noise[table]
+            # How sure it is that each word is noise: one part in 1 + (its chance by the model) / (by the noise).
+            wrong = state[part] @ outputs[table].T
+            wrong += offsets[table] - np.log(np.maximum(noise, 1e-25))
+            np.exp(np.minimum(wrong, 60, out=wrong), out=wrong)
+            wrong += 1
+            np.reciprocal(wrong, out=wrong)
+            own = np.arange(len(rows)), rows
+            real = wrong[own]
+            wrong -= 1
+            wrong *= noise
+            wrong[own] += real
             pull[part] += wrong @ outputs[table]
             steps += [(2, table, wrong.T @ state[part]), (3, table, wrong.sum(axis=0))]
-        steps.append((1, slice(None), (inputs * pull).sum(axis=1)))
-        words = history.ravel()
-        order = np.argsort(words, kind="stable")
-        used, starts = np.unique(words[order], return_index=True)
-        steps.append((0, used, np.add.reduceat((pull * weights[:, None]).reshape(-1, WIDTH)[order], starts)))
+        pulled, taught, shares = np.zeros_like(inputs), np.zeros_like(inputs), np.zeros_like(weights)
+        pulled[at] = pull
+        for i, weight in enumerate(weights, 1):
+            taught[:-i] += pulled[i:] * weight
+            shares[i - 1] = np.einsum("ij,ij->j", inputs[:-i], pulled[i:])
+        sums = [np.bincount(words, column, len(vectors)) for column in taught.T.astype(np.float64)]
+        steps += [(1, slice(None), shares), (0, slice(None), np.stack(sums, axis=1).astype(np.float32))]
         for kind, at, step in steps:
             self.squares[kind][at] += step * step
             self.values[kind][at] += RATE * step / np.sqrt(self.squares[kind][at])
 
 
-def histories(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of every text the outputs before it (an end before the first), and its own."""
+def joined(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one run, with ends before each for its first words' context, and the places of the texts' own words."""
     padded = [np.concatenate([np.full(CONTEXT, end), text]) for text in texts]
-    joined = np.concatenate(padded) if padded else np.empty(0, np.int64)
-    own = np.ones(len(joined), bool)
+    run = np.concatenate(padded) if padded else np.empty(0, np.int64)
+    own = np.ones(len(run), bool)
     starts = np.cumsum([0] + [len(text) for text in padded[:-1]]) if padded else np.empty(0, np.int64)
     for i in range(CONTEXT):
         own[starts + i] = False
-    at = np.flatnonzero(own)
-    return np.stack([joined[at - i - 1] for i in range(CONTEXT)]), joined[at]
+    return run, np.flatnonzero(own)
+
+
+def histories(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every token of every text the outputs before it (an end before the first), and its own."""
+    run, at = joined(texts, end)
+    return np.stack([run[at - i - 1] for i in range(CONTEXT)]), run[at]
 
 
 def trained(texts: list[np.ndarray], end: int, count: int, model: Model | None = None, passes: int = PASSES) -> Model:
     """``model``, or a new one of ``count`` outputs, after learning from texts given as outputs."""
     random = np.random.default_rng(17)
-    history, actual = histories(texts, end)
-    model = model or Model.untrained(np.bincount(actual, minlength=count))
+    run, at = joined(texts, end)
+    model = model or Model.untrained(np.bincount(run[at], minlength=count))
     for _ in range(passes):
-        for some in np.array_split(random.permutation(len(actual)), -(-len(actual) // BATCH)):
-            some = some[np.argsort(actual[some], kind="stable")]
-            model.learn(history[:, some], actual[some])
+        for some in random.permutation(-(-len(at) // BATCH)):
+            places = at[some * BATCH : (some + 1) * BATCH]
+            first = places[0] - CONTEXT
+            model.learn(run[first : places[-1] + 1], places - first)
     return model
 
 
