@@ -467,13 +467,13 @@ FROM loaded WHERE revid NOT IN (SELECT revid FROM newest)
 UNION ALL SELECT revision, artid, revid, arttitle, revtime, date, time, username, userid, edit_ts FROM newest"""
 
 UNEXPECTED_TRAFFIC_SQL = LIVE_CTE + """,
-minutes AS (SELECT date_trunc('minute', proc_ts) AS at, count(*) AS count FROM live_edits GROUP BY ALL),
+minutes AS (SELECT date_trunc('minute', proc_ts) AS start, count(*) AS count FROM live_edits GROUP BY ALL),
 judged AS (
-    SELECT at, count, (SELECT coalesce(sum(b.count), 0) FROM minutes b
-                       WHERE b.at < m.at AND b.at >= m.at - INTERVAL 10 MINUTE) AS trend_edits
-    FROM minutes m WHERE at >= (SELECT min(at) FROM minutes) + INTERVAL 10 MINUTE
+    SELECT start, count, (SELECT coalesce(sum(b.count), 0) FROM minutes b
+                       WHERE b.start < m.start AND b.start >= m.start - INTERVAL 10 MINUTE) AS trend_edits
+    FROM minutes m WHERE start >= (SELECT min(start) FROM minutes) + INTERVAL 10 MINUTE
 )
-SELECT strftime(at, '%Y-%m-%d %H:%M') AS minute, count, CAST(trend_edits AS BIGINT) AS trend_edits
+SELECT strftime(start, '%Y-%m-%d %H:%M') AS minute, count, CAST(trend_edits AS BIGINT) AS trend_edits
 FROM judged WHERE 10 * count > 2 * trend_edits"""
 
 ACCOUNT_OVERVIEW_SQL = VALID_EDITS_CTE + _LOADED + "," + _UPDATES + "," + _LIVE + """
