@@ -29,6 +29,8 @@ COPIES, BORDER = 6, 1.3
 PROBES, REACH = 24, 1.6
 #: So many queries are compared with all vectors, and this share of their neighbours must lie within each of both bounds.
 TRIED_QUERIES, FOUND = 200, 0.98
+#: Cosines that agree in so many digits are equal: vectors of one direction differ by rounding alone.
+DIGITS = 13
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray, graph: np.ndarray,
 
 
 def listed(vectors: DataFrame, centres: np.ndarray, graph: np.ndarray, most: int, ratio: float, spread: bool) -> DataFrame:
-    """One row for each ``vector`` of ``vectors(node, vector)`` and list it belongs to or reads.
+    """One row for each ``vector`` of ``vectors(node, first, vector)`` and list it belongs to or reads.
 
     Lists are taken while their distance is within ``ratio`` of the nearest one's.
     With ``spread``, a list is skipped if its centre is nearer to one already
@@ -110,10 +112,11 @@ def listed(vectors: DataFrame, centres: np.ndarray, graph: np.ndarray, most: int
                     for j in range(1, near.shape[1]):
                         taken[:, j] &= ~((between[:, :j, j] < far[:, j, None]) & taken[:, :j]).any(axis=1)
                 row, column = np.nonzero(taken)
-                columns = [batch.column(name).take(pa.array(row)) for name in ("node", "vector")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(near[row, column])], ["node", "vector", "list"])
+                columns = [batch.column(name).take(pa.array(row)) for name in batch.schema.names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(near[row, column])], [*batch.schema.names, "list"])
 
-    return vectors.select("node", "vector").mapInArrow(run, "node long, vector array<double>, list long")
+    columns = "node long, first long, vector array<double>, list long"
+    return vectors.select("node", "first", "vector").mapInArrow(run, columns)
 
 
 def needed_reads(asking: DataFrame, nodes: DataFrame, posted: DataFrame, centres: np.ndarray, k: int) -> tuple[int, float]:
@@ -172,7 +175,8 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5) -> DataFram
     first = Window.partitionBy("vector").orderBy("vec_id")
     heads = rows.distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = heads.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
+    nodes = nodes.withColumn("first", F.get("ids", F.lit(0))).withColumn("node", F.monotonically_increasing_id())
+    nodes = stored(nodes, "vector-nodes")
     total = nodes.count()
     result = "query_id long, rank int, vec_id long, score double"
     if not total:
@@ -193,28 +197,30 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5) -> DataFram
     reads = reads.select("node", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     parts = sizes.select("list", F.col("blocks").alias("parts"))
     posted = posted.join(F.broadcast(parts), "list")
-    posted = posted.select("node", "vector", "list", F.pmod(F.xxhash64("node"), "parts").alias("block"))
+    posted = posted.select("node", "first", "vector", "list", F.pmod(F.xxhash64("node"), "parts").alias("block"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = {"query": [], "node": [], "score": []}
+        out = {"query": [], "node": [], "first": [], "score": []}
         if left.num_rows and right.num_rows:
+            right = right.sort_by("first")  # so that the stable sort below breaks ties by it
             theirs = unit(np.array(right.column("vector").to_pylist(), float))
-            names, askers = np.asarray(right.column("node")), np.asarray(left.column("node"))
+            names, firsts, askers = (np.asarray(x) for x in (right.column("node"), right.column("first"), left.column("node")))
             for start in range(0, left.num_rows, 512):
                 mine = unit(np.array(left.column("vector").slice(start, 512).to_pylist(), float))
-                scores = mine @ theirs.T
+                scores = (mine @ theirs.T).round(DIGITS)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 2]
                 out["query"].append(np.repeat(askers[start : start + 512], best.shape[1]))
                 out["node"].append(names[best].ravel())
+                out["first"].append(firsts[best].ravel())
                 out["score"].append(np.take_along_axis(scores, best, axis=1).ravel())
-        kinds = {"query": np.int64, "node": np.int64, "score": float}
+        kinds = {"query": np.int64, "node": np.int64, "first": np.int64, "score": float}
         return pa.table({name: np.concatenate(parts or [np.empty(0, kinds[name])]) for name, parts in out.items()})
 
     found = reads.groupBy("list", "block").cogroup(posted.groupBy("list", "block")).applyInArrow(
-        compare, "query long, node long, score double"
+        compare, "query long, node long, first long, score double"
     )
-    found = found.groupBy("query", "node").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    found = found.groupBy("query", "node", "first").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 2)
     named = found.join(nodes.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -62,3 +62,13 @@ def test_conversations_round_trip(spark):
         assert got[name]["turns_sha256"] == hashlib.sha256(text.encode()).hexdigest()
         assert got[name]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
     assert got[1]["n_windows"] > 3
+
+
+def test_vectors_of_one_direction_are_tied(spark):
+    rng = np.random.default_rng(6)
+    direction, ids = rng.normal(size=16), rng.permutation(40).tolist()
+    rows = [(i, (direction * (1 + 0.37 * place)).tolist()) for place, i in enumerate(ids)]
+    rows += [(100 + i, rng.normal(size=16).tolist()) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(vectors, "vec_id = 2").orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == [0, 1, 3, 4, 5]
