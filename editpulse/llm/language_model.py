@@ -153,11 +153,11 @@ class Model:
             for table, part, rows in self.by_table(actual[block]):
                 logits = state[part] @ outputs[table].T
                 logits += offsets[table]
+                if logits.max() > 60:  # too much for the exponential function
+                    logits -= logits.max(axis=1, keepdims=True)
                 own = logits[np.arange(len(rows)), rows]
-                top = logits.max(axis=1)
-                logits -= top[:, None]
                 np.exp(logits, out=logits)
-                sums[part] += own - top - np.log(logits.sum(axis=1))
+                sums[part] += own - np.log(logits @ np.ones(logits.shape[1], np.float32))
             found[block] = sums
         return found
 
