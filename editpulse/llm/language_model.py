@@ -141,16 +141,24 @@ class Model:
         for table, start, stop in zip(used.tolist(), starts, np.append(starts[1:], len(group)), strict=True):
             yield table + 1, slice(start, stop), row[start:stop]
 
-    def log_probabilities(self, history: np.ndarray, actual: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the normalised probabilities, by products over blocks of tokens."""
-        vectors, weights, outputs, offsets = self.values
-        found = np.zeros(len(actual), np.float32)
-        order = np.argsort(actual, kind="stable")
-        for start in range(0, len(actual), 16_384):
+    def contexts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of a run of words, and for each place the weighted sum of those before it."""
+        inputs = self.values[0][words]
+        state = np.zeros_like(inputs)
+        for i, weight in enumerate(self.values[1], 1):
+            state[i:] += inputs[:-i] * weight
+        return inputs, state
+
+    def log_probabilities(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the normalised probabilities of some places in a run of words, by products over blocks."""
+        outputs, offsets = self.values[2:]
+        found, states = np.zeros(len(words), np.float32), self.contexts(words)[1]
+        order = at[np.argsort(words[at], kind="stable")]
+        for start in range(0, len(at), 16_384):
             block = order[start : start + 16_384]
-            state = sum(vectors[history[i, block]] * weights[i] for i in range(CONTEXT))
+            state = states[block]
             sums = np.zeros(len(block), np.float32)
-            for table, part, rows in self.by_table(actual[block]):
+            for table, part, rows in self.by_table(words[block]):
                 logits = state[part] @ outputs[table].T
                 logits += offsets[table]
                 if logits.max() > 60:  # too much for the exponential function
@@ -159,7 +167,7 @@ class Model:
                 np.exp(logits, out=logits)
                 sums[part] += own - np.log(logits @ np.ones(logits.shape[1], np.float32))
             found[block] = sums
-        return found
+        return found[at]
 
     def learn(self, words: np.ndarray, at: np.ndarray) -> None:
         """One step over a run of words that tells those ``at`` some places from noise drawn by word frequency.
@@ -169,10 +177,7 @@ class Model:
         """
         vectors, weights, outputs, offsets = self.values
         at = at[np.argsort(words[at], kind="stable")]
-        inputs = vectors[words]
-        state = np.zeros_like(inputs)
-        for i, weight in enumerate(weights, 1):
-            state[i:] += inputs[:-i] * weight
+        inputs, state = self.contexts(words)
         state = state[at]
         pull, steps = np.zeros_like(state), []
         for table, part, rows in self.by_table(words[at]):
@@ -213,12 +218,6 @@ def joined(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
     return run, np.flatnonzero(own)
 
 
-def histories(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of every text the outputs before it (an end before the first), and its own."""
-    run, at = joined(texts, end)
-    return np.stack([run[at - i - 1] for i in range(CONTEXT)]), run[at]
-
-
 def trained(texts: list[np.ndarray], end: int, count: int, model: Model | None = None, passes: int = PASSES) -> Model:
     """``model``, or a new one of ``count`` outputs, after learning from texts given as outputs."""
     random = np.random.default_rng(17)
@@ -309,8 +308,7 @@ def scored_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 starts, flat = np.cumsum(sizes) - sizes, np.concatenate(texts)
                 at, there = known.places(flat)
                 classes, seen = np.where(there, known.outputs[at], 0), np.where(there, known.counts[at], 0)
-                history, actual = histories(np.split(classes, starts[1:]), end)
-                score = model.log_probabilities(history, actual) / np.log(10)
+                score = model.log_probabilities(*joined(np.split(classes, starts[1:]), end)) / np.log(10)
                 base = np.where(there, np.log10(seen + 1.0), 0)
                 score = score + np.where(classes == 0, base - np.log10(known.shared_mass), 0)
                 rare = np.concatenate([[0], np.cumsum(~there)])[np.append(starts, len(flat))].astype(np.int32)

@@ -147,7 +147,7 @@ def test_language_model_is_normalised_and_learns(spark):
     held = [row for row in rows if not row["learned"] and row["n_tokens"] > 50]
     assert sum(row["score"] for row in held) > 0.8 * sum(row["base_score"] for row in held)
     model = language_model.trained([np.array([1, 2, 1, 2, 3])], 3, 4)
-    chances = [model.log_probabilities(np.ones((language_model.CONTEXT, 1), int), np.array([i]))[0] for i in range(4)]
+    chances = [model.log_probabilities(np.array([1] * language_model.CONTEXT + [i]), np.array([language_model.CONTEXT]))[0] for i in range(4)]
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
 
 
