@@ -118,6 +118,23 @@ def hourly_profile(edits: DataFrame) -> DataFrame:
     )
 
 
+def editor_retention(edits: DataFrame) -> DataFrame:
+    """``cohort, months_later, users``: how many who started in a month edit in each later one.
+
+    Months are UTC calendar months of ``rev_ts``. Edits are reduced to one row
+    per user and month before a user's months meet.
+    """
+    month = F.substring(utc_second_text(F.col("rev_ts")), 1, 7).alias("month")
+    active = edits.select("username", month).distinct()
+    first = F.min("month").over(Window.partitionBy("username")).alias("cohort")
+
+    def number(text: str) -> Column:
+        return F.substring(text, 1, 4).cast("int") * 12 + F.substring(text, 6, 2).cast("int")
+
+    later = (number("month") - number("cohort")).alias("months_later")
+    return active.select("month", first).groupBy("cohort", later).agg(F.count(F.lit(1)).alias("users"))
+
+
 def history_burst_flags(edits: DataFrame, threshold: int = 100) -> DataFrame:
     """Users with more than ``threshold`` edits in one UTC second of edit time."""
     per_second = edits.groupBy("username", F.unix_seconds("rev_ts").alias("second")).agg(_count())

@@ -184,6 +184,11 @@ def user_baseline(spark: SparkSession, data_dir: str, grain: str = "1 second") -
     return history.user_baseline(valid_edits(spark, data_dir), grain)
 
 
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the editors who started in a month are active in each later month."""
+    return history.editor_retention(valid_edits(spark, data_dir))
+
+
 def history_burst_flags(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
     return history.history_burst_flags(valid_edits(spark, data_dir), threshold)
 

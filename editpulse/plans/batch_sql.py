@@ -483,3 +483,10 @@ FROM (SELECT username, 1 AS h, 0 AS l, 0 AS f FROM merged
       UNION ALL SELECT username, 0, count, 0 FROM user_counts
       UNION ALL SELECT username, 0, 0, 1 FROM flags)
 GROUP BY username"""
+
+EDITOR_RETENTION_SQL = VALID_EDITS_CTE + """,
+active AS (SELECT DISTINCT username, date_trunc('month', rev_ts AT TIME ZONE 'UTC') AS month FROM valid_edits),
+started AS (SELECT username, min(month) AS first FROM active GROUP BY username)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INT) AS months_later,
+       count(*) AS users
+FROM active JOIN started USING (username) GROUP BY ALL"""
