@@ -13,9 +13,10 @@ converts a join to a broadcast only when the measured side is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editpulse.functions.text import utc_second_text
 from editpulse.operators.counts import arrival_window_user_counts
 from editpulse.operators.history import user_history_stats
 
@@ -75,6 +76,33 @@ def detector_comparison(
     return judged.filter(F.col("fixed_flag") | F.col("baseline_flag"))
 
 
+def baseline_backtest(edits: DataFrame, factor: float = 1, default_threshold: int = 100) -> DataFrame:
+    """What the baseline detector would have flagged in each month of history, knowing only the months before.
+
+    Returns ``month, user_seconds, new_user_seconds`` (of users without earlier
+    edits), ``baseline_flags`` and ``fixed_flags`` (over 100 edits). A user's
+    seconds are counted by their number of edits, so few rows meet the baseline.
+    """
+    month = F.substring(utc_second_text(F.col("rev_ts")), 1, 7).alias("month")
+    seconds = edits.groupBy("username", month, F.unix_seconds("rev_ts")).agg(F.count(F.lit(1)).alias("count"))
+    alike = seconds.groupBy("username", "month", "count").agg(F.count(F.lit(1)).alias("n"))
+    months = alike.groupBy("username", "month").agg(F.sum(F.col("count") * F.col("n")).alias("edits"), F.sum("n").alias("seconds"))
+    before = Window.partitionBy("username").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    baseline = months.select(
+        "username", "month", F.sum("edits").over(before).alias("total_edits"), F.sum("seconds").over(before).alias("active_buckets")
+    )
+
+    def seconds_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0)))
+
+    return alike.join(baseline, ["username", "month"]).groupBy("month").agg(
+        F.sum("n").alias("user_seconds"),
+        seconds_where(F.col("total_edits").isNull()).alias("new_user_seconds"),
+        seconds_where(_baseline_rule(factor, default_threshold)).alias("baseline_flags"),
+        seconds_where(F.col("count") > 100).alias("fixed_flags"),
+    )
+
+
 def flags_as_coded(window_user_counts: DataFrame, threshold: int = 100) -> DataFrame:
     """Flags raised on partial arrival-window counts (a burst split over two windows is missed)."""
     return window_user_counts.filter(F.col("count") > threshold).select(

@@ -184,6 +184,11 @@ def user_baseline(spark: SparkSession, data_dir: str, grain: str = "1 second") -
     return history.user_baseline(valid_edits(spark, data_dir), grain)
 
 
+def baseline_backtest(spark: SparkSession, data_dir: str, factor: float = 1, default_threshold: int = 100) -> DataFrame:
+    """What the baseline detector would have flagged in each month, knowing only the months before."""
+    return detect.baseline_backtest(valid_edits(spark, data_dir), factor, default_threshold)
+
+
 def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the editors who started in a month are active in each later month."""
     return history.editor_retention(valid_edits(spark, data_dir))

@@ -490,3 +490,20 @@ started AS (SELECT username, min(month) AS first FROM active GROUP BY username)
 SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INT) AS months_later,
        count(*) AS users
 FROM active JOIN started USING (username) GROUP BY ALL"""
+
+BASELINE_BACKTEST_SQL = VALID_EDITS_CTE + """,
+seconds AS (
+    SELECT username, strftime(rev_ts AT TIME ZONE 'UTC', '%Y-%m') AS month, epoch_us(rev_ts) // 1000000 AS second,
+           count(*) AS count
+    FROM valid_edits GROUP BY ALL
+),
+months AS (SELECT username, month, sum(count) AS edits, count(*) AS active FROM seconds GROUP BY ALL),
+known AS (
+    SELECT m.username, m.month, sum(b.edits) AS total_edits, sum(b.active) AS active_buckets
+    FROM months m LEFT JOIN months b ON b.username = m.username AND b.month < m.month GROUP BY ALL
+)
+SELECT month, count(*) AS user_seconds, count(*) FILTER (total_edits IS NULL) AS new_user_seconds,
+       count(*) FILTER (CASE WHEN total_edits IS NULL THEN count > 100
+                             ELSE count * active_buckets > total_edits END) AS baseline_flags,
+       count(*) FILTER (count > 100) AS fixed_flags
+FROM seconds JOIN known USING (username, month) GROUP BY month"""

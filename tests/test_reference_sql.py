@@ -20,7 +20,7 @@ BATCH_QUERIES = [
     "flagged_user_profiles", "new_user_bursts", "duplicate_deliveries", "offset_gaps",
     "ingest_lag_by_second", "silent_seconds", "latest_flags", "latest_flagged_user",
     "latest_flagged_user_activity", "recent_user_activity", "total_trend", "trend_range",
-    "activity_histogram", "busiest_ingest_seconds", "top_live_editors", "unexpected_traffic", "editor_retention",
+    "activity_histogram", "busiest_ingest_seconds", "top_live_editors", "unexpected_traffic", "editor_retention", "baseline_backtest",
 ]
 JOB_QUERIES = [
     "validate_edits", "edit_rejects", "message_rejects", "read_keyed_counts",
