@@ -158,6 +158,31 @@ def edit_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_edit_lines(rejects: DataFrame) -> DataFrame:
+    """Valid edits from rejected lines that are complete and only badly written.
+
+    Spaces, tabs and carriage returns around the line are ignored, and fields may
+    be separated by several spaces. Further fields before the edit time belong to
+    the title and are joined by ``_``. The edit time may hold a space for its ``T``
+    and a colon in its offset. Article and revision ids must be digits. Lines that
+    lack a field or have no real edit time are left out.
+    """
+    text = F.regexp_replace("value", r"^[ \t\r]+|[ \t\r]+\z", "")
+    split = _once(rejects.select("src_file", "byte_offset", "value"), F.split(text, " +").alias(_TOKENS))
+    tokens, n = F.col(_TOKENS), F.size(_TOKENS)
+    clock = F.get(tokens, n - 3)
+    spaced = ~F.contains(clock, F.lit("T"))
+    written = F.when(spaced, F.concat(F.get(tokens, n - 4), F.lit("T"), clock)).otherwise(clock)
+    written = F.regexp_replace(written, r"([+-][0-9]{2}):([0-9]{2})\z", "$1$2")
+    title_fields = n - HISTORY_TOKENS + 1 - spaced.cast("int")
+    title = F.array_join(F.slice(tokens, F.lit(4), F.greatest(title_fields, F.lit(0))), "_")
+    fields = F.array(*(token(tokens, i) for i in range(3)), title, written, F.get(tokens, n - 2), F.get(tokens, n - 1))
+    complete = (title_fields > 0) & token(tokens, 1).rlike(r"^[0-9]+\z") & token(tokens, 2).rlike(r"^[0-9]+\z")
+    repaired = _once(split.filter(complete).select("src_file", "byte_offset", fields.alias(_TOKENS)),
+                     edit_instant(token(tokens, 4)).alias("rev_ts"))
+    return repaired.filter("rev_ts is not null").select(*_edit_fields(tokens), "rev_ts", "src_file", "byte_offset")
+
+
 def parse_live_messages(messages: DataFrame) -> DataFrame:
     """Parse live messages, keeping all of them and tagging unusable ones.
 

@@ -507,3 +507,45 @@ SELECT month, count(*) AS user_seconds, count(*) FILTER (total_edits IS NULL) AS
                              ELSE count * active_buckets > total_edits END) AS baseline_flags,
        count(*) FILTER (count > 100) AS fixed_flags
 FROM seconds JOIN known USING (username, month) GROUP BY month"""
+
+WITHDRAW_HISTORY_LOAD_SQL = UPSERT_EDIT_HISTORY_UPDATES_SQL.replace(
+    "FROM edit_log_updates", "FROM edit_log_updates WHERE load_id <> 6"
+)
+
+REPAIR_REJECTED_EDITS_SQL = VALID_EDITS_CTE + r""",
+fields AS (
+    SELECT src_file, byte_offset, regexp_extract(
+        trim(value, ' ' || chr(9) || chr(13)),
+        '^([^ ]+) +([0-9]+) +([0-9]+) +([^ ].*?) +([0-9]{4}-[0-9]{2}-[0-9]{2})(?:T| +)([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2}) +([^ ]+) +([^ ]+)$',
+        ['revision', 'artid', 'revid', 'title', 'date', 'time', 'zone', 'username', 'userid']) AS f
+    FROM checked_lines WHERE reason IS NOT NULL
+)
+SELECT f.revision, f.artid, f.revid, regexp_replace(f.title, ' +', '_', 'g') AS arttitle,
+       f.date || ' ' || f.time AS revtime, f.date AS date, f.time AS time, f.username, f.userid,
+       try_strptime(f.date || f.time || replace(replace(f.zone, ':', ''), 'Z', '+0000'), '%Y-%m-%d%H:%M:%S%z') AS rev_ts,
+       src_file, byte_offset
+FROM fields WHERE f.revision <> '' AND rev_ts IS NOT NULL"""
+
+COORDINATED_ACCOUNTS_SQL = "WITH RECURSIVE " + _LIVE + """,
+present AS (SELECT DISTINCT username, artid, epoch_us(proc_ts) // 1000000 AS second FROM live_edits),
+links AS (
+    SELECT a.username, b.username AS other
+    FROM present a JOIN present b ON a.artid = b.artid AND a.username <> b.username AND abs(a.second - b.second) <= 60
+    GROUP BY ALL HAVING count(DISTINCT a.artid) >= 3
+),
+reach AS (
+    SELECT username, other FROM links
+    UNION SELECT r.username, l.other FROM reach r JOIN links l ON l.username = r.other
+)
+SELECT username, min(other) AS group_name, count(*) AS group_size,
+       (SELECT count(*) FROM links l WHERE l.username = r.username) AS links
+FROM reach r GROUP BY username"""
+
+REPLAY_CAPTURED_MESSAGES_SQL = LIVE_CTE + """,
+placed AS (
+    SELECT username, proc_time, proc_ts, arrival_ts, count(*) OVER (PARTITION BY username, proc_time) AS count,
+           row_number() OVER (PARTITION BY username, proc_time ORDER BY arrival_ts) AS place
+    FROM live_edits
+)
+SELECT username, proc_time, count, arrival_ts AS flagged_at, epoch_us(arrival_ts) - epoch_us(proc_ts) AS delay_us
+FROM placed WHERE place = 101"""

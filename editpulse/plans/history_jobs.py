@@ -6,6 +6,8 @@ Tables, all under one ``root`` folder:
   load 0. A load holds one row for each of its revisions, and the row of the
   highest load is the current one. So a load can be applied again, and loads can be
   grouped into runs in any way. Captured live edits are the last load.
+* ``withdrawn_loads``: for each load that was ever taken back, whether it still is. Its
+  rows stay stored, and readers pass over them.
 * ``edit_rejects`` / ``update_rejects`` / ``live_rejects``: quarantined lines and
   messages with a reason.
 * ``monthly_changes`` / ``daily_changes`` / ``second_changes``: what each load changed
@@ -31,7 +33,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators import history
-from editpulse.operators.parse import EDIT_COLUMNS, MESSAGE_KEY, distinct_messages, parse_edit_lines, parse_live_messages, validate_edits
+from editpulse.operators.parse import (
+    EDIT_COLUMNS,
+    MESSAGE_KEY,
+    distinct_messages,
+    parse_edit_lines,
+    parse_live_messages,
+    repair_edit_lines,
+    validate_edits,
+)
+from editpulse.operators.versions import latest_per_key
 from editpulse.sinks.tables import read_table, remove_own_folder, replace_partitions, replace_table, table_exists, upsert
 
 EDIT_TABLE_COLUMNS = EDIT_COLUMNS + ["rev_ts", "src_file", "byte_offset", "load_id"]
@@ -50,6 +61,7 @@ CHANGES = {
     "second_changes": ["username", "second"],
 }
 VALID = "valid"
+REPAIRED = "repaired"
 
 
 @dataclass(frozen=True)
@@ -65,6 +77,10 @@ class HistoryTables:
     def edits(self) -> str:
         return self._at("edits")
 
+    @property
+    def withdrawn_loads(self) -> str:
+        return self._at("withdrawn_loads")
+
     @property
     def edit_rejects(self) -> str:
         return self._at("edit_rejects")
@@ -121,6 +137,7 @@ def stage_parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 QUARANTINE_BUCKETS = 64
 REJECT_SCHEMA = "src_file string, byte_offset bigint, value string, reason string, file_bucket int"
+LOAD_REJECT_SCHEMA = f"{REJECT_SCHEMA}, load_id int"
 
 
 def quarantine_rejects(staged: DataFrame, path: str) -> None:
@@ -142,14 +159,41 @@ def quarantine_rejects(staged: DataFrame, path: str) -> None:
 
 
 def merge_edit_versions(valid_rows: DataFrame, tables: HistoryTables) -> None:
-    """Add versioned rows to the loads they belong to; within a load the line read last wins."""
+    """Add versioned rows to the loads they belong to; within a load the line read last wins.
+
+    A load that was withdrawn counts again, with these rows alone.
+    """
     rows = valid_rows.select(*EDIT_TABLE_COLUMNS)
-    upsert(rows, tables.edits, ["load_id", "revid"], version=["src_file", "byte_offset"], partition_by=["load_id"])
+    key, version = ["load_id", "revid"], ["src_file", "byte_offset"]
+    withdrawn = withdrawn_loads(valid_rows.sparkSession, tables)
+    if withdrawn:
+        again = rows.filter(F.col("load_id").isin(withdrawn))
+        replace_partitions(latest_per_key(again, key, version), tables.edits, ["load_id"])
+        _mark_withdrawn(again.select("load_id").distinct(), tables, False)
+        rows = rows.filter(~F.col("load_id").isin(withdrawn))
+    upsert(rows, tables.edits, key, version=version, partition_by=["load_id"])
+
+
+def withdrawn_loads(spark: SparkSession, tables: HistoryTables) -> list[int]:
+    """Numbers of the loads that are taken back (as many as there are such loads)."""
+    if not table_exists(spark, tables.withdrawn_loads):
+        return []
+    marks = read_table(spark, tables.withdrawn_loads, schema="withdrawn boolean, load_id int")
+    return [row["load_id"] for row in marks.filter("withdrawn").collect()]
+
+
+def _mark_withdrawn(loads: DataFrame, tables: HistoryTables, withdrawn: bool) -> None:
+    replace_partitions(loads.withColumn("withdrawn", F.lit(withdrawn)), tables.withdrawn_loads, ["load_id"])
 
 
 def stored_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame:
-    """All stored rows of the edit table, replaced ones too."""
-    return read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA)
+    """All stored rows of the edit table, replaced ones too, without withdrawn loads."""
+    return _not_withdrawn(read_table(spark, tables.edits, schema=EDIT_TABLE_SCHEMA), tables)
+
+
+def _not_withdrawn(rows: DataFrame, tables: HistoryTables) -> DataFrame:
+    withdrawn = withdrawn_loads(rows.sparkSession, tables)
+    return rows.filter(~F.col("load_id").isin(withdrawn)) if withdrawn else rows
 
 
 def current_edits(spark: SparkSession, tables: HistoryTables) -> DataFrame:
@@ -203,16 +247,22 @@ def refresh_counts(spark: SparkSession, tables: HistoryTables, since: int = 0) -
 
     Each load has its own partition of changes, written anew, so a run that
     stopped can be repeated. Thresholds are computed for the users that the
-    loads touch, from their edits per second; other users keep theirs.
+    loads touch, or touched when they were last counted, from their edits per
+    second; other users keep theirs.
     """
     run = tables.run_folder()
     _revision_changes(stored_edits(spark, tables), since).write.parquet(f"{run}/changes")
     changes = spark.read.parquet(f"{run}/changes")
+    users = changes.select("username")
+    if table_exists(spark, tables.changes("second_changes")):
+        counted = spark.read.parquet(tables.changes("second_changes")).filter(F.col("load_id") >= since)
+        users = users.unionByName(counted.select("username"))
+    users.distinct().write.parquet(f"{run}/users")
+    users = spark.read.parquet(f"{run}/users")
     for name, keys in CHANGES.items():
         # Changes that cancel out are kept, so that every load rewrites its partition.
         sums = changes.groupBy("load_id", *keys).agg(F.sum("change").alias("change"))
         replace_partitions(sums, tables.changes(name), ["load_id"])
-    users = changes.select("username").distinct()
     seconds = _summed(spark, tables, "second_changes", users)
     fresh = seconds.groupBy("username").agg(
         F.expr("sum(count) div count(*)").alias("count"), F.sum("count").alias("total_edits"),
@@ -227,7 +277,7 @@ def refresh_counts(spark: SparkSession, tables: HistoryTables, since: int = 0) -
 
 def _summed(spark: SparkSession, tables: HistoryTables, name: str, users: DataFrame | None = None) -> DataFrame:
     """Current counts of a table of changes: its keys with at least one revision, optionally of some users."""
-    stored = spark.read.parquet(tables.changes(name))
+    stored = _not_withdrawn(spark.read.parquet(tables.changes(name)), tables)
     if users is not None:
         stored = stored.join(users, "username", "left_semi")
     return stored.groupBy(*CHANGES[name]).agg(F.sum("change").alias("count")).filter("count > 0")
@@ -275,6 +325,33 @@ def _load(lines: DataFrame, tables: HistoryTables, rejects: str) -> None:
     remove_own_folder(lines.sparkSession, run)
 
 
+def withdraw_load(spark: SparkSession, root: str, load_id: int) -> HistoryTables:
+    """Take back one load: the edit table, counts and thresholds become as if it had never been applied.
+
+    Nothing stored is deleted, and applying the load again brings it back.
+    """
+    tables = HistoryTables(root)
+    _mark_withdrawn(spark.range(1).select(F.lit(load_id).cast("int").alias("load_id")), tables, True)
+    refresh_counts(spark, tables, load_id if table_exists(spark, tables.changes("second_changes")) else 0)
+    return tables
+
+
+def repair_rejected_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Add quarantined lines of the dump that are only badly written to the edit table; return them.
+
+    They count as lines of the dump. In the quarantine their reason becomes
+    ``repaired``; the other lines keep theirs.
+    """
+    tables = HistoryTables(root)
+    rejects = read_table(spark, tables.edit_rejects, schema=LOAD_REJECT_SCHEMA)
+    repaired = repair_edit_lines(rejects)
+    merge_edit_versions(repaired.withColumn("load_id", F.lit(0)), tables)
+    marked = rejects.join(repaired.select("src_file", "byte_offset"), ["src_file", "byte_offset"], "left_semi")
+    marked = marked.withColumn("reason", F.lit(REPAIRED))
+    upsert(marked, tables.edit_rejects, keys=["src_file", "byte_offset"], partition_by=["file_bucket"])
+    return repair_edit_lines(read_table(spark, tables.edit_rejects, schema=LOAD_REJECT_SCHEMA))
+
+
 def archive_live_edits(messages: DataFrame, root: str) -> HistoryTables:
     """Add captured live edits to the edit table as its last load; quarantine the other messages.
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.operators import core, monitor
+from editpulse.operators import coordination, core, monitor
 from editpulse.operators.parse import EDIT_COLUMNS, EDIT_TOPIC, VALID_EDIT_COLUMNS, parse_edit_lines
 from editpulse.plans import batch, history_jobs
 from editpulse.plans.history_jobs import (
@@ -157,6 +157,19 @@ def refresh_history_tables(spark: SparkSession, data_dir: str, root: str | None
     return history_jobs.daily_revisions(spark, tables)
 
 
+def withdraw_history_load(spark: SparkSession, data_dir: str, load_id: int = 6, root: str | None = None) -> DataFrame:
+    """Load the dump and the later loads, then take back load ``load_id``; return the edit table."""
+    tables = _history_with_updates(spark, data_dir, root)
+    history_jobs.refresh_counts(spark, tables)
+    return edit_table(spark, history_jobs.withdraw_load(spark, tables.root, load_id))
+
+
+def repair_rejected_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the dump, then add the rejected lines that are only badly written; return these."""
+    tables = load_history(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
+    return history_jobs.repair_rejected_edits(spark, tables.root)
+
+
 def archive_live_edits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dump and add the captured live edits; return the edit table."""
     tables = load_history(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
@@ -170,6 +183,12 @@ def core_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     return core.core_editors(batch.valid_edits(spark, data_dir))
 
 
+def coordinated_accounts(spark: SparkSession, data_dir: str, seconds: int = 60, articles: int = 3) -> DataFrame:
+    """Groups of accounts that edit the same articles within ``seconds``, on ``articles`` articles or more."""
+    edits = batch.live_columns(spark, data_dir, "username", "artid", "proc_ts")
+    return coordination.coordinated_accounts(edits, seconds, articles)
+
+
 def history_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the history batch job; return the stored article monthly counts."""
     tables = run_history_batch(batch.edit_log_lines(spark, data_dir), _root(spark, root, "history"))
@@ -272,6 +291,23 @@ def compact_user_count_batches(spark: SparkSession, data_dir: str, root: str | N
     return live.compact(spark, tables.user_counts, live.USER_KEYS)
 
 
+def replay_captured_messages(
+    spark: SparkSession, data_dir: str, threshold: int = 100, runs: int = 2, root: str | None = None
+) -> DataFrame:
+    """Replay the capture to the burst detector in order of arrival; return when each burst was noticed.
+
+    The replay stops and resumes ``runs - 1`` times, at equal steps of arrival time.
+    """
+    root = _root(spark, root, "noticed")
+    first, last = batch.messages(spark, data_dir).agg(
+        F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts"))
+    ).first()
+    for run in range(1, runs + 1):
+        until = (first or 0) + ((last or 0) - (first or 0)) * run // runs
+        replay.replay_bursts(spark, batch.table_path(data_dir, "edit_stream"), root, until, threshold)
+    return replay.read_noticed_bursts(spark, root)
+
+
 def append_mode_user_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-user one-second counts emitted as windows close (append-only feed)."""
     root = _root(spark, root, "append-feed")

@@ -26,7 +26,8 @@ JOB_QUERIES = [
     "validate_edits", "edit_rejects", "message_rejects", "read_keyed_counts",
     "load_edit_history", "upsert_edit_history_updates", "changed_revisions",
     "article_monthly_counts_after_updates", "preview_edits", "refresh_history_tables", "archive_live_edits",
-    "baseline_hourly_profile", "account_overview",
+    "baseline_hourly_profile", "account_overview", "withdraw_history_load", "repair_rejected_edits",
+    "replay_captured_messages",
 ]
 FOLDERS = ["sf0.01", "odd"]
 
@@ -63,6 +64,12 @@ def test_table_job_matches_reference(spark, data_root, scratch, name, folder):
     assert_same_rows(getattr(jobs, name)(spark, str(data_dir), root=scratch), _sql(name), data_dir)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_coordinated_accounts_match_reference(spark, data_root, folder):
+    data_dir = data_root / folder
+    assert_same_rows(jobs.coordinated_accounts(spark, str(data_dir)), batch_sql.COORDINATED_ACCOUNTS_SQL, data_dir)
+
+
 def test_history_batch_job_matches_reference(spark, data_root, scratch):
     data_dir = data_root / "sf0.01"
     df = jobs.history_batch_job(spark, str(data_dir), root=scratch)
