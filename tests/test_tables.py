@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators import history
 from editpulse.plans import batch, history_jobs
+from editpulse.sinks.catalog import create_tables
 from editpulse.sinks.tables import only_partitions, read_table, replace_partitions, replace_table, upsert
 
 
@@ -173,3 +174,47 @@ def test_quarantine_jobs_can_rerun_into_the_same_folder(spark, data_root, scratc
     assert valid == batch.valid_edits(spark, data_dir).count()
     good = _rows(jobs.read_keyed_counts(spark, data_dir, root=scratch))
     assert _rows(jobs.read_keyed_counts(spark, data_dir, root=scratch)) == good
+
+
+def test_a_withdrawn_load_is_as_if_never_applied_until_it_comes_again(spark, data_root, scratch):
+    data_dir = str(data_root / "sf0.001")
+    updates = batch.edit_log_update_lines(spark, data_dir)
+    root, without = f"{scratch}/all", f"{scratch}/without"
+    for folder, loads in ((root, updates), (without, updates.filter("load_id <> 6"))):
+        history_jobs.load_history(batch.edit_log_lines(spark, data_dir), folder)
+        history_jobs.apply_history_updates(loads, folder)
+        history_jobs.refresh_counts(spark, history_jobs.HistoryTables(folder))
+    before, counts = _edits(spark, root), _counts(spark, root)
+    for _ in range(2):
+        history_jobs.withdraw_load(spark, root, 6)
+        assert _edits(spark, root) == _edits(spark, without) != before
+        assert _counts(spark, root) == _counts(spark, without)
+    create_tables(spark, "withdrawn_test", root, reset=True)
+    assert _rows(spark.table("withdrawn_test.current_edits")) == _edits(spark, without)
+
+    # A corrected load has only its own rows, not those that were withdrawn.
+    history_jobs.apply_history_updates(updates.filter("load_id = 6").limit(1), root)
+    assert len([row for row in history_jobs.stored_edits(spark, history_jobs.HistoryTables(root)).collect() if row["load_id"] == 6]) <= 1
+    history_jobs.apply_history_updates(updates.filter("load_id = 6"), root)
+    history_jobs.refresh_counts(spark, history_jobs.HistoryTables(root), 6)
+    assert (_edits(spark, root), _counts(spark, root)) == (before, counts)
+
+
+def test_repaired_lines_join_the_edit_table_and_the_others_stay_rejected(spark, scratch):
+    # Lines made up for the test.
+    lines = [
+        "REVISION 1 10 A 2020-01-01T00:00:00Z u 7", " REVISION  1 11 B  c 2020-01-01 01:02:03+05:30 u 7 \t",
+        "REVISION 1 12 2020-01-01 01:02:03Z u 7", "REVISION 1 x3 D e 2020-01-01T00:00:00Z u 7", "REVISION 1 14 F 2020-02-30T00:00:00Z u 7",
+        "", "REVISION 1 10 A 2020-01-01T00:00:00+00:00 new 7",
+    ]
+    rows = [("dump", i, line) for i, line in enumerate(lines)]
+    history_jobs.load_history(spark.createDataFrame(rows, "src_file string, byte_offset long, value string"), scratch)
+    for _ in range(2):
+        repaired = history_jobs.repair_rejected_edits(spark, scratch).collect()
+        assert {(r["byte_offset"], r["arttitle"], r["revtime"], r["username"]) for r in repaired} == {
+            (1, "B_c", "2020-01-01 01:02:03", "u"), (6, "A", "2020-01-01 00:00:00", "new"),
+        }
+        assert [(row[2], row[7]) for row in _edits(spark, scratch)] == [("10", "new"), ("11", "u")]
+        rejects = read_table(spark, history_jobs.HistoryTables(scratch).edit_rejects, ["byte_offset", "reason"])
+        reasons = {1: "repaired", 2: "bad_timestamp", 3: "field_count", 4: "bad_timestamp", 5: "field_count", 6: "repaired"}
+        assert dict(_rows(rejects)) == reasons
