@@ -1,97 +1,149 @@
 """Licences of files, from their notices, their licence files and the folders above them.
 
-Lines that speak of licensing, and whole licence files, are compared with the
-wording of known licences by the cosine of their TF-IDF vectors. Files without a
-notice of their own take the licence of the nearest folder above them that
-holds a licence file.
+The comment at the head of a file, its paragraphs and lines that speak of
+licensing, and whole licence files are compared with the wording of known
+licences by the cosine of their TF-IDF vectors. Files without a notice of
+their own take the licence of the nearest folder above them that holds a
+licence file.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm.storage import stored
 
-#: Usual notices and short texts of the licences, by SPDX identifier.
-TEMPLATES = {
+#: Licences by SPDX identifier, with the names that notices give them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
+}
+GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+GNU_VERSIONS = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+NAMES |= {
+    f"CC-{kind}-{version}": [f"CC {kind} {version}", f"Creative Commons {name} {version} International License"]
+    for kind, name in CREATIVE_COMMONS.items() for version in ("3.0", "4.0")
+}
+NAMES |= {name: [f"{GNU[name.split('-')[0]]}, version {name.split('-')[1].removesuffix('.0')}"] for name in GNU_VERSIONS}
+
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+#: Longer wordings: the notices for file headers and the grants of short licences.
+WORDINGS = {
     "MIT": [
-        "Released under the MIT License",
-        "Licensed under the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to "
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "BSD-2-Clause": [BSD_CONDITIONS],
     "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission",
     ],
 }
-CUE = r"(?i)licen[sc]|copyright|spdx|permission is hereby|redistribut"
+WORDINGS |= {
+    name: [
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {GNU[name.split('-')[0]]} "
+        f"as published by the Free Software Foundation, either version {name.split('-')[1].removesuffix('.0')} of the License, or any later version"
+    ]
+    for name in GNU_VERSIONS
+}
+CUE = r"(?i)licen[sc]|copyright|spdx|permission|redistribut|public domain"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)"
+COMMENT = r"^\s*(#|//|/?\*|--|;|%|<!--|$)"
 LIKE = 0.6
 TERM = r"[a-z]+|[0-9]+"
 
 
-def template_terms() -> tuple[list[tuple[str, int, str, float]], float]:
-    """``license, template, term, weight`` with each template's vector of length 1, and the IDF of terms in none."""
-    texts = [(name, Counter(re.findall(TERM, text.lower()))) for name, some in TEMPLATES.items() for text in some]
-    frequency = Counter(term for _, terms in texts for term in terms)
-    rows = []
-    for number, (name, terms) in enumerate(texts):
-        weights = {term: n * (math.log((1 + len(texts)) / (1 + frequency[term])) + 1) for term, n in terms.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        rows += [(name, number, term, weight / norm) for term, weight in weights.items()]
-    return rows, math.log(1 + len(texts)) + 1
+def template_terms() -> list[tuple[str, int, str, int]]:
+    """``license, template, term, n`` of every known wording."""
+    notices = ["SPDX-License-Identifier: {0}", "{1}", "Licensed under the {1}", "Released under the {1}", "This work is licensed under the {1}"]
+    texts = [(name, notice.format(name, title)) for name, titles in NAMES.items() for title in titles for notice in notices]
+    texts += [(name, text) for name, some in WORDINGS.items() for text in some]
+    return [
+        (name, number, term, n)
+        for number, (name, text) in enumerate(dict.fromkeys(texts))
+        for term, n in Counter(re.findall(TERM, text.lower())).items()
+    ]
 
 
-def noticed_licenses(files: DataFrame) -> DataFrame:
-    """``file, license, score``: the most similar template of each file that has a notice like one."""
-    spark = files.sparkSession
-    rows, unseen = template_terms()
-    templates = spark.createDataFrame(rows, "license string, template int, term string, weight double")
-    counts = Counter(term for _, _, term, _ in rows)
-    total = sum(map(len, TEMPLATES.values()))
-    idf = spark.createDataFrame(
-        [(term, math.log((1 + total) / (1 + n)) + 1) for term, n in counts.items()], "term string, idf double"
-    )
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CUE))
+def notice_passages(files: DataFrame) -> DataFrame:
+    """``file, words``: the passages of each file that may state its licence, as their terms in order."""
+    lines = F.split("text", "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT)), True)
+    header = F.array_join(F.when(code == 0, lines).otherwise(F.slice(lines, 1, F.greatest(code - 1, F.lit(0)).cast("int"))), "\n")
+    paragraphs = F.split("text", r"\n[^A-Za-z0-9\n]*\n")
     whole = F.when(F.col("name").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    cued = F.filter(F.concat(F.array(header), paragraphs, lines), lambda passage: passage.rlike(CUE))
     passages = files.where(F.col("text").rlike(CUE) | F.col("name").rlike(LICENSE_FILE)).select(
-        "file", F.posexplode(F.array_distinct(F.concat(lines, whole))).alias("passage", "words")
+        "file", F.explode(F.array_distinct(F.concat(cued, whole))).alias("passage")
     )
-    terms = passages.select("file", "passage", F.explode(F.regexp_extract_all(F.lower("words"), F.lit(TERM), 0)).alias("term"))
-    terms = terms.groupBy("file", "passage", "term").agg(F.count("*").alias("n"))
-    terms = terms.join(F.broadcast(idf), "term", "left").withColumn("value", F.col("n") * F.coalesce("idf", F.lit(unseen)))
-    norms = terms.groupBy("file", "passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    products = terms.join(F.broadcast(templates), "term").groupBy("file", "passage", "license", "template").agg(
+    words = F.array_join(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), 0), " ")
+    return passages.select("file", words.alias("words")).where("words <> ''")
+
+
+def noticed_licenses(files: DataFrame) -> DataFrame:
+    """``file, license, score``: the most similar wording of each file that has a notice like one.
+
+    Each passage is compared once, however many files hold it. Terms weigh less
+    the more passages of all files have them.
+    """
+    spark = files.sparkSession
+    passages = stored(notice_passages(files).withColumn("passage", F.sha2("words", 256)), "notice-passages")
+    total = passages.count()
+    texts = passages.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("files"))
+    terms = texts.select("passage", "files", F.explode(F.split("words", " ")).alias("term"))
+    terms = stored(terms.groupBy("passage", "files", "term").agg(F.count("*").alias("n")), "notice-terms")
+
+    def idf(found: Column) -> Column:
+        return F.log(F.lit(1.0 + total) / (1 + found)) + 1
+
+    rarity = terms.groupBy("term").agg(idf(F.sum("files")).alias("idf"))
+    weight = F.col("n") * F.coalesce("idf", idf(F.lit(0)))
+    templates = spark.createDataFrame(template_terms(), "license string, template int, term string, n int")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
+    templates = templates.join(rarity, "term", "left").select("license", "template", "term", (weight / length).alias("weight"))
+
+    terms = terms.join(rarity, "term").select("passage", "term", weight.alias("value"))
+    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    products = terms.join(F.broadcast(templates), "term").groupBy("passage", "license", "template").agg(
         F.sum(F.col("value") * F.col("weight")).alias("product")
     )
-    scores = products.join(norms, ["file", "passage"]).withColumn("score", F.col("product") / F.col("norm"))
-    best = scores.where(F.col("score") >= LIKE).groupBy("file").agg(F.max(F.struct("score", "license")).alias("best"))
+    scores = products.join(norms, "passage").withColumn("score", F.col("product") / F.col("norm")).where(F.col("score") >= LIKE)
+    likest = scores.groupBy("passage").agg(F.max(F.struct("score", "license")).alias("best"))
+    best = passages.join(likest, "passage").groupBy("file").agg(F.max("best").alias("best"))
     return best.select("file", "best.license", "best.score")
 
 

@@ -184,6 +184,28 @@ def test_licenses_come_from_the_nearest_folder(spark):
     assert got == {"LICENSE": "MIT", "a/x.py": "MIT", "a/b/COPYING": "Apache-2.0", "a/b/c/y.py": "Apache-2.0", "a/b/z.py": "GPL-3.0", "a/n": "MIT", None: None}
 
 
+def test_notices_name_the_licence_and_its_version(spark):
+    gnu = " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU{} General Public License\n"
+    gnu += " * as published by the Free Software Foundation; either version {}\n * of the License, or (at your option) any later version.\n */\nint x;"
+    bsd = license_scan.BSD_CONDITIONS.replace("1.", "\n#\n# 1.").replace("2.", "\n#\n# 2.")
+    endorse = "\n#\n# 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products."
+    notices = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0",
+        "/*\n" + gnu.format("", 2): "GPL-2.0", "/*\n" + gnu.format("", 3): "GPL-3.0",
+        "/*\n" + gnu.format(" Lesser", 3): "LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "BSD 2-Clause License": "BSD-2-Clause", f"# {bsd}\nx = 1": "BSD-2-Clause", f"# {bsd}{endorse}\nx = 1": "BSD-3-Clause",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed\n"
+        "# with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        "You need a licence to drive a car.": None, "": None,
+    }
+    files = spark.createDataFrame([(f"{i}/f.c", text) for i, text in enumerate(notices)] * 2, "path string, text string")
+    # A column that the scan uses itself, and repeated rows.
+    got = license_scan.licensed_files(files.withColumn("license", F.lit(1))).collect()
+    assert sorted((int(r["path"][:-4]), str(r["license"])) for r in got) == sorted((i, str(name)) for i, name in enumerate(notices.values()) for _ in "ab")
+    assert license_scan.licensed_files(files.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, scratch, name):
     labels = [(i, i % 2) for i in range(8)]
