@@ -118,32 +118,40 @@ def noticed_licenses(files: DataFrame) -> DataFrame:
     """``file, license, score``: the most similar wording of each file that has a notice like one.
 
     Each passage is compared once, however many files hold it. Terms weigh less
-    the more passages of all files have them.
+    the more passages of all files have them. Passages whose terms are mostly
+    foreign to all wordings can't reach the least cosine and are left out early.
     """
     spark = files.sparkSession
-    passages = stored(notice_passages(files).withColumn("passage", F.sha2("words", 256)), "notice-passages")
+    passages = stored(notice_passages(files).withColumn("key", F.sha2("words", 256)), "notice-passages")
     total = passages.count()
-    texts = passages.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("files"))
+    texts = passages.groupBy("key").agg(F.first("words").alias("words"), F.count("*").alias("files"))
+    texts = stored(texts.withColumn("passage", F.monotonically_increasing_id()), "notice-texts")
     terms = texts.select("passage", "files", F.explode(F.split("words", " ")).alias("term"))
-    terms = stored(terms.groupBy("passage", "files", "term").agg(F.count("*").alias("n")), "notice-terms")
+    terms = terms.groupBy("passage", "files", "term").agg(F.count("*").alias("n"))
 
     def idf(found: Column) -> Column:
         return F.log(F.lit(1.0 + total) / (1 + found)) + 1
 
-    rarity = terms.groupBy("term").agg(idf(F.sum("files")).alias("idf"))
+    rarity = stored(terms.groupBy("term").agg(idf(F.sum("files")).alias("idf")), "notice-rarity")
     weight = F.col("n") * F.coalesce("idf", idf(F.lit(0)))
     templates = spark.createDataFrame(template_terms(), "license string, template int, term string, n int")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     templates = templates.join(rarity, "term", "left").select("license", "template", "term", (weight / length).alias("weight"))
 
-    terms = terms.join(rarity, "term").select("passage", "term", weight.alias("value"))
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    products = terms.join(F.broadcast(templates), "term").groupBy("passage", "license", "template").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("product")
+    known = F.broadcast(templates.select("term").distinct().withColumn("known", F.lit(True)))
+    weighed = terms.join(rarity, "term").join(known, "term", "left").select("passage", "term", "known", weight.alias("value"))
+    square = F.col("value") * F.col("value")
+    vectors = weighed.groupBy("passage").agg(
+        F.sqrt(F.sum(square)).alias("norm"), F.sqrt(F.sum(F.when(F.col("known"), square))).alias("shared"),
+        F.collect_list(F.when(F.col("known"), F.struct("term", "value"))).alias("terms"),
+    ).where(F.col("shared") >= 0.99 * LIKE * F.col("norm"))
+    products = vectors.select("passage", "norm", F.inline("terms")).join(F.broadcast(templates), "term")
+    products = products.groupBy("passage", "license", "template").agg(
+        (F.sum(F.col("value") * F.col("weight")) / F.first("norm")).alias("score")
     )
-    scores = products.join(norms, "passage").withColumn("score", F.col("product") / F.col("norm")).where(F.col("score") >= LIKE)
-    likest = scores.groupBy("passage").agg(F.max(F.struct("score", "license")).alias("best"))
-    best = passages.join(likest, "passage").groupBy("file").agg(F.max("best").alias("best"))
+    likest = products.where(F.col("score") >= LIKE).groupBy("passage").agg(F.max(F.struct("score", "license")).alias("best"))
+    likest = texts.select("key", "passage").join(likest, "passage")
+    best = passages.select("file", "key").join(likest, "key").groupBy("file").agg(F.max("best").alias("best"))
     return best.select("file", "best.license", "best.score")
 
 
