@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators import history
 from editpulse.plans import batch, history_jobs
+from editpulse.sinks import tables as stored_tables
 from editpulse.sinks.catalog import create_tables
 from editpulse.sinks.tables import only_partitions, read_table, replace_partitions, replace_table, upsert
 
@@ -218,3 +219,20 @@ def test_repaired_lines_join_the_edit_table_and_the_others_stay_rejected(spark,
         rejects = read_table(spark, history_jobs.HistoryTables(scratch).edit_rejects, ["byte_offset", "reason"])
         reasons = {1: "repaired", 2: "bad_timestamp", 3: "field_count", 4: "bad_timestamp", 5: "field_count", 6: "repaired"}
         assert dict(_rows(rejects)) == reasons
+
+
+@pytest.fixture
+def dealt(monkeypatch):
+    """The partition columns by which rows were shuffled once more just before a write."""
+    seen = []
+    monkeypatch.setattr(stored_tables, "rebalanced", lambda df, by: seen.append(list(by)) or df)
+    return seen
+
+
+def test_edits_are_not_shuffled_again_before_they_are_written(spark, data_root, scratch, dealt):
+    lines = batch.edit_log_lines(spark, str(data_root / "sf0.001"))
+    history_jobs.load_history(lines, scratch)
+    once = _edits(spark, scratch)
+    history_jobs.load_history(lines, scratch)
+    assert ["file_bucket"] in dealt and ["load_id"] not in dealt
+    assert _edits(spark, scratch) == once
