@@ -236,3 +236,11 @@ def test_edits_are_not_shuffled_again_before_they_are_written(spark, data_root,
     history_jobs.load_history(lines, scratch)
     assert ["file_bucket"] in dealt and ["load_id"] not in dealt
     assert _edits(spark, scratch) == once
+
+
+def test_archived_messages_are_kept_without_their_text(spark, data_root, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(history_jobs, "distinct_messages", lambda df: kept.append(df) or df.distinct())
+    history_jobs.archive_live_edits(batch.messages(spark, str(data_root / "sf0.001")), scratch)
+    assert kept[0].filter("reason is null and value is not null").isEmpty()
+    assert not kept[0].filter("reason is not null and value is not null").isEmpty()
