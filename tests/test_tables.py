@@ -244,3 +244,12 @@ def test_archived_messages_are_kept_without_their_text(spark, data_root, scratch
     history_jobs.archive_live_edits(batch.messages(spark, str(data_root / "sf0.001")), scratch)
     assert kept[0].filter("reason is null and value is not null").isEmpty()
     assert not kept[0].filter("reason is not null and value is not null").isEmpty()
+
+
+def test_counts_are_not_shuffled_again_before_they_are_written(spark, data_root, scratch, dealt):
+    tables = history_jobs.load_history(batch.edit_log_lines(spark, str(data_root / "sf0.001")), scratch)
+    dealt.clear()
+    history_jobs.refresh_counts(spark, tables)
+    assert dealt == []
+    kept, recounted = _counts(spark, scratch)
+    assert kept == recounted
