@@ -6,7 +6,9 @@ import inspect
 
 import pytest
 
+from editpulse.operators.parse import usable_live_edits
 from editpulse.plans import batch
+from editpulse.sources.messages import read_message_stream
 
 HELPERS = {"table_path", "edit_log_lines", "edit_log_update_lines", "messages", "live_edits_with_instant", "live_columns"}
 
@@ -55,3 +57,11 @@ def test_tokenizer_runs_once_under_joins(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     tokenizing = [line for line in plan.splitlines() if "regexp_replace" in line]
     assert tokenizing and all("Generate inline(array(struct(_tokens" in line for line in tokenizing)
+
+
+def test_stream_without_a_delay_shuffles_only_ids_and_named_columns(spark, data_root):
+    stream = read_message_stream(spark, str(data_root / "sf0.001" / "edit_stream.parquet"))
+    remembered = usable_live_edits(stream, ["username"])._jdf.queryExecution().analyzed().children().head()
+    assert remembered.nodeName().startswith("Deduplicate")
+    names = remembered.output().mkString(",")
+    assert "username" in names and "arrival_ts" not in names

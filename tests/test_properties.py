@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from editpulse.functions import text
 from editpulse.operators import counts, detect, parse
 from editpulse.plans import batch
 
@@ -59,3 +62,23 @@ def test_arbitrary_lines_are_valid_or_rejected_never_lost(spark, values):
     lines = spark.createDataFrame(rows, "src_file string, byte_offset bigint, value string")
     assert parse.validate_edits(lines).count() + parse.edit_rejects(lines).count() == len(values)
     assert parse.normalize_edits(lines).count() == len(values)
+
+
+def test_messages_are_cleaned_as_by_both_patterns(spark):
+    # Made-up text for the test: every order of four pieces, most of them whitespace or line separators.
+    pieces = ["a", " ", "\n", "\r", "\t", "\x0b", "\x85", "\u2028", "\u2029", "\xa0", ""]
+    rows = [("".join(some),) for some in itertools.product(pieces, repeat=4)] + [(None,)]
+    value = F.col("value")
+    cleaned = spark.createDataFrame(rows, "value string").select(
+        text.live_text(value).alias("now"), text.strip_trailing(text.repair_newlines(value)).alias("patterns"))
+    assert cleaned.filter("not (now <=> patterns)").collect() == []
+
+
+def test_ingest_seconds_are_real_utc_seconds(spark):
+    # Made-up dates and times for the test.
+    rows = [("2024-02-29", "23:59:59", 1709251199), ("0000-01-01", "00:00:00", -62167219200), ("2023-02-29", "00:00:00", None),
+            ("2024-01-01", "24:00:00", None), ("2024-01-01", "00:00:60", None), ("2024-1-01", "00:00:00", None),
+            ("2024-01-01", "00:00:00\u2028", None), ("2024-01-01\r", "00:00:00", None), (None, "00:00:00", None)]
+    seconds = spark.createDataFrame(rows, "day string, time string, expected bigint").select(
+        "expected", F.unix_seconds(text.ingest_instant(F.col("day"), F.col("time"))).alias("found"))
+    assert seconds.filter("not (found <=> expected)").collect() == []
